@@ -61,3 +61,28 @@ def log_count_bucket(count: str | Column, steps_per_doubling: int = 16) -> Colum
     """
     c = F.col(count) if isinstance(count, str) else count
     return -F.floor(F.log2(F.greatest(c, F.lit(1))) * steps_per_doubling).cast("long")
+
+
+def running_totals(
+    df: DataFrame,
+    order: Sequence[Column],
+    bucket: Column,
+    values: Sequence[str],
+    bounded: bool = False,
+) -> DataFrame:
+    """Replace each column of ``values`` by its running total along ``order`` (inclusive).
+
+    As ``dense_number``: each bucket is summed by its own window, and the
+    bucket totals, a small table, give each bucket's starting offsets.
+    """
+    keyed = df.withColumn("_bucket", bucket)
+    totals = keyed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
+    )
+    placed = join_small(keyed, offsets, ["_bucket"], "inner", bounded=bounded)
+    upto = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    for v in values:
+        placed = placed.withColumn(v, F.col(f"_o_{v}") + F.sum(v).over(upto))
+    return placed.drop("_bucket", *[f"_o_{v}" for v in values])

@@ -12,12 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.operators import approx as AP
 from wordmill.operators import counts as C
 from wordmill.operators import index as IX
+from wordmill.operators import laws as LW
+from wordmill.operators import reports as R
 from wordmill.operators import tokens as TK
+from wordmill.plans import jobs as J
+from wordmill.session import fresh_folder
+from wordmill.sinks import text as S
 from wordmill.sources import corpus as CO
 from wordmill.sources import counts as SC
 from wordmill.sources import skip_lists as SK
+from wordmill.sources.skip_lists import scan_skip_list_files
 from wordmill.sources.tables import EVENTS, LINES, REQUESTS, SHARDS, SKIP_LISTS, read_table
 
 SkipLists = str | Sequence[str] | None
@@ -176,3 +183,222 @@ def merge_word_count_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REQUESTS)
+
+
+def requested_document_word_counts(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    counts = C.document_word_counts(corpus(spark, folder), kept_tokens(spark, folder, lists))
+    return R.requested_word_counts(requests(spark, folder), counts)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def corpus_profile(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    return R.corpus_profile(corpus(spark, folder), skip_list(spark, folder, lists))
+
+
+def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return R.corpus_totals(corpus(spark, folder), C.term_frequency(corpus_tokens(spark, folder)))
+
+
+def tokenless_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return R.tokenless_documents(corpus(spark, folder))
+
+
+def stop_word_coverage(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    return R.stop_word_coverage(corpus(spark, folder), skip_list(spark, folder, lists))
+
+
+def skip_list_hits(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    return R.skip_list_hits(corpus_tokens(spark, folder), scan_skip_list(spark, folder, lists))
+
+
+def threshold_sweep(spark: SparkSession, folder: str, thresholds: Sequence[int] = R.DEFAULT_THRESHOLDS) -> DataFrame:
+    return R.threshold_sweep(corpus_word_count(spark, folder), thresholds)
+
+
+def rejected_word_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rejected_word_runs(TK.tokenize(corpus(spark, folder)))
+
+
+def line_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return R.line_quality_report(read_table(spark, folder, LINES))
+
+
+def stop_words_by_language(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    tf = C.term_frequency(corpus_tokens(spark, folder))
+    return R.stop_words_by_language(tf, current_files(spark, folder), threshold)
+
+
+def late_file_report(spark: SparkSession, folder: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
+    return R.late_file_report(read_table(spark, folder, EVENTS), lateness_seconds)
+
+
+# ---------------------------------------------------------------- estimates and laws
+
+
+def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_distinct_words(corpus_tokens(spark, folder))
+
+
+def approx_stop_words(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    return AP.approx_stop_words(corpus_tokens(spark, folder), threshold)
+
+
+def approx_top_k_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return AP.approx_top_k_words(corpus_tokens(spark, folder), k)
+
+
+def approx_document_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    lengths = R.document_stats(corpus(spark, folder), None, distinct=False)
+    return AP.approx_length_quantiles(lengths)
+
+
+def sampled_word_count(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    sample = AP.sample_lines(corpus(spark, folder), fraction, seed)
+    return AP.scaled_counts(TK.tokens(sample), fraction)
+
+
+def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_document_frequency(corpus_tokens(spark, folder))
+
+
+def zipf_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return LW.zipf_fit(corpus_word_count(spark, folder))
+
+
+def heaps_fit(spark: SparkSession, folder: str) -> DataFrame:
+    docs = corpus(spark, folder)
+    points = LW.heaps_points(C.term_frequency(TK.tokens(docs)), docs)
+    return LW.heaps_fit(points)
+
+
+# ---------------------------------------------------------------- programs and writers
+
+
+def _toks(spark: SparkSession, folder: str) -> DataFrame:
+    return corpus_tokens(spark, folder)
+
+
+def stop_word_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_folder(spark, "stop-words")
+    return J.stop_word_program(spark, _toks(spark, folder), f"{out}/counts", f"{out}/list", f"{out}/top")
+
+
+def stop_word_job_tuned(
+    spark: SparkSession, folder: str, num_shards: int = 1, compress: bool = False, lists: SkipLists = None
+) -> DataFrame:
+    """The tuned program; a skip list is accepted and, as in the plain program, not applied."""
+    out = fresh_folder(spark, "stop-words-tuned")
+    options = J.WriteOptions(num_shards=num_shards, compress=compress, overwrite=True)
+    return J.stop_word_program(
+        spark, _toks(spark, folder), f"{out}/counts", f"{out}/list", f"{out}/top", options=options
+    )
+
+
+def inverted_index_job(
+    spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, doc: str | None = None,
+    num_shards: int = 1, compress: bool = False,
+) -> DataFrame:
+    out = fresh_folder(spark, "inverted-index")
+    options = J.WriteOptions(num_shards=num_shards, compress=compress, overwrite=True)
+    return J.inverted_index_program(spark, _toks(spark, folder), skip_list(spark, folder, lists), out, doc, options)
+
+
+def frequency_index_job(
+    spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, num_shards: int = 1, compress: bool = False
+) -> DataFrame:
+    out = fresh_folder(spark, "frequency-index")
+    options = J.WriteOptions(num_shards=num_shards, compress=compress, overwrite=True)
+    return J.frequency_index_program(spark, _toks(spark, folder), skip_list(spark, folder, lists), out, options)
+
+
+def discover_then_index_job(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    return J.discover_then_index_program(spark, _toks(spark, folder), fresh_folder(spark, "discover"), threshold)
+
+
+def index_consistency_check(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    docs = corpus(spark, folder)
+    kept = TK.remove_stop_words(TK.tokens(docs), skip_list(spark, folder, lists))
+    tf = J.saved(spark, C.term_frequency(kept), fresh_folder(spark, "tf"))
+    check = J.consistency_check(
+        kept, tf, IX.inverted_index(tf), IX.frequency_index(tf), C.document_word_counts(docs, kept)
+    )
+    return J.require_consistent(check)
+
+
+def write_word_counts(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    out = fresh_folder(spark, "counts")
+    S.write_word_counts(corpus_stop_words(spark, folder, threshold), out)
+    return S.read_lines(spark, out)
+
+
+def write_stop_word_list(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    out = fresh_folder(spark, "stop-list")
+    S.write_stop_word_list(C.rank_stop_words(corpus_stop_words(spark, folder, threshold)), out)
+    return S.read_numbered_lines(spark, out)
+
+
+def write_top_k(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD, k: int = C.DEFAULT_TOP_K) -> DataFrame:
+    out = fresh_folder(spark, "top-k")
+    S.write_top_k(C.top_k_stop_words(corpus_stop_words(spark, folder, threshold), k), out)
+    return S.read_numbered_lines(spark, out)
+
+
+def write_counts_csv(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    out = fresh_folder(spark, "counts-csv")
+    S.write_counts_csv(corpus_stop_words(spark, folder, threshold), out)
+    return S.read_lines(spark, out)
+
+
+def write_inverted_index(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    out = fresh_folder(spark, "inverted-index-lines")
+    S.write_inverted_index(IX.numbered_index(inverted_index(spark, folder, lists), 1), out)
+    return S.read_lines(spark, out)
+
+
+def write_frequency_index(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    out = fresh_folder(spark, "frequency-index-lines")
+    S.write_frequency_index(IX.numbered_index(frequency_index(spark, folder, lists), 0), out)
+    return S.read_lines(spark, out)
+
+
+def write_word_count_report(
+    spark: SparkSession, folder: str, doc: str | None = None, lists: SkipLists = SK.DEFAULT_LIST
+) -> DataFrame:
+    out = fresh_folder(spark, "report")
+    S.write_word_count_report(document_word_count(spark, folder, doc, lists), out)
+    return S.read_lines(spark, out)
+
+
+def write_sharded(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
+    out = fresh_folder(spark, "sharded")
+    S.write_word_counts(corpus_word_count(spark, folder), out, num_shards=n)
+    parsed = SC.parse_count_lines(S.read_shard_lines(spark, out))
+    return parsed.select("shard", "word", "freq")
+
+
+def write_compressed(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    out = fresh_folder(spark, "compressed")
+    S.write_word_counts(corpus_stop_words(spark, folder, threshold), out, compression="snappy")
+    return S.read_lines(spark, out)
+
+
+def write_overwrite(spark: SparkSession, folder: str, first: int = 4000, second: int = 400) -> DataFrame:
+    out = fresh_folder(spark, "overwrite")
+    counts = J.saved(spark, corpus_word_count(spark, folder), fresh_folder(spark, "word-count"))
+    S.write_word_counts(C.stop_words(counts, first), out)
+    S.write_word_counts(C.stop_words(counts, second), out, mode="overwrite")
+    return S.read_lines(spark, out)
+
+
+def word_counts_round_trip(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    out = fresh_folder(spark, "round-trip")
+    S.write_word_counts(corpus_stop_words(spark, folder, threshold), out)
+    return SC.read_count_files(spark, out)
+
+
+def stop_list_round_trip(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    out = fresh_folder(spark, "stop-list-round-trip")
+    S.write_stop_word_list(C.rank_stop_words(corpus_stop_words(spark, folder, threshold)), out)
+    return scan_skip_list_files(spark, out)
