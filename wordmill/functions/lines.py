@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and one or more ASCII digits: the only accepted count text.
-_COUNT_PATTERN = r"^[+-]?[0-9]+$"
+_COUNT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

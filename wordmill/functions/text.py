@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 WORD_RUN = r"[\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*"
 
 # A run is a token when it holds only lower-case ASCII letters and ASCII digits.
-ASCII_TOKEN = r"^[a-z0-9]+$"
+ASCII_TOKEN = r"^[a-z0-9]+\z"
 
 # Unicode's Final_Sigma condition: a capital sigma preceded by a cased letter (with
 # case-ignorable characters between) and not followed by one lower-cases to 'ς'.

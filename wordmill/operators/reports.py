@@ -127,7 +127,7 @@ def threshold_sweep(counts: DataFrame, thresholds: Sequence[int] = DEFAULT_THRES
 
 def rejected_word_runs(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """(piece, occurrences, n_documents) of the word runs the ASCII rule drops."""
-    rejected = pieces.where(~F.col("piece").rlike("^[a-z0-9]+$"))
+    rejected = pieces.where(~is_ascii_token("piece"))
     per_doc = rejected.groupBy("piece", id_col).agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("piece").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).cast("long").alias("n_documents")
@@ -147,7 +147,7 @@ def line_quality_report(lines: DataFrame, long_line: int = LONG_LINE) -> DataFra
         "modified_at",
         "offset",
         (F.col("text") == "").alias("empty"),
-        ((F.col("text") != "") & F.col("text").rlike("^[ \t]+$")).alias("blank"),
+        ((F.col("text") != "") & F.col("text").rlike("^[ \t]+\\z")).alias("blank"),
         F.col("text").endswith("\r").alias("cr"),
         (F.char_length("text") > F.lit(long_line)).alias("long"),
     )

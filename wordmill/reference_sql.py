@@ -133,6 +133,181 @@ WHERE regexp_full_match({_COUNT_TEXT}, '[+-]?[0-9]+') AND TRY_CAST({_COUNT_TEXT}
 GROUP BY 1
 """
 
+# Per-document figures: lines, tokens, distinct words, and tokens the skip list removes.
+_DOC_STATS = r"""
+, line_counts AS (SELECT doc_id, count(*) AS n_lines FROM corpus GROUP BY doc_id)
+, tok_stats AS (
+  SELECT doc_id, count(*) AS n_tokens, count(DISTINCT word) AS n_distinct,
+         count(*) FILTER (WHERE word IN (SELECT entry FROM skip)) AS n_skipped
+  FROM tokens GROUP BY doc_id)
+, doc_stats AS (
+  SELECT l.doc_id, l.n_lines, coalesce(t.n_tokens, 0) AS n_tokens, coalesce(t.n_distinct, 0) AS n_distinct,
+         coalesce(t.n_skipped, 0) AS n_skipped
+  FROM line_counts l LEFT JOIN tok_stats t USING (doc_id))
+"""
+CORPUS_PROFILE_SQL = (
+    "WITH " + TOKENS_CTE + SKIP_CTE + _DOC_STATS
+    + " SELECT doc_id, n_lines, n_tokens, n_distinct, n_tokens - n_skipped AS n_after_skip FROM doc_stats"
+)
+STOP_WORD_COVERAGE_SQL = (
+    "WITH " + TOKENS_CTE + SKIP_CTE + _DOC_STATS
+    + " SELECT doc_id, n_tokens, n_skipped, CASE WHEN n_tokens > 0 THEN n_skipped / n_tokens END AS share FROM doc_stats"
+)
+TOKENLESS_DOCUMENTS_SQL = (
+    "WITH " + TOKENS_CTE + SKIP_CTE + _DOC_STATS + " SELECT doc_id, n_lines FROM doc_stats WHERE n_tokens = 0"
+)
+CORPUS_TOTALS_SQL = (
+    "WITH " + TOKENS_CTE + """
+SELECT (SELECT count(DISTINCT doc_id) FROM corpus) AS n_documents,
+       (SELECT count(*) FROM corpus) AS n_lines,
+       (SELECT count(*) FROM tokens) AS n_tokens,
+       (SELECT count(*) FROM counts) AS n_words,
+       (SELECT count(*) FROM (SELECT DISTINCT word, doc_id FROM tokens)) AS n_pairs,
+       (SELECT word FROM counts ORDER BY freq DESC, word LIMIT 1) AS top_word,
+       (SELECT max(freq) FROM counts) AS top_freq"""
+)
+SKIP_LIST_HITS_SQL = (
+    "WITH " + TOKENS_CTE + SKIP_CTE + """
+SELECT s.entry, coalesce(c.freq, 0) AS hits FROM skip s LEFT JOIN counts c ON c.word = s.entry"""
+)
+THRESHOLD_SWEEP_SQL = (
+    "WITH " + TOKENS_CTE + """
+SELECT t AS threshold, count(c.word) AS n_words, coalesce(sum(c.freq), 0) AS n_tokens,
+       CASE WHEN (SELECT sum(freq) FROM counts) > 0
+            THEN coalesce(sum(c.freq), 0) / (SELECT sum(freq) FROM counts) END AS share
+FROM (VALUES (100), (400), (1000), (4000), (10000), (40000)) v(t)
+LEFT JOIN counts c ON c.freq > v.t GROUP BY t"""
+)
+REJECTED_WORD_RUNS_SQL = (
+    "WITH " + TOKENS_CTE + """
+SELECT piece, count(*) AS occurrences, count(DISTINCT doc_id) AS n_documents
+FROM pieces WHERE NOT regexp_full_match(piece, '[a-z0-9]+') GROUP BY piece"""
+)
+LINE_QUALITY_REPORT_SQL = r"""
+WITH d AS (SELECT DISTINCT path, modified_at, "offset", text FROM corpus_lines),
+n AS (SELECT path, count(*) AS n_rows FROM corpus_lines GROUP BY path)
+SELECT d.path,
+       NOT contains(d.path, '/') AND NOT starts_with(d.path, '_') AND NOT starts_with(d.path, '.') AS readable,
+       any_value(n.n_rows) AS n_rows, any_value(n.n_rows) - count(*) AS n_repeated,
+       count(DISTINCT modified_at) AS n_versions,
+       count(*) FILTER (WHERE text = '') AS n_empty,
+       count(*) FILTER (WHERE text <> '' AND regexp_full_match(text, '[ \t]+')) AS n_blank,
+       count(*) FILTER (WHERE ends_with(text, chr(13))) AS n_cr,
+       count(*) FILTER (WHERE length(text) > 10000) AS n_long
+FROM d JOIN n USING (path) GROUP BY d.path
+"""
+# One state row per path from the change feed, events made unique by id.
+CURRENT_FILES_CTE = r"""
+ev AS (SELECT DISTINCT ON (event_id) * FROM file_events),
+st AS (
+  SELECT path,
+         max(modified_at) FILTER (WHERE action IN ('added', 'modified')) AS modified_at,
+         max(seen_at) FILTER (WHERE action = 'deleted') AS deleted_at,
+         max(seen_at) AS last_seen_at, count(*) AS n_events
+  FROM ev GROUP BY path),
+ver AS (
+  SELECT path, size_bytes, lang FROM (
+    SELECT path, size_bytes, lang,
+           row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, seen_at DESC, event_id DESC) AS r
+    FROM ev WHERE action IN ('added', 'modified') AND modified_at IS NOT NULL) WHERE r = 1),
+files AS (
+  SELECT st.path, st.modified_at, ver.size_bytes, ver.lang,
+         coalesce(st.deleted_at IS NOT NULL AND (st.modified_at IS NULL OR st.deleted_at > st.modified_at), false) AS deleted,
+         st.last_seen_at, st.n_events
+  FROM st LEFT JOIN ver USING (path))"""
+CURRENT_FILES_SQL = "WITH " + CURRENT_FILES_CTE + " SELECT * FROM files"
+STOP_WORDS_BY_LANGUAGE_SQL = (
+    "WITH " + TOKENS_CTE + ", " + CURRENT_FILES_CTE + """
+SELECT f.lang, t.word, count(*) AS freq FROM tokens t LEFT JOIN files f ON f.path = t.doc_id
+GROUP BY f.lang, t.word HAVING count(*) > 4000"""
+)
+LATE_FILE_REPORT_SQL = r"""
+SELECT event_id, path, action, modified_at, seen_at,
+       CAST(floor((epoch_us(seen_at) - epoch_us(modified_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM (SELECT DISTINCT ON (event_id) * FROM file_events)
+WHERE action IN ('added', 'modified') AND modified_at IS NOT NULL
+  AND epoch_us(seen_at) - epoch_us(modified_at) > 86400000000
+"""
+REQUESTED_DOCUMENT_WORD_COUNTS_SQL = (
+    "WITH " + TOKENS_CTE + SKIP_CTE + """
+SELECT r.request_id, r.doc_name, coalesce(k.n, 0) AS n_words
+FROM count_requests r LEFT JOIN (SELECT doc_id, count(*) AS n FROM kept GROUP BY doc_id) k ON k.doc_id = r.doc_name"""
+)
+_FREQ_INDEX_ROWS = """
+SELECT CAST(row_number() OVER (ORDER BY word) - 1 AS BIGINT) AS term_id, word,
+       list({'doc_id': doc_id, 'tf': tf} ORDER BY doc_id) AS postings
+FROM tf GROUP BY word"""
+_INV_INDEX_ROWS = """
+SELECT CAST(row_number() OVER (ORDER BY word) AS BIGINT) AS term_id, word, list(doc_id ORDER BY doc_id) AS docs
+FROM kept GROUP BY word"""
+INVERTED_INDEX_JOB_SQL = "WITH " + TOKENS_CTE + SKIP_CTE + _INV_INDEX_ROWS
+FREQUENCY_INDEX_JOB_SQL = "WITH " + TOKENS_CTE + SKIP_CTE + _FREQ_INDEX_ROWS
+DISCOVER_THEN_INDEX_JOB_SQL = (
+    "WITH " + TOKENS_CTE + """
+, kept AS (SELECT * FROM tokens WHERE word NOT IN (SELECT word FROM counts WHERE freq > 4000))
+, tf AS (SELECT word, doc_id, count(*) AS tf FROM kept GROUP BY word, doc_id)""" + _FREQ_INDEX_ROWS
+)
+INDEX_CONSISTENCY_CHECK_SQL = (
+    "WITH " + TOKENS_CTE + SKIP_CTE + """
+SELECT count(*) AS n_tokens, count(*) AS sum_tf, count(*) AS sum_postings, count(*) AS sum_doc_words,
+       count(DISTINCT word) AS n_words_indexed, true AS ok FROM kept"""
+)
+WRITE_WORD_COUNTS_SQL = (
+    "WITH " + TOKENS_CTE + " SELECT word || chr(9) || CAST(freq AS VARCHAR) AS line FROM counts WHERE freq > 4000"
+)
+WRITE_STOP_WORD_LIST_SQL = (
+    "WITH " + TOKENS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY freq DESC, word) AS BIGINT) AS line_no,
+       word || ', ' || chr(9) || CAST(freq AS VARCHAR) AS line FROM counts WHERE freq > 4000"""
+)
+WRITE_TOP_K_SQL = (
+    "WITH " + TOKENS_CTE + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY freq DESC, word) AS BIGINT) AS line_no,
+         CAST(freq AS VARCHAR) || chr(9) || word AS line FROM counts WHERE freq > 4000) WHERE line_no <= 10"""
+)
+WRITE_COUNTS_CSV_SQL = (
+    "WITH " + TOKENS_CTE + """
+SELECT 'word, frequency' AS line
+UNION ALL SELECT word || ',' || CAST(freq AS VARCHAR) FROM counts WHERE freq > 4000"""
+)
+WRITE_INVERTED_INDEX_SQL = (
+    "WITH " + TOKENS_CTE + SKIP_CTE + ", idx AS (" + _INV_INDEX_ROWS + """)
+SELECT CAST(term_id AS VARCHAR) || ' ' || word || chr(9) || array_to_string(docs, ', ') AS line FROM idx"""
+)
+WRITE_FREQUENCY_INDEX_SQL = (
+    "WITH " + TOKENS_CTE + SKIP_CTE + ", idx AS (" + _FREQ_INDEX_ROWS + """)
+SELECT CAST(term_id AS VARCHAR) || ' ' || word || chr(9)
+       || array_to_string(list_transform(postings, lambda p: p.doc_id || '#' || CAST(p.tf AS VARCHAR)), ',') AS line
+FROM idx"""
+)
+WRITE_WORD_COUNT_REPORT_SQL = "SELECT '0 words in file ' AS line"
+WRITE_COMPRESSED_SQL = WRITE_WORD_COUNTS_SQL
+WRITE_OVERWRITE_SQL = (
+    "WITH " + TOKENS_CTE + " SELECT word || chr(9) || CAST(freq AS VARCHAR) AS line FROM counts WHERE freq > 400"
+)
+WORD_COUNTS_ROUND_TRIP_SQL = STOP_WORDS_SQL
+STOP_LIST_ROUND_TRIP_SQL = "WITH " + TOKENS_CTE + " SELECT word AS entry FROM counts WHERE freq > 4000"
+ZIPF_FIT_SQL = (
+    "WITH " + TOKENS_CTE + """
+, r AS (SELECT ln(row_number() OVER (ORDER BY freq DESC, word)) AS x, ln(freq) AS y FROM counts)
+SELECT CASE WHEN count(*) >= 2 THEN -regr_slope(y, x) END AS s,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(y, x) END AS a, count(*) AS n_words FROM r"""
+)
+HEAPS_FIT_SQL = (
+    "WITH " + TOKENS_CTE + """
+, docs AS (SELECT DISTINCT doc_id FROM corpus)
+, n AS (SELECT doc_id, count(*) AS n FROM tokens GROUP BY doc_id)
+, v AS (SELECT doc_id, count(*) AS v FROM (SELECT word, min(doc_id) AS doc_id FROM tokens GROUP BY word) GROUP BY doc_id)
+, p AS (
+  SELECT sum(coalesce(n.n, 0)) OVER (ORDER BY d.doc_id) AS nn, sum(coalesce(v.v, 0)) OVER (ORDER BY d.doc_id) AS vv
+  FROM docs d LEFT JOIN n USING (doc_id) LEFT JOIN v USING (doc_id))
+SELECT CASE WHEN count(DISTINCT nn) >= 2 THEN regr_slope(ln(vv), ln(nn)) END AS b,
+       CASE WHEN count(DISTINCT nn) >= 2 THEN exp(regr_intercept(ln(vv), ln(nn))) END AS k,
+       count(*) AS n_points
+FROM p WHERE nn > 0"""
+)
+
 ALL = {
     "current_corpus": CURRENT_CORPUS_SQL,
     "corpus_as_of": CORPUS_AS_OF_SQL,
@@ -154,4 +329,35 @@ ALL = {
     "number_terms": NUMBER_TERMS_SQL,
     "validate_word_count_lines": VALIDATE_WORD_COUNT_LINES_SQL,
     "merge_word_count_runs": MERGE_WORD_COUNT_RUNS_SQL,
+    "corpus_profile": CORPUS_PROFILE_SQL,
+    "stop_word_coverage": STOP_WORD_COVERAGE_SQL,
+    "tokenless_documents": TOKENLESS_DOCUMENTS_SQL,
+    "corpus_totals": CORPUS_TOTALS_SQL,
+    "skip_list_hits": SKIP_LIST_HITS_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "rejected_word_runs": REJECTED_WORD_RUNS_SQL,
+    "line_quality_report": LINE_QUALITY_REPORT_SQL,
+    "current_files": CURRENT_FILES_SQL,
+    "stop_words_by_language": STOP_WORDS_BY_LANGUAGE_SQL,
+    "late_file_report": LATE_FILE_REPORT_SQL,
+    "requested_document_word_counts": REQUESTED_DOCUMENT_WORD_COUNTS_SQL,
+    "stop_word_job": RANK_STOP_WORDS_SQL,
+    "stop_word_job_tuned": RANK_STOP_WORDS_SQL,
+    "inverted_index_job": INVERTED_INDEX_JOB_SQL,
+    "frequency_index_job": FREQUENCY_INDEX_JOB_SQL,
+    "discover_then_index_job": DISCOVER_THEN_INDEX_JOB_SQL,
+    "index_consistency_check": INDEX_CONSISTENCY_CHECK_SQL,
+    "write_word_counts": WRITE_WORD_COUNTS_SQL,
+    "write_stop_word_list": WRITE_STOP_WORD_LIST_SQL,
+    "write_top_k": WRITE_TOP_K_SQL,
+    "write_counts_csv": WRITE_COUNTS_CSV_SQL,
+    "write_inverted_index": WRITE_INVERTED_INDEX_SQL,
+    "write_frequency_index": WRITE_FREQUENCY_INDEX_SQL,
+    "write_word_count_report": WRITE_WORD_COUNT_REPORT_SQL,
+    "write_compressed": WRITE_COMPRESSED_SQL,
+    "write_overwrite": WRITE_OVERWRITE_SQL,
+    "word_counts_round_trip": WORD_COUNTS_ROUND_TRIP_SQL,
+    "stop_list_round_trip": STOP_LIST_ROUND_TRIP_SQL,
+    "zipf_fit": ZIPF_FIT_SQL,
+    "heaps_fit": HEAPS_FIT_SQL,
 }
