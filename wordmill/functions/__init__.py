@@ -6,6 +6,8 @@ from wordmill.functions.text import (
     is_ascii_token,
     is_readable_path,
     lower_full,
+    utc_day,
+    utc_instant,
     word_runs,
 )
 from wordmill.functions.lines import count_text, is_valid_count, line_word, parsed_count, skip_entry
@@ -21,5 +23,7 @@ __all__ = [
     "parsed_count",
     "lower_full",
     "skip_entry",
+    "utc_day",
+    "utc_instant",
     "word_runs",
 ]

@@ -62,3 +62,24 @@ def is_readable_path(path: str | Column) -> Column:
     """
     p = _col(path)
     return ~p.contains("/") & ~p.startswith("_") & ~p.startswith(".")
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal; a string or naive datetime without a zone is read as UTC."""
+    import datetime as dt
+    import re
+
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        return F.lit(value)
+    text = str(value)
+    if not re.search(r"(Z|[+-]\d\d:?\d\d)$", text):
+        text += "+00:00"
+    return F.lit(text).cast("timestamp")

@@ -308,6 +308,62 @@ SELECT CASE WHEN count(DISTINCT nn) >= 2 THEN regr_slope(ln(vv), ln(nn)) END AS
 FROM p WHERE nn > 0"""
 )
 
+# Readable lines of every version, each (path, version, offset) once, with UTC day and tokens.
+ALL_VERSIONS_TOKENS_CTE = r"""
+u AS (
+  SELECT DISTINCT path, modified_at, "offset", text FROM corpus_lines
+  WHERE NOT contains(path, '/') AND NOT starts_with(path, '_') AND NOT starts_with(path, '.')
+), vl AS (
+  SELECT path, modified_at, CAST(timezone('UTC', modified_at) AS DATE) AS day,
+         lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)),
+                              '(\p{L}\p{Mn}*)Σ(\P{L}|$)', '\1ς\2', 'g')) AS t
+  FROM u
+), vp AS (
+  SELECT path, modified_at, day, unnest(regexp_extract_all(t, '[\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*')) AS piece FROM vl
+), vt AS (
+  SELECT path, modified_at, day, piece AS word FROM vp WHERE regexp_full_match(piece, '[a-z0-9]+')
+), firsts AS (
+  SELECT word, min(day) AS first_day FROM vt GROUP BY word
+)"""
+STABLE_TERM_IDS_SQL = (
+    "WITH " + ALL_VERSIONS_TOKENS_CTE + """
+SELECT word, CAST(row_number() OVER (ORDER BY first_day, word) - 1 AS BIGINT) AS term_id, first_day FROM firsts"""
+)
+DAILY_WORD_COUNT_STREAM_SQL = (
+    "WITH " + ALL_VERSIONS_TOKENS_CTE + " SELECT day, word, count(*) AS freq FROM vt GROUP BY day, word"
+)
+VOCABULARY_GROWTH_SQL = (
+    "WITH " + ALL_VERSIONS_TOKENS_CTE + """
+, days AS (SELECT DISTINCT day FROM vl)
+, news AS (SELECT first_day AS day, count(*) AS n FROM firsts GROUP BY first_day)
+SELECT d.day, coalesce(n.n, 0) AS new_words, CAST(sum(coalesce(n.n, 0)) OVER (ORDER BY d.day) AS BIGINT) AS total_words
+FROM days d LEFT JOIN news n USING (day)"""
+)
+STREAM_DOCUMENT_COUNT_REQUESTS_SQL = (
+    "WITH " + ALL_VERSIONS_TOKENS_CTE + r"""
+, skip AS (SELECT DISTINCT split_part(line, ',', 1) AS entry FROM skip_lists WHERE list_name = 'stopwords.csv')
+, vc AS (SELECT path, modified_at, count(*) AS n FROM vt WHERE word NOT IN (SELECT entry FROM skip) GROUP BY ALL)
+, r AS (
+  SELECT q.request_id, q.doc_name, q.requested_at,
+         (SELECT max(u.modified_at) FROM u WHERE u.path = q.doc_name AND u.modified_at <= q.requested_at) AS m
+  FROM count_requests q)
+SELECT request_id, doc_name,
+       CASE WHEN m IS NULL OR EXISTS (
+              SELECT 1 FROM file_events e WHERE e.action = 'deleted' AND e.path = r.doc_name
+                AND e.seen_at > r.m AND e.seen_at <= r.requested_at) THEN 0
+            ELSE coalesce((SELECT n FROM vc WHERE vc.path = r.doc_name AND vc.modified_at = r.m), 0) END AS n_words
+FROM r"""
+)
+# The stand-in folder's lines: latest version of every path, read back with CR, LF or CRLF line ends.
+_FOLDER_LINES = r"""
+WITH latest AS (SELECT path, max(modified_at) AS m FROM corpus_lines GROUP BY path),
+cur AS (SELECT DISTINCT c.path, c."offset", c.text FROM corpus_lines c JOIN latest l ON c.path = l.path AND c.modified_at = l.m
+        WHERE NOT contains(c.path, '/') AND NOT starts_with(c.path, '_') AND NOT starts_with(c.path, '.')),
+lines AS (SELECT path AS doc_id, unnest(string_split(regexp_replace(text, '\r$', ''), chr(13))) AS text FROM cur)
+"""
+SCAN_TEXT_CORPUS_SQL = _FOLDER_LINES + "SELECT doc_id, text FROM lines"
+TAG_DOCUMENT_ID_SQL = _FOLDER_LINES + "SELECT doc_id, count(*) AS n_lines FROM lines GROUP BY doc_id"
+
 ALL = {
     "current_corpus": CURRENT_CORPUS_SQL,
     "corpus_as_of": CORPUS_AS_OF_SQL,
@@ -360,4 +416,18 @@ ALL = {
     "stop_list_round_trip": STOP_LIST_ROUND_TRIP_SQL,
     "zipf_fit": ZIPF_FIT_SQL,
     "heaps_fit": HEAPS_FIT_SQL,
+    "stable_term_ids": STABLE_TERM_IDS_SQL,
+    "vocabulary_growth": VOCABULARY_GROWTH_SQL,
+    "incremental_index_update": FREQUENCY_INDEX_JOB_SQL,
+    "daily_word_count_stream": DAILY_WORD_COUNT_STREAM_SQL,
+    "stream_document_count_requests": STREAM_DOCUMENT_COUNT_REQUESTS_SQL,
+    "scan_text_corpus": SCAN_TEXT_CORPUS_SQL,
+    "tag_document_id": TAG_DOCUMENT_ID_SQL,
+    "stream_word_count": WORD_COUNT_SQL,
+    "restart_word_count_stream": WORD_COUNT_SQL,
+    "stream_stop_words": RANK_STOP_WORDS_SQL,
+    "stream_term_frequency": TERM_FREQUENCY_SQL,
+    "upsert_term_frequency": TERM_FREQUENCY_SQL,
+    "stream_document_word_counts": DOCUMENT_WORD_COUNTS_ALL_SQL,
+    "stream_file_state": CURRENT_FILES_SQL,
 }

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import is_readable_path
+from wordmill.functions.text import is_readable_path, utc_instant
 from wordmill.operators.joins import join_small
 
 CHANGE_ACTIONS = ("added", "modified")
@@ -31,7 +31,7 @@ def readable_lines(lines: DataFrame) -> DataFrame:
 
 
 def _at_or_before(c: str, as_of: dt.datetime | str | None) -> Column:
-    return F.lit(True) if as_of is None else (F.col(c) <= F.lit(as_of).cast("timestamp"))
+    return F.lit(True) if as_of is None else (F.col(c) <= utc_instant(as_of))
 
 
 def live_versions(lines: DataFrame, events: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from wordmill.operators import approx as AP
 from wordmill.operators import counts as C
@@ -18,6 +19,7 @@ from wordmill.operators import index as IX
 from wordmill.operators import laws as LW
 from wordmill.operators import reports as R
 from wordmill.operators import tokens as TK
+from wordmill.plans import incremental as INC
 from wordmill.plans import jobs as J
 from wordmill.session import fresh_folder
 from wordmill.sinks import text as S
@@ -26,6 +28,11 @@ from wordmill.sources import counts as SC
 from wordmill.sources import skip_lists as SK
 from wordmill.sources.skip_lists import scan_skip_list_files
 from wordmill.sources.tables import EVENTS, LINES, REQUESTS, SHARDS, SKIP_LISTS, read_table
+from wordmill.streaming.store import TableStore
+
+TERM_IDS = StructType(
+    [StructField("word", StringType()), StructField("term_id", LongType()), StructField("first_day", DateType())]
+)
 
 SkipLists = str | Sequence[str] | None
 
@@ -402,3 +409,53 @@ def stop_list_round_trip(spark: SparkSession, folder: str, threshold: int = C.DE
     out = fresh_folder(spark, "stop-list-round-trip")
     S.write_stop_word_list(C.rank_stop_words(corpus_stop_words(spark, folder, threshold)), out)
     return scan_skip_list_files(spark, out)
+
+
+# ---------------------------------------------------------------- incremental jobs
+
+
+def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return INC.vocabulary_growth(read_table(spark, folder, LINES))
+
+
+def stable_term_ids(
+    spark: SparkSession, folder: str, cutoffs: Sequence[str] = ("2026-10-01 00:00:00", "2026-11-01 00:00:00")
+) -> DataFrame:
+    """Term ids assigned run by run: one run per period between ``cutoffs``, then the rest.
+
+    Each run reads only the lines modified in its period, adds ids for words
+    not yet numbered, and stores the whole id table as a new version.
+    """
+    lines = read_table(spark, folder, LINES)
+    store = TableStore(spark, fresh_folder(spark, "term-ids"))
+    bounds = [None, *cutoffs, None]
+    table = None
+    for run, (after, upto) in enumerate(zip(bounds[:-1], bounds[1:])):
+        candidates = INC.first_days(INC.lines_between(lines, after, upto))
+        store.write("term_ids", INC.extend_term_ids(table, candidates), run)
+        store.commit(run)
+        table = store.read("term_ids", run, TERM_IDS)
+    return table
+
+
+def incremental_index_update(
+    spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, since: str = "2026-11-01 00:00:00"
+) -> DataFrame:
+    """Build the frequency index as of ``since``, then update it with every later change.
+
+    Only documents changed after ``since`` are re-tokenized, and only the words
+    they hold are regrouped; the result equals a full rebuild and is published
+    as index lines.
+    """
+    lines, events = read_table(spark, folder, LINES), read_table(spark, folder, EVENTS)
+    skip = skip_list(spark, folder, lists)
+    work = fresh_folder(spark, "incremental-index")
+    before = CO.current_corpus(lines, events, since)
+    tf0 = J.saved(spark, C.term_frequency(TK.remove_stop_words(TK.tokens(before), skip)), f"{work}/tf0")
+    index0 = J.saved(spark, IX.frequency_index(tf0), f"{work}/index0")
+    changed = J.saved(spark, INC.changed_paths(lines, events, since), f"{work}/changed")
+    tf1 = J.saved(spark, INC.update_term_frequency(tf0, lines, events, changed, skip), f"{work}/tf1")
+    index1 = INC.update_frequency_index(index0, tf0, tf1, changed)
+    numbered = J.saved(spark, IX.numbered_index(index1, 0), f"{work}/index1")
+    S.write_frequency_index(numbered, f"{work}/published")
+    return numbered
