@@ -50,8 +50,19 @@ def word_runs(text: str | Column) -> Column:
 
 
 def is_ascii_token(piece: str | Column) -> Column:
-    """True when a word run is a token: only a-z and 0-9."""
-    return _col(piece).rlike(ASCII_TOKEN)
+    """True when a word run is a token: only a-z and 0-9.
+
+    For a lower-cased word run the only ASCII characters possible are a-z,
+    0-9 and '_', so the test is "one byte per character and no '_'", two
+    cheap built-ins instead of a regex per token.
+    """
+    p = _col(piece)
+    return (F.octet_length(p) == F.length(p)) & ~p.contains("_")
+
+
+def matches_ascii_token(text: str | Column) -> Column:
+    """True when any string consists only of a-z and 0-9 (the general form of the token test)."""
+    return _col(text).rlike(ASCII_TOKEN)
 
 
 def is_readable_path(path: str | Column) -> Column:

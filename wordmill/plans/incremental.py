@@ -25,7 +25,8 @@ from wordmill.sources.corpus import current_corpus
 
 def unique_readable_lines(lines: DataFrame) -> DataFrame:
     """Readable lines of every version, each (path, version, offset) once."""
-    return lines.where(is_readable_path("path")).dropDuplicates(["path", "modified_at", "offset"])
+    readable = lines.where(is_readable_path("path"))
+    return readable.select("path", "modified_at", "offset", "text").distinct()
 
 
 def first_days(lines: DataFrame) -> DataFrame:

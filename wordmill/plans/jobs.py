@@ -95,12 +95,14 @@ def inverted_index_program(
     if not options.overwrite:
         _check_free(spark, out_dir)
     kept = TK.remove_stop_words(toks, skip)
-    tf = saved(spark, C.term_frequency(kept), f"{out_dir}/_tf")
-    numbered = saved(spark, IX.numbered_index(IX.inverted_index(tf), 1), f"{out_dir}/_table")
+    # The index is computed once and saved; numbering reads the saved table twice
+    # (words, then the join) instead of running the corpus plan twice.
+    index = saved(spark, IX.frequency_index(C.term_frequency(kept)), f"{out_dir}/_index")
+    expanded = index.select("word", IX.expand_postings().alias("docs"))
+    numbered = saved(spark, IX.numbered_index(expanded, 1), f"{out_dir}/_table")
     S.write_inverted_index(numbered, f"{out_dir}/index", options.num_shards, options.codec, options.mode)
-    n_words = tf.where(F.col("doc_id") == F.lit(doc)).agg(F.coalesce(F.sum("tf"), F.lit(0)).cast("long").alias("n_words"))
-    report = n_words.select(F.lit(doc).cast("string").alias("doc_id"), "n_words")
-    S.write_word_count_report(report, f"{out_dir}/report", options.mode)
+    # The document filter reaches the scan, so the report reads one file's lines.
+    S.write_word_count_report(C.document_word_count(kept, doc), f"{out_dir}/report", options.mode)
     return numbered
 
 
@@ -118,8 +120,8 @@ def frequency_index_program(
     if not options.overwrite:
         _check_free(spark, out_dir)
     kept = TK.remove_stop_words(toks, skip)
-    tf = C.term_frequency(kept)
-    numbered = saved(spark, IX.numbered_index(IX.frequency_index(tf), 0), f"{out_dir}/_table")
+    index = saved(spark, IX.frequency_index(C.term_frequency(kept)), f"{out_dir}/_index")
+    numbered = saved(spark, IX.numbered_index(index, 0), f"{out_dir}/_table")
     S.write_frequency_index(numbered, f"{out_dir}/index", options.num_shards, options.codec, options.mode)
     return numbered
 
@@ -138,10 +140,13 @@ def discover_then_index_program(
     S.write_stop_word_list(ranked, f"{out_dir}/stopwords")
     skip = scan_skip_list_files(spark, f"{out_dir}/stopwords")
     kept = TK.remove_stop_words(saved_toks, skip)
-    tf = saved(spark, C.term_frequency(kept), f"{out_dir}/_tf")
-    numbered_freq = saved(spark, IX.numbered_index(IX.frequency_index(tf), 0), f"{out_dir}/_freq_table")
+    index = saved(spark, IX.frequency_index(C.term_frequency(kept)), f"{out_dir}/_index")
+    numbered_freq = saved(spark, IX.numbered_index(index, 0), f"{out_dir}/_freq_table")
     S.write_frequency_index(numbered_freq, f"{out_dir}/frequency_index")
-    S.write_inverted_index(IX.numbered_index(IX.inverted_index(tf), 1), f"{out_dir}/inverted_index")
+    as_occurrences = numbered_freq.select(
+        (F.col("term_id") + 1).alias("term_id"), "word", IX.expand_postings().alias("docs")
+    )
+    S.write_inverted_index(as_occurrences, f"{out_dir}/inverted_index")
     return numbered_freq
 
 

@@ -8,8 +8,8 @@ deleted after that version.
 Plan shape: the latest version of each path is a partial + final aggregate over
 two columns (one row per file); deletions likewise. That per-file table is
 joined back to the lines as a broadcast semi join when its measured size
-allows, otherwise as a salted shuffle join. Copies collapse in a shuffle keyed
-by (path, offset), which spreads even a huge single file over all tasks.
+allows, otherwise as a salted shuffle join. Copies collapse in a hash aggregate keyed
+by whole rows, which spreads even a huge single file over all tasks.
 """
 
 from __future__ import annotations
@@ -66,9 +66,14 @@ def current_corpus(lines: DataFrame, events: DataFrame, as_of: dt.datetime | str
     candidates = readable_lines(lines).where(_at_or_before("modified_at", as_of))
     live = live_versions(lines, events, as_of)
     kept = join_small(candidates, live, ["path", "modified_at"], "left_semi", salt=F.col("offset"))
-    return kept.dropDuplicates(["path", "offset"]).select(
-        F.col("path").alias("doc_id"), "offset", "text", "modified_at"
-    )
+    # Shuffling by (path, offset) spreads even a huge file over all tasks;
+    # copies then meet in one task and collapse there, keyed by (path,
+    # offset) alone rather than by the whole text. The partition count is
+    # the session's shuffle partitions: tokenizing after this shuffle is
+    # CPU-bound, so partitions are not merged by size.
+    rows = kept.select(F.col("path").alias("doc_id"), "offset", "text", "modified_at")
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "doc_id", "offset").dropDuplicates(["doc_id", "offset"])
 
 
 def current_files(events: DataFrame) -> DataFrame:
