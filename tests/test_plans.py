@@ -26,11 +26,15 @@ def test_latest_versions_join_is_broadcast_and_text_is_pruned(spark, data_root):
     assert "PartialAggregate" in p or "HashAggregate" in p
 
 
+def formatted(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_document_filter_reaches_the_scan(spark, data_root):
     df = table_jobs.document_word_count(spark, f"{data_root}/sf0.001", "collected-works.txt")
-    text = df._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in text.splitlines() if "corpus_lines" in line and "PushedFilters" in line]
-    assert scans and all("EqualTo(path,collected-works.txt)" in line for line in scans)
+    lines = formatted(df).splitlines()
+    pushed = [lines[i + 1] for i, line in enumerate(lines) if "corpus_lines.parquet" in line and i + 1 < len(lines)]
+    assert pushed and all("EqualTo(path,collected-works.txt)" in p for p in pushed)
 
 
 def test_term_numbering_window_is_partitioned(spark, data_root):
