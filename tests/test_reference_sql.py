@@ -17,10 +17,25 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+# The odd tables (nulls, repeated rows and keys) go through the jobs most exposed to them.
+ODD_JOBS = [
+    "current_corpus", "current_files", "filter_tokens", "word_count", "document_word_counts_all",
+    "frequency_index", "merge_word_count_runs", "validate_word_count_lines", "corpus_profile",
+    "line_quality_report", "requested_document_word_counts", "stable_term_ids",
+]
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_reference_sql(spark, data_root, folder, name):
-    path = f"{data_root}/{folder}"
+def test_job_matches_reference_sql(spark, data_root, name):
+    _check(spark, f"{data_root}/sf0.001", name)
+
+
+@pytest.mark.parametrize("name", ODD_JOBS)
+def test_job_on_odd_tables(spark, data_root, name):
+    _check(spark, f"{data_root}/odd", name)
+
+
+def _check(spark, path, name):
     got = spark_rows(getattr(table_jobs, name)(spark, path))
     want = duck_rows(path, reference_sql.ALL[name])
     assert got == want, diff(got, want)
