@@ -100,11 +100,11 @@ def approx_top_k_words(toks: DataFrame, k: int = 10) -> DataFrame:
     top = None
     while n_tokens > 0 and support > MIN_SUPPORT:
         counted = _counted(toks, _candidates(toks, support))
-        best = counted.orderBy(F.desc("freq"), F.asc("word")).limit(k)
-        rows = best.collect()
+        rows = counted.orderBy(F.desc("freq"), F.asc("word")).limit(k).collect()
         # Words missing from the summary occur at most support * n_tokens times.
         if len(rows) == k and rows[-1]["freq"] > support * n_tokens:
-            top = best
+            # k rows, already on the driver: no need to count again.
+            top = toks.sparkSession.createDataFrame(rows, "word string, freq bigint")
             break
         support /= 10
     if top is None:

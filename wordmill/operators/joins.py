@@ -4,6 +4,13 @@ A side is broadcast only after an exact measurement shows it fits the limit.
 Beyond the limit the join shuffles; the large side is then salted when a salt
 column is given, so one hot key (one huge document, one very common word) is
 spread over many tasks instead of landing in one.
+
+Measuring costs a pass over the small side, so it is used where that pass is
+cheap: a small table, or an aggregate over a few columns of the input (one
+row per file). A side that is itself the result of the whole corpus plan is
+joined plainly instead; adaptive execution then measures it at run time,
+after its shuffle, and broadcasts it only if it is small, without computing
+the corpus twice.
 """
 
 from __future__ import annotations

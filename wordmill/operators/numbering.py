@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.operators.joins import join_small
+
+def _place(keyed: DataFrame, offsets: DataFrame, bounded: bool) -> DataFrame:
+    """Attach each bucket's offset to its rows."""
+    return keyed.join(F.broadcast(offsets) if bounded else offsets, "_bucket")
 
 
 def dense_number(
@@ -30,13 +33,15 @@ def dense_number(
     ``order`` must be a total order of the rows (ties would be numbered
     arbitrarily). The result does not depend on how the rows are partitioned.
     ``bounded`` states that the bucket keys come from a fixed, small key space,
-    so the offsets table is broadcast without measuring it first.
+    so the offsets table is broadcast. Otherwise it is joined by a shuffle on
+    the bucket, the same partitioning the per-bucket window needs, so the
+    rows are still shuffled only once and nothing is computed twice.
     """
     keyed = df.withColumn("_bucket", bucket)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    placed = join_small(keyed, offsets, ["_bucket"], "inner", bounded=bounded)
+    placed = _place(keyed, offsets, bounded)
     within = Window.partitionBy("_bucket").orderBy(*order)
     numbered = placed.withColumn(
         id_col, (F.lit(start) + F.col("_offset") + F.row_number().over(within) - 1).cast("long")
@@ -81,7 +86,7 @@ def running_totals(
     offsets = totals.select(
         "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
     )
-    placed = join_small(keyed, offsets, ["_bucket"], "inner", bounded=bounded)
+    placed = _place(keyed, offsets, bounded)
     upto = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     for v in values:
         placed = placed.withColumn(v, F.col(f"_o_{v}") + F.sum(v).over(upto))

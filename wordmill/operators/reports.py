@@ -212,6 +212,8 @@ def late_file_report(events: DataFrame, lateness_seconds: int = 24 * 3600) -> Da
 
 def requested_word_counts(requests: DataFrame, doc_counts: DataFrame) -> DataFrame:
     """(request_id, doc_name, n_words): each request answered from the per-document counts."""
+    # Both sides are per-document or per-request tables; the counts come from the
+    # whole corpus plan, so adaptive execution decides on a broadcast at run time.
     counts = doc_counts.select(F.col("doc_id").alias("doc_name"), "n_words")
-    answered = join_small(requests.select("request_id", "doc_name"), counts, ["doc_name"], "left")
+    answered = requests.select("request_id", "doc_name").join(counts, "doc_name", "left")
     return answered.select("request_id", "doc_name", F.coalesce(F.col("n_words"), F.lit(0)).cast("long").alias("n_words"))
