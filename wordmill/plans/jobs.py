@@ -49,8 +49,8 @@ def _check_free(spark: SparkSession, *folders: str) -> None:
 
 
 def saved(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write a DataFrame as Parquet and return the saved table."""
-    df.write.mode("overwrite").parquet(folder)
+    """Write a DataFrame as Parquet into a new folder and return the saved table."""
+    df.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -98,8 +98,11 @@ def inverted_index_program(
     # The index is computed once and saved; numbering reads the saved table twice
     # (words, then the join) instead of running the corpus plan twice.
     index = saved(spark, IX.frequency_index(C.term_frequency(kept)), f"{out_dir}/_index")
-    expanded = index.select("word", IX.expand_postings().alias("docs"))
-    numbered = saved(spark, IX.numbered_index(expanded, 1), f"{out_dir}/_table")
+    # Saved with compact (doc, tf) postings; each document is repeated tf times
+    # only in the final projection.
+    numbered = saved(spark, IX.numbered_index(index, 1), f"{out_dir}/_table").select(
+        "term_id", "word", IX.expand_postings().alias("docs")
+    )
     S.write_inverted_index(numbered, f"{out_dir}/index", options.num_shards, options.codec, options.mode)
     # The document filter reaches the scan, so the report reads one file's lines.
     S.write_word_count_report(C.document_word_count(kept, doc), f"{out_dir}/report", options.mode)

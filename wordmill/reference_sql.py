@@ -119,6 +119,16 @@ FROM (SELECT DISTINCT word FROM tf)"""
 SCAN_SKIP_LIST_SQL = (
     "SELECT DISTINCT split_part(line, ',', 1) AS entry FROM skip_lists WHERE list_name = 'stopwords.csv'"
 )
+# Lines of the first saved run (in name order), parsed, with whether each is well formed.
+SCAN_WORD_COUNTS_FIRST_RUN_SQL = r"""
+WITH r AS (SELECT min(run) AS run FROM count_shards),
+l AS (SELECT line, CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) ELSE '' END AS c
+      FROM count_shards WHERE run = (SELECT run FROM r))
+SELECT CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END AS word,
+       TRY_CAST(c AS BIGINT) AS freq,
+       regexp_full_match(c, '[+-]?[0-9]+') AND TRY_CAST(c AS BIGINT) IS NOT NULL AS ok
+FROM l
+"""
 # A count line is accepted when the text after its first tab is a sign and digits within bigint.
 _COUNT_TEXT = "CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) ELSE '' END"
 VALIDATE_WORD_COUNT_LINES_SQL = f"""
@@ -354,15 +364,6 @@ SELECT request_id, doc_name,
             ELSE coalesce((SELECT n FROM vc WHERE vc.path = r.doc_name AND vc.modified_at = r.m), 0) END AS n_words
 FROM r"""
 )
-# The stand-in folder's lines: latest version of every path, read back with CR, LF or CRLF line ends.
-_FOLDER_LINES = r"""
-WITH latest AS (SELECT path, max(modified_at) AS m FROM corpus_lines GROUP BY path),
-cur AS (SELECT DISTINCT c.path, c."offset", c.text FROM corpus_lines c JOIN latest l ON c.path = l.path AND c.modified_at = l.m
-        WHERE NOT contains(c.path, '/') AND NOT starts_with(c.path, '_') AND NOT starts_with(c.path, '.')),
-lines AS (SELECT path AS doc_id, unnest(string_split(regexp_replace(text, '\r$', ''), chr(13))) AS text FROM cur)
-"""
-SCAN_TEXT_CORPUS_SQL = _FOLDER_LINES + "SELECT doc_id, text FROM lines"
-TAG_DOCUMENT_ID_SQL = _FOLDER_LINES + "SELECT doc_id, count(*) AS n_lines FROM lines GROUP BY doc_id"
 
 ALL = {
     "current_corpus": CURRENT_CORPUS_SQL,
@@ -419,15 +420,4 @@ ALL = {
     "stable_term_ids": STABLE_TERM_IDS_SQL,
     "vocabulary_growth": VOCABULARY_GROWTH_SQL,
     "incremental_index_update": FREQUENCY_INDEX_JOB_SQL,
-    "daily_word_count_stream": DAILY_WORD_COUNT_STREAM_SQL,
-    "stream_document_count_requests": STREAM_DOCUMENT_COUNT_REQUESTS_SQL,
-    "scan_text_corpus": SCAN_TEXT_CORPUS_SQL,
-    "tag_document_id": TAG_DOCUMENT_ID_SQL,
-    "stream_word_count": WORD_COUNT_SQL,
-    "restart_word_count_stream": WORD_COUNT_SQL,
-    "stream_stop_words": RANK_STOP_WORDS_SQL,
-    "stream_term_frequency": TERM_FREQUENCY_SQL,
-    "upsert_term_frequency": TERM_FREQUENCY_SQL,
-    "stream_document_word_counts": DOCUMENT_WORD_COUNTS_ALL_SQL,
-    "stream_file_state": CURRENT_FILES_SQL,
 }

@@ -154,7 +154,7 @@ class CorpusMaintainer:
         old_live = _live(old_state.join(affected, "path", "left_semi"))
         new_live = _live(new_state.join(affected, "path", "left_semi"))
         history = store.read_appended("version_counts", prev, VERSION_COUNTS).join(affected, "path", "left_semi")
-        this_batch = self.spark.read.schema(VERSION_COUNTS).parquet(f"{store.root}/version_counts/batch={batch_id}")
+        this_batch = store.read_slice("version_counts", batch_id, VERSION_COUNTS)
         current = history.unionByName(this_batch.join(affected, "path", "left_semi"))
 
         def contribution(counts: DataFrame, live: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Versioned tables in a shared folder, committed once per micro-batch.
 
-Each micro-batch writes new versions of the tables it maintains under
-``<root>/<table>/v=<batch>`` (or, for append-only tables, a new slice under
-``<root>/<table>/batch=<batch>``), then writes ``<root>/_commits/<batch>``.
-Readers only see committed batches, so a micro-batch that fails half way and
-is replayed by Spark after a restart overwrites its own uncommitted output,
-and a batch replayed after its commit is skipped: each change is applied
-exactly once.
+Each attempt at a micro-batch writes its tables into new folders named by the
+batch and a fresh attempt id (``<root>/<table>/v=<batch>.<attempt>``, or
+``batch=<batch>.<attempt>`` for slices of append-only tables) and then
+writes ``<root>/_commits/<batch>`` naming the attempt. Readers only see
+committed attempts, so a micro-batch that failed half way is simply redone
+in new folders when Spark replays it, and a batch replayed after its commit
+is skipped: each change is applied exactly once and nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,17 +24,33 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = uuid.uuid4().hex[:12]
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def committed(self) -> list[int]:
+    def _commits(self) -> dict[int, str]:
         fs, p = self._fs_path(f"{self.root}/_commits")
         if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
+            return {}
+        out = {}
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.isdigit():
+                stream = fs.open(status.getPath())
+                try:
+                    reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                        self.spark.sparkContext._jvm.java.io.InputStreamReader(stream)
+                    )
+                    out[int(name)] = reader.readLine()
+                finally:
+                    stream.close()
+        return out
+
+    def committed(self) -> list[int]:
+        return sorted(self._commits())
 
     def last_committed(self, before: int | None = None) -> int | None:
         done = [b for b in self.committed() if before is None or b < before]
@@ -43,34 +61,47 @@ class TableStore:
         return fs.exists(p)
 
     def commit(self, batch: int) -> None:
+        """Publish this attempt's output for ``batch``."""
         fs, p = self._fs_path(f"{self.root}/_commits/{batch}")
-        fs.create(p, True).close()
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(self.attempt.encode("ascii")))
+        finally:
+            out.close()
+
+    def _version(self, name: str, batch: int, attempt: str) -> str:
+        return f"{self.root}/{name}/v={batch}.{attempt}"
 
     def write(self, name: str, df: DataFrame, batch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch}")
+        df.write.parquet(self._version(name, batch, self.attempt))
 
     def read(self, name: str, batch: int | None, schema: StructType) -> DataFrame:
-        """The version of ``name`` written by ``batch``; empty when ``batch`` is None."""
+        """The version of ``name`` written by ``batch`` (committed, or this attempt's own)."""
         if batch is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={batch}")
+        attempt = self._commits().get(batch, self.attempt)
+        return self.spark.read.schema(schema).parquet(self._version(name, batch, attempt))
 
     def append(self, name: str, df: DataFrame, batch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch}")
+        df.write.parquet(f"{self.root}/{name}/batch={batch}.{self.attempt}")
+
+    def read_slice(self, name: str, batch: int, schema: StructType) -> DataFrame:
+        """This attempt's own slice of an append-only table."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={batch}.{self.attempt}")
 
     def read_appended(self, name: str, upto: int | None, schema: StructType) -> DataFrame:
-        """Union of the slices of ``name`` appended by committed batches up to ``upto``."""
+        """Union of the committed slices of ``name`` of batches up to ``upto``."""
         if upto is None:
             return self.spark.createDataFrame([], schema)
-        done = set(b for b in self.committed() if b <= upto)
-        fs, p = self._fs_path(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return self.spark.createDataFrame([], schema)
         slices = [
-            f"{self.root}/{name}/{s.getPath().getName()}"
-            for s in fs.listStatus(p)
-            if s.getPath().getName().startswith("batch=") and int(s.getPath().getName()[6:]) in done
+            f"{self.root}/{name}/batch={b}.{attempt}" for b, attempt in sorted(self._commits().items()) if b <= upto
         ]
-        if not slices:
+        fs = None
+        existing = []
+        for s in slices:
+            fs, p = self._fs_path(s)
+            if fs.exists(p):
+                existing.append(s)
+        if not existing:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*slices).select(*[F.col(f.name) for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(*existing).select(*[F.col(f.name) for f in schema.fields])
