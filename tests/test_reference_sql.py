@@ -15,7 +15,7 @@ JOBS = [
     "tokenless_documents", "corpus_totals", "skip_list_hits", "threshold_sweep", "rejected_word_runs",
     "line_quality_report", "late_file_report", "requested_document_word_counts", "zipf_fit", "heaps_fit",
     "vocabulary_growth", "stable_term_ids", "inverted_index_job", "frequency_index_job", "write_inverted_index",
-    "write_frequency_index", "incremental_index_update", "discover_then_index_job",
+    "write_frequency_index", "incremental_index_update", "discover_then_index_job", "stop_list_drift",
 ]
 
 

@@ -217,3 +217,21 @@ def requested_word_counts(requests: DataFrame, doc_counts: DataFrame) -> DataFra
     counts = doc_counts.select(F.col("doc_id").alias("doc_name"), "n_words")
     answered = requests.select("request_id", "doc_name").join(counts, "doc_name", "left")
     return answered.select("request_id", "doc_name", F.coalesce(F.col("n_words"), F.lit(0)).cast("long").alias("n_words"))
+
+
+def stop_list_drift(counts: DataFrame, entries: DataFrame, threshold: int = 4000) -> DataFrame:
+    """(word, in_list, freq, status): how a saved skip list compares with today's stop words.
+
+    status is 'kept' for a listed word still above the threshold, 'stale' for a
+    listed word now at or below it, and 'missing' for a stop word the list
+    lacks. The counts are already partitioned by word, so the full join with
+    the list shuffles only the list, and the counts are computed once.
+    """
+    listed = entries.select(F.col("entry").alias("word")).distinct().withColumn("in_list", F.lit(True))
+    joined = counts.join(listed, "word", "full").where(
+        F.col("in_list").isNotNull() | (F.col("freq") > F.lit(threshold))
+    )
+    in_list = F.coalesce(F.col("in_list"), F.lit(False))
+    freq = F.coalesce(F.col("freq"), F.lit(0)).cast("long")
+    status = F.when(in_list & (freq > F.lit(threshold)), "kept").when(in_list, "stale").otherwise("missing")
+    return joined.select("word", in_list.alias("in_list"), freq.alias("freq"), status.alias("status"))

@@ -365,6 +365,16 @@ SELECT request_id, doc_name,
 FROM r"""
 )
 
+STOP_LIST_DRIFT_SQL = (
+    "WITH " + TOKENS_CTE + """
+, listed AS (SELECT DISTINCT split_part(line, ',', 1) AS word FROM skip_lists WHERE list_name = 'stopwords.csv')
+, words AS (SELECT word FROM listed UNION SELECT word FROM counts WHERE freq > 4000)
+SELECT w.word, w.word IN (SELECT word FROM listed) AS in_list, coalesce(c.freq, 0) AS freq,
+       CASE WHEN w.word IN (SELECT word FROM listed) AND coalesce(c.freq, 0) > 4000 THEN 'kept'
+            WHEN w.word IN (SELECT word FROM listed) THEN 'stale' ELSE 'missing' END AS status
+FROM words w LEFT JOIN counts c USING (word)"""
+)
+
 ALL = {
     "current_corpus": CURRENT_CORPUS_SQL,
     "corpus_as_of": CORPUS_AS_OF_SQL,
@@ -417,6 +427,7 @@ ALL = {
     "stop_list_round_trip": STOP_LIST_ROUND_TRIP_SQL,
     "zipf_fit": ZIPF_FIT_SQL,
     "heaps_fit": HEAPS_FIT_SQL,
+    "stop_list_drift": STOP_LIST_DRIFT_SQL,
     "stable_term_ids": STABLE_TERM_IDS_SQL,
     "vocabulary_growth": VOCABULARY_GROWTH_SQL,
     "incremental_index_update": FREQUENCY_INDEX_JOB_SQL,

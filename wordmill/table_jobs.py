@@ -63,14 +63,17 @@ def kept_tokens(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_
 
 
 def kept_term_frequency(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(word, doc_id, tf) of the tokens left after the skip lists."""
     return C.term_frequency(kept_tokens(spark, folder, lists))
 
 
 def corpus_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, freq) over the whole corpus."""
     return C.word_count(corpus_tokens(spark, folder))
 
 
 def corpus_stop_words(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """(word, freq) of the words counted more than ``threshold`` times."""
     return C.stop_words(corpus_word_count(spark, folder), threshold)
 
 
@@ -78,14 +81,17 @@ def corpus_stop_words(spark: SparkSession, folder: str, threshold: int = C.DEFAU
 
 
 def current_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, offset, text, modified_at): latest version of each readable file, deleted files left out, copies collapsed."""
     return corpus(spark, folder)
 
 
 def corpus_as_of(spark: SparkSession, folder: str, as_of: str = "2026-11-01 00:00:00") -> DataFrame:
+    """The corpus as it stood at ``as_of`` (UTC), rebuilt from versions and deletions seen by then."""
     return corpus(spark, folder, as_of)
 
 
 def current_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One state row per path from the change feed: latest version, size, language, deleted flag."""
     return CO.current_files(read_table(spark, folder, EVENTS))
 
 
@@ -93,18 +99,22 @@ def current_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, offset, piece): every lower-cased word run of every corpus line, before filtering."""
     return TK.tokenize(corpus(spark, folder))
 
 
 def filter_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, offset, word): the tokens, word runs made only of a-z and 0-9."""
     return corpus_tokens(spark, folder)
 
 
 def remove_stop_words(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(doc_id, offset, word): the tokens whose word is not a skip-list entry."""
     return kept_tokens(spark, folder, lists)
 
 
 def scan_skip_list(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(entry): distinct entries of the named skip lists."""
     return SK.scan_skip_list_table(read_table(spark, folder, SKIP_LISTS), lists or [])
 
 
@@ -112,44 +122,53 @@ def scan_skip_list(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAU
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, freq): occurrences of every word in the corpus."""
     return corpus_word_count(spark, folder)
 
 
 def stop_words(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """(word, freq) strictly above ``threshold``."""
     return corpus_stop_words(spark, folder, threshold)
 
 
 def rank_stop_words(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """(rank, word, freq): stop words ranked by count, ties by word."""
     return C.rank_stop_words(corpus_stop_words(spark, folder, threshold))
 
 
 def top_k_stop_words(
     spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD, k: int = C.DEFAULT_TOP_K
 ) -> DataFrame:
+    """The first ``k`` ranked stop words."""
     return C.top_k_stop_words(corpus_stop_words(spark, folder, threshold), k)
 
 
 def term_frequency(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(word, doc_id, tf) after the skip lists."""
     return kept_term_frequency(spark, folder, lists)
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, df, cf): documents holding each word and its total count."""
     return C.document_frequency(corpus_tokens(spark, folder))
 
 
 def document_word_count(
     spark: SparkSession, folder: str, doc: str | None = None, lists: SkipLists = SK.DEFAULT_LIST
 ) -> DataFrame:
+    """One row (doc_id, n_words) for the named document after the skip lists; 0 when unknown."""
     return C.document_word_count(kept_tokens(spark, folder, lists), doc)
 
 
 def document_word_counts_all(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(doc_id, n_words) for every document after the skip lists, 0 included."""
     return C.document_word_counts(corpus(spark, folder), kept_tokens(spark, folder, lists))
 
 
 def top_words_per_document(
     spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, k: int = 5
 ) -> DataFrame:
+    """(doc_id, rank, word, tf): each document's ``k`` most frequent remaining words."""
     return C.top_words_per_document(kept_term_frequency(spark, folder, lists), k)
 
 
@@ -157,14 +176,17 @@ def top_words_per_document(
 
 
 def inverted_index(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(word, docs): the document of every occurrence, sorted, after the skip lists."""
     return IX.inverted_index(kept_term_frequency(spark, folder, lists))
 
 
 def frequency_index(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(word, postings): each document once with its count, sorted by document."""
     return IX.frequency_index(kept_term_frequency(spark, folder, lists))
 
 
 def number_terms(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, start: int = 1) -> DataFrame:
+    """(term_id, word): dense ids in word order from ``start``."""
     return IX.number_terms(kept_term_frequency(spark, folder, lists), start)
 
 
@@ -181,18 +203,22 @@ def scan_word_counts(spark: SparkSession, folder: str, run: str | None = None) -
 
 
 def validate_word_count_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(run, shard, line_no, line) of every saved count line that cannot be parsed."""
     return SC.rejected_count_lines(read_table(spark, folder, SHARDS))
 
 
 def merge_word_count_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, freq, n_runs): accepted counts of all saved runs summed per word."""
     return SC.merge_count_runs(read_table(spark, folder, SHARDS))
 
 
 def requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of document word-count requests."""
     return read_table(spark, folder, REQUESTS)
 
 
 def requested_document_word_counts(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(request_id, doc_name, n_words): every request answered in one pass."""
     counts = C.document_word_counts(corpus(spark, folder), kept_tokens(spark, folder, lists))
     return R.requested_word_counts(requests(spark, folder), counts)
 
@@ -201,43 +227,53 @@ def requested_document_word_counts(spark: SparkSession, folder: str, lists: Skip
 
 
 def corpus_profile(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(doc_id, n_lines, n_tokens, n_distinct, n_after_skip) per document."""
     return R.corpus_profile(corpus(spark, folder), skip_list(spark, folder, lists))
 
 
 def corpus_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of corpus totals and the top word."""
     return R.corpus_totals(corpus(spark, folder), C.term_frequency(corpus_tokens(spark, folder)))
 
 
 def tokenless_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_lines) of documents without any token."""
     return R.tokenless_documents(corpus(spark, folder))
 
 
 def stop_word_coverage(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(doc_id, n_tokens, n_skipped, share): how much of each document the skip lists remove."""
     return R.stop_word_coverage(corpus(spark, folder), skip_list(spark, folder, lists))
 
 
 def skip_list_hits(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(entry, hits): tokens each skip-list entry removes; 0 for entries that never match."""
     return R.skip_list_hits(corpus_tokens(spark, folder), scan_skip_list(spark, folder, lists))
 
 
 def threshold_sweep(spark: SparkSession, folder: str, thresholds: Sequence[int] = R.DEFAULT_THRESHOLDS) -> DataFrame:
+    """(threshold, n_words, n_tokens, share) for candidate stop-word thresholds."""
     return R.threshold_sweep(corpus_word_count(spark, folder), thresholds)
 
 
 def rejected_word_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """(piece, occurrences, n_documents) of word runs the ASCII rule drops."""
     return R.rejected_word_runs(TK.tokenize(corpus(spark, folder)))
 
 
 def line_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per path: readability, rows, copies, versions, empty/blank/CR/overlong lines."""
     return R.line_quality_report(read_table(spark, folder, LINES))
 
 
 def stop_words_by_language(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """(lang, word, freq) above ``threshold`` within each file language."""
     tf = C.term_frequency(corpus_tokens(spark, folder))
     return R.stop_words_by_language(tf, current_files(spark, folder), threshold)
 
 
 def late_file_report(spark: SparkSession, folder: str, lateness_seconds: int = 24 * 3600) -> DataFrame:
+    """Changes noticed more than ``lateness_seconds`` after they happened."""
     return R.late_file_report(read_table(spark, folder, EVENTS), lateness_seconds)
 
 
@@ -245,36 +281,44 @@ def late_file_report(spark: SparkSession, folder: str, lateness_seconds: int = 2
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with the estimated vocabulary size (HyperLogLog)."""
     return AP.approx_distinct_words(corpus_tokens(spark, folder))
 
 
 def approx_stop_words(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """(word, freq_estimate) above ``threshold``, found through frequent-items candidates."""
     return AP.approx_stop_words(corpus_tokens(spark, folder), threshold)
 
 
 def approx_top_k_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """(rank, word, freq_estimate) of the ``k`` most frequent words, without counting the tail."""
     return AP.approx_top_k_words(corpus_tokens(spark, folder), k)
 
 
 def approx_document_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """(q, n_tokens): document-length quantiles at 0.5, 0.9 and 0.99."""
     lengths = R.document_stats(corpus(spark, folder), None, distinct=False)
     return AP.approx_length_quantiles(lengths)
 
 
 def sampled_word_count(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """(word, freq_estimate) from a hash sample of lines, scaled by the fraction."""
     sample = AP.sample_lines(corpus(spark, folder), fraction, seed)
     return AP.scaled_counts(TK.tokens(sample), fraction)
 
 
 def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, df_estimate) from a mergeable sketch per word."""
     return AP.approx_document_frequency(corpus_tokens(spark, folder))
 
 
 def zipf_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (s, a, n_words): the rank-frequency law fitted on logarithms."""
     return LW.zipf_fit(corpus_word_count(spark, folder))
 
 
 def heaps_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """One row (b, k, n_points): the vocabulary-growth law fitted on logarithms."""
     docs = corpus(spark, folder)
     points = LW.heaps_points(C.term_frequency(TK.tokens(docs)), docs)
     return LW.heaps_fit(points)
@@ -288,6 +332,7 @@ def _toks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stop_word_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stop-word program: counts, ranked list and top ten written; returns the ranked stop words."""
     out = fresh_folder(spark, "stop-words")
     return J.stop_word_program(spark, _toks(spark, folder), f"{out}/counts", f"{out}/list", f"{out}/top")
 
@@ -307,6 +352,7 @@ def inverted_index_job(
     spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, doc: str | None = None,
     num_shards: int = 1, compress: bool = False,
 ) -> DataFrame:
+    """The inverted-index program: numbered index lines and one document's report written; returns the index."""
     out = fresh_folder(spark, "inverted-index")
     options = J.WriteOptions(num_shards=num_shards, compress=compress, overwrite=True)
     return J.inverted_index_program(spark, _toks(spark, folder), skip_list(spark, folder, lists), out, doc, options)
@@ -315,16 +361,19 @@ def inverted_index_job(
 def frequency_index_job(
     spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, num_shards: int = 1, compress: bool = False
 ) -> DataFrame:
+    """The frequency-index program: numbered index lines written; returns the index."""
     out = fresh_folder(spark, "frequency-index")
     options = J.WriteOptions(num_shards=num_shards, compress=compress, overwrite=True)
     return J.frequency_index_program(spark, _toks(spark, folder), skip_list(spark, folder, lists), out, options)
 
 
 def discover_then_index_job(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """Discover stop words, save the list, read it back and index without those words."""
     return J.discover_then_index_program(spark, _toks(spark, folder), fresh_folder(spark, "discover"), threshold)
 
 
 def index_consistency_check(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """One row comparing token, tf, posting and document totals; fails the job unless all agree."""
     docs = corpus(spark, folder)
     kept = TK.remove_stop_words(TK.tokens(docs), skip_list(spark, folder, lists))
     tf = J.saved(spark, C.term_frequency(kept), fresh_folder(spark, "tf"))
@@ -335,36 +384,42 @@ def index_consistency_check(spark: SparkSession, folder: str, lists: SkipLists =
 
 
 def write_word_counts(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """Write stop-word counts as 'word<TAB>freq' files; returns the lines read back."""
     out = fresh_folder(spark, "counts")
     S.write_word_counts(corpus_stop_words(spark, folder, threshold), out)
     return S.read_lines(spark, out)
 
 
 def write_stop_word_list(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """Write the ranked list as one 'word, <TAB>freq' file; returns its numbered lines."""
     out = fresh_folder(spark, "stop-list")
     S.write_stop_word_list(C.rank_stop_words(corpus_stop_words(spark, folder, threshold)), out)
     return S.read_numbered_lines(spark, out)
 
 
 def write_top_k(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD, k: int = C.DEFAULT_TOP_K) -> DataFrame:
+    """Write the top k as 'freq<TAB>word' lines; returns its numbered lines."""
     out = fresh_folder(spark, "top-k")
     S.write_top_k(C.top_k_stop_words(corpus_stop_words(spark, folder, threshold), k), out)
     return S.read_numbered_lines(spark, out)
 
 
 def write_counts_csv(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """Write the stop-word counts as CSV with the header 'word, frequency'; returns its lines."""
     out = fresh_folder(spark, "counts-csv")
     S.write_counts_csv(corpus_stop_words(spark, folder, threshold), out)
     return S.read_lines(spark, out)
 
 
 def write_inverted_index(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """Write 'id word<TAB>doc, doc' lines; returns them read back."""
     out = fresh_folder(spark, "inverted-index-lines")
     S.write_inverted_index(IX.numbered_index(inverted_index(spark, folder, lists), 1), out)
     return S.read_lines(spark, out)
 
 
 def write_frequency_index(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """Write 'id word<TAB>doc#tf,doc#tf' lines; returns them read back."""
     out = fresh_folder(spark, "frequency-index-lines")
     S.write_frequency_index(IX.numbered_index(frequency_index(spark, folder, lists), 0), out)
     return S.read_lines(spark, out)
@@ -373,12 +428,14 @@ def write_frequency_index(spark: SparkSession, folder: str, lists: SkipLists = S
 def write_word_count_report(
     spark: SparkSession, folder: str, doc: str | None = None, lists: SkipLists = SK.DEFAULT_LIST
 ) -> DataFrame:
+    """Write 'N words in file DOC' for one document; returns the line."""
     out = fresh_folder(spark, "report")
     S.write_word_count_report(document_word_count(spark, folder, doc, lists), out)
     return S.read_lines(spark, out)
 
 
 def write_sharded(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
+    """Write all word counts into ``n`` files by word; returns (shard, word, freq) read back."""
     out = fresh_folder(spark, "sharded")
     S.write_word_counts(corpus_word_count(spark, folder), out, num_shards=n)
     parsed = SC.parse_count_lines(S.read_shard_lines(spark, out))
@@ -386,12 +443,14 @@ def write_sharded(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
 
 
 def write_compressed(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """Write the stop-word counts Snappy-compressed; returns the lines read back."""
     out = fresh_folder(spark, "compressed")
     S.write_word_counts(corpus_stop_words(spark, folder, threshold), out, compression="snappy")
     return S.read_lines(spark, out)
 
 
 def write_overwrite(spark: SparkSession, folder: str, first: int = 4000, second: int = 400) -> DataFrame:
+    """Write counts at ``first`` then at ``second`` into the same folder; returns what remains."""
     out = fresh_folder(spark, "overwrite")
     counts = J.saved(spark, corpus_word_count(spark, folder), fresh_folder(spark, "word-count"))
     S.write_word_counts(C.stop_words(counts, first), out)
@@ -400,12 +459,14 @@ def write_overwrite(spark: SparkSession, folder: str, first: int = 4000, second:
 
 
 def word_counts_round_trip(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """Write stop-word counts and parse them back with the fixed schema."""
     out = fresh_folder(spark, "round-trip")
     S.write_word_counts(corpus_stop_words(spark, folder, threshold), out)
     return SC.read_count_files(spark, out)
 
 
 def stop_list_round_trip(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+    """Write the ranked list and read it back as a skip list."""
     out = fresh_folder(spark, "stop-list-round-trip")
     S.write_stop_word_list(C.rank_stop_words(corpus_stop_words(spark, folder, threshold)), out)
     return scan_skip_list_files(spark, out)
@@ -415,6 +476,7 @@ def stop_list_round_trip(spark: SparkSession, folder: str, threshold: int = C.DE
 
 
 def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """(day, new_words, total_words): first-seen words per day of modification."""
     return INC.vocabulary_growth(read_table(spark, folder, LINES))
 
 
@@ -459,3 +521,10 @@ def incremental_index_update(
     numbered = J.saved(spark, IX.numbered_index(index1, 0), f"{work}/index1")
     S.write_frequency_index(numbered, f"{work}/published")
     return numbered
+
+
+def stop_list_drift(
+    spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, threshold: int = C.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Compare a saved skip list with the corpus's stop words today: kept, stale and missing words."""
+    return R.stop_list_drift(corpus_word_count(spark, folder), scan_skip_list(spark, folder, lists), threshold)
