@@ -359,9 +359,13 @@ def inverted_index_job(
 
 
 def frequency_index_job(
-    spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, num_shards: int = 1, compress: bool = False
+    spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, num_shards: int = 1, compress: bool = False,
+    doc: str | None = None,
 ) -> DataFrame:
-    """The frequency-index program: numbered index lines written; returns the index."""
+    """The frequency-index program: numbered index lines written; returns the index.
+
+    ``doc`` is accepted for the same command line as the inverted-index program and ignored.
+    """
     out = fresh_folder(spark, "frequency-index")
     options = J.WriteOptions(num_shards=num_shards, compress=compress, overwrite=True)
     return J.frequency_index_program(spark, _toks(spark, folder), skip_list(spark, folder, lists), out, options)
