@@ -42,6 +42,12 @@ def document_stats(
     return toks.groupBy(id_col).agg(*aggs)
 
 
+def document_word_counts(corpus: DataFrame, skip: DataFrame | None) -> DataFrame:
+    """(doc_id, n_words): tokens left after the skip list in every document, 0 included."""
+    s = document_stats(corpus, skip, distinct=False)
+    return s.select("doc_id", (F.col("n_tokens") - F.col("n_skipped")).alias("n_words"))
+
+
 def corpus_profile(corpus: DataFrame, skip: DataFrame | None) -> DataFrame:
     """(doc_id, n_lines, n_tokens, n_distinct, n_after_skip) per document."""
     s = document_stats(corpus, skip)

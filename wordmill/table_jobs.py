@@ -161,8 +161,12 @@ def document_word_count(
 
 
 def document_word_counts_all(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
-    """(doc_id, n_words) for every document after the skip lists, 0 included."""
-    return C.document_word_counts(corpus(spark, folder), kept_tokens(spark, folder, lists))
+    """(doc_id, n_words) for every document after the skip lists, 0 included.
+
+    One aggregation over the lines: lines without tokens still give their
+    document a row, so no join with the document list is needed.
+    """
+    return R.document_word_counts(corpus(spark, folder), skip_list(spark, folder, lists))
 
 
 def top_words_per_document(
@@ -219,7 +223,7 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def requested_document_word_counts(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
     """(request_id, doc_name, n_words): every request answered in one pass."""
-    counts = C.document_word_counts(corpus(spark, folder), kept_tokens(spark, folder, lists))
+    counts = R.document_word_counts(corpus(spark, folder), skip_list(spark, folder, lists))
     return R.requested_word_counts(requests(spark, folder), counts)
 
 
