@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import is_readable_path, utc_instant
 from wordmill.operators.joins import join_small
+from wordmill.session import shuffle_partitions_for
 
 CHANGE_ACTIONS = ("added", "modified")
 
@@ -68,11 +69,11 @@ def current_corpus(lines: DataFrame, events: DataFrame, as_of: dt.datetime | str
     kept = join_small(candidates, live, ["path", "modified_at"], "left_semi", salt=F.col("offset"))
     # Shuffling by (path, offset) spreads even a huge file over all tasks;
     # copies then meet in one task and collapse there, keyed by (path,
-    # offset) alone rather than by the whole text. The partition count is
-    # the session's shuffle partitions: tokenizing after this shuffle is
-    # CPU-bound, so partitions are not merged by size.
+    # offset) alone rather than by the whole text. Tokenizing after this
+    # shuffle is CPU-bound, so the partition count follows the input size
+    # (at least the session's shuffle partitions) and is not merged down.
     rows = kept.select(F.col("path").alias("doc_id"), "offset", "text", "modified_at")
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions_for(candidates)
     return rows.repartition(n, "doc_id", "offset").dropDuplicates(["doc_id", "offset"])
 
 
