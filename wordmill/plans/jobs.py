@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,20 @@ def saved(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _numbered_once(spark: SparkSession, index: DataFrame, start: int, folder: str) -> DataFrame:
+    """Number an index and save it, computing the index only once.
+
+    Numbering reads the index twice (its words, then the join), so the index
+    is cached for the duration of the write; lost cache blocks are recomputed
+    from lineage, and the saved table is what later steps read.
+    """
+    index = index.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return saved(spark, IX.numbered_index(index, start), folder)
+    finally:
+        index.unpersist()
+
+
 def stop_word_program(
     spark: SparkSession,
     toks: DataFrame,
@@ -95,12 +110,9 @@ def inverted_index_program(
     if not options.overwrite:
         _check_free(spark, out_dir)
     kept = TK.remove_stop_words(toks, skip)
-    # The index is computed once and saved; numbering reads the saved table twice
-    # (words, then the join) instead of running the corpus plan twice.
-    index = saved(spark, IX.frequency_index(C.term_frequency(kept)), f"{out_dir}/_index")
     # Saved with compact (doc, tf) postings; each document is repeated tf times
     # only in the final projection.
-    numbered = saved(spark, IX.numbered_index(index, 1), f"{out_dir}/_table").select(
+    numbered = _numbered_once(spark, IX.frequency_index(C.term_frequency(kept)), 1, f"{out_dir}/_table").select(
         "term_id", "word", IX.expand_postings().alias("docs")
     )
     S.write_inverted_index(numbered, f"{out_dir}/index", options.num_shards, options.codec, options.mode)
@@ -123,8 +135,7 @@ def frequency_index_program(
     if not options.overwrite:
         _check_free(spark, out_dir)
     kept = TK.remove_stop_words(toks, skip)
-    index = saved(spark, IX.frequency_index(C.term_frequency(kept)), f"{out_dir}/_index")
-    numbered = saved(spark, IX.numbered_index(index, 0), f"{out_dir}/_table")
+    numbered = _numbered_once(spark, IX.frequency_index(C.term_frequency(kept)), 0, f"{out_dir}/_table")
     S.write_frequency_index(numbered, f"{out_dir}/index", options.num_shards, options.codec, options.mode)
     return numbered
 
@@ -143,8 +154,7 @@ def discover_then_index_program(
     S.write_stop_word_list(ranked, f"{out_dir}/stopwords")
     skip = scan_skip_list_files(spark, f"{out_dir}/stopwords")
     kept = TK.remove_stop_words(saved_toks, skip)
-    index = saved(spark, IX.frequency_index(C.term_frequency(kept)), f"{out_dir}/_index")
-    numbered_freq = saved(spark, IX.numbered_index(index, 0), f"{out_dir}/_freq_table")
+    numbered_freq = _numbered_once(spark, IX.frequency_index(C.term_frequency(kept)), 0, f"{out_dir}/_freq_table")
     S.write_frequency_index(numbered_freq, f"{out_dir}/frequency_index")
     as_occurrences = numbered_freq.select(
         (F.col("term_id") + 1).alias("term_id"), "word", IX.expand_postings().alias("docs")
