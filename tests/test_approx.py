@@ -1,11 +1,9 @@
 """Estimates checked against exact counts within their stated error bounds."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from wordmill import table_jobs
 from wordmill.operators import approx as AP
-from wordmill.operators import counts as C
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from wordmill.operators import counts as C
 from wordmill.operators.tokens import remove_stop_words, tokens

@@ -4,7 +4,6 @@ import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tests.conftest import DOCS_DDL
 from wordmill.operators.tokens import tokenize, tokens
 
 RUN = regex.compile(r"[\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*")

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from wordmill.operators.tokens import filter_tokens, remove_stop_words, tokenize, tokens
 from tests.conftest import DOCS_DDL
