@@ -13,8 +13,8 @@ Plan:
    previously live version is retracted and that of the now live version
    added; all other paths are left alone.
 3. The maintained tables are written as new committed versions (see
-   ``TableStore``): word counts, term frequencies after the skip list, and
-   per-document word counts after the skip list.
+   ``TableStore``): word counts, the ranked stop words, term frequencies
+   after the skip list, and per-document word counts after the skip list.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from wordmill.functions.text import is_readable_path
+from wordmill.operators.counts import rank_stop_words, stop_words
 from wordmill.operators.tokens import remove_stop_words, tokens
 from wordmill.streaming.store import TableStore
 
@@ -71,6 +72,9 @@ TERM_FREQUENCY = StructType(
     [StructField("word", StringType()), StructField("doc_id", StringType()), StructField("tf", LongType())]
 )
 DOC_COUNTS = StructType([StructField("doc_id", StringType()), StructField("n_words", LongType())])
+STOP_WORDS = StructType(
+    [StructField("rank", IntegerType()), StructField("word", StringType()), StructField("freq", LongType())]
+)
 
 
 def change_stream(spark: SparkSession, lines_dir: str, events_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -111,6 +115,8 @@ class CorpusMaintainer:
     # Drop lines already stored by earlier batches (needed when batches do not
     # come from a stream that de-duplicates them itself).
     dedupe_stored: bool = False
+    # Stop-word threshold of the ranked list published with every batch.
+    threshold: int = 4000
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = TableStore(self.spark, self.root)
@@ -175,6 +181,8 @@ class CorpusMaintainer:
             .where(F.col("freq") != 0)
         )
         store.write("word_counts", words, batch_id)
+        published_words = store.read("word_counts", batch_id, WORD_COUNTS)
+        store.write("stop_words", rank_stop_words(stop_words(published_words, self.threshold)), batch_id)
 
         kept = remove_stop_words(added.withColumnRenamed("path", "doc_id"), self.skip)
         old_tf = store.read("term_frequency", prev, TERM_FREQUENCY)
@@ -202,13 +210,14 @@ def run_corpus_stream(
     root: str,
     skip: DataFrame | None = None,
     files_per_batch: int | None = None,
+    threshold: int = 4000,
 ) -> TableStore:
     """Process every change now in the feeds (``availableNow``), resuming from saved progress.
 
     ``root`` holds the query checkpoint and the maintained tables; running again
     with the same ``root`` after more files land continues where it stopped.
     """
-    maintainer = CorpusMaintainer(spark, root, skip)
+    maintainer = CorpusMaintainer(spark, root, skip, threshold=threshold)
     query = (
         change_stream(spark, lines_dir, events_dir, files_per_batch)
         .writeStream.foreachBatch(maintainer)
