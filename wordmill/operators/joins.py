@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Largest side, in bytes of its column values, that is sent to every executor.
+# Largest side, in bytes of its column values, that is sent to every executor;
+# a session can set its own with spark.wordmill.broadcastLimitBytes.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+LIMIT_SETTING = "spark.wordmill.broadcastLimitBytes"
 # Number of salt values a hot key is spread over when the join shuffles.
 SALT_BUCKETS = 32
 
@@ -39,9 +41,16 @@ def measured_bytes(df: DataFrame) -> int:
     return int(row["b"] or 0) + 16 * int(row["n"] or 0)
 
 
-def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """True when the DataFrame measures at most ``limit_bytes``."""
-    return limit_bytes > 0 and measured_bytes(df) <= limit_bytes
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast limit in bytes (the module default when unset)."""
+    value = df.sparkSession.conf.get(LIMIT_SETTING, None)
+    return BROADCAST_LIMIT_BYTES if value in (None, "") else int(value)
+
+
+def fits_broadcast(df: DataFrame, limit_bytes: int | None = None) -> bool:
+    """True when the DataFrame measures at most ``limit_bytes`` (default: the session's limit)."""
+    limit = broadcast_limit(df) if limit_bytes is None else limit_bytes
+    return limit > 0 and measured_bytes(df) <= limit
 
 
 def join_small(
@@ -50,7 +59,7 @@ def join_small(
     on: Sequence[str],
     how: str,
     salt: Column | None = None,
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    limit_bytes: int | None = None,
     salt_buckets: int = SALT_BUCKETS,
     bounded: bool = False,
 ) -> DataFrame:
@@ -69,7 +78,7 @@ def join_small(
         joined = big.join(small, on, how)
     else:
         salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salt_buckets)))
-        salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).cast("long")
+        salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
         joined = salted_big.join(small.withColumn("_salt", salts), on + ["_salt"], how).drop("_salt")
     # Keep the large side's column order; the small side's extra columns follow.
     extra = [c for c in joined.columns if c not in big.columns]
