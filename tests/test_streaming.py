@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.conftest import EVENTS_DDL, LINES_DDL, ts
@@ -46,20 +48,31 @@ def _write_feeds(spark, root):
         spark.createDataFrame(events, EVENTS_DDL).coalesce(1).write.mode("append").parquet(f"{root}/events")
 
 
-def test_apply_changes_in_batches_equals_batch_view(spark, scratch):
+@pytest.mark.parametrize("compact_every", [2, 8])
+def test_apply_changes_in_batches_equals_batch_view(spark, scratch, compact_every):
     skip = spark.createDataFrame([("fish",)], "entry string")
     root = os.path.join(scratch, "state")
     for i, (lines, events) in enumerate(BATCHES + [BATCHES[1]]):
         store = CS.apply_changes(
-            spark, root, spark.createDataFrame(lines, LINES_DDL), spark.createDataFrame(events, EVENTS_DDL), i, skip
+            spark, root, spark.createDataFrame(lines, LINES_DDL), spark.createDataFrame(events, EVENTS_DDL), i, skip,
+            compact_every=compact_every, threshold=1,
         )
     _, words, tf, docs = _batch_view(spark, skip)
-    assert rows(CS.published(store, "word_counts", CS.WORD_COUNTS)) == rows(words)
-    assert rows(CS.published(store, "term_frequency", CS.TERM_FREQUENCY)) == rows(tf.select("word", "doc_id", "tf"))
-    assert rows(CS.published(store, "document_counts", CS.DOC_COUNTS)) == rows(docs)
+
+    def check():
+        assert rows(CS.published(store, "word_counts", compact_every=compact_every)) == rows(words)
+        assert rows(CS.published(store, "term_frequency", compact_every=compact_every)) == rows(tf.select("word", "doc_id", "tf"))
+        assert rows(CS.published(store, "document_counts", compact_every=compact_every)) == rows(docs)
+        stop = C.rank_stop_words(C.stop_words(words, 1))
+        assert rows(CS.published(store, "stop_words", CS.STOP_WORDS)) == rows(stop)
+
+    check()
     # Replaying a committed batch id changes nothing.
-    CS.apply_changes(spark, root, spark.createDataFrame(BATCHES[2][0], LINES_DDL), spark.createDataFrame([], EVENTS_DDL), 2, skip)
-    assert rows(CS.published(store, "word_counts", CS.WORD_COUNTS)) == rows(words)
+    CS.apply_changes(
+        spark, root, spark.createDataFrame(BATCHES[2][0], LINES_DDL), spark.createDataFrame([], EVENTS_DDL), 2, skip,
+        compact_every=compact_every, threshold=1,
+    )
+    check()
 
 
 def test_stream_with_restart_equals_batch_view(spark, scratch):

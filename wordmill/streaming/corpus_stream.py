@@ -12,9 +12,14 @@ Plan:
    finds the paths it touched. For those paths only, the contribution of the
    previously live version is retracted and that of the now live version
    added; all other paths are left alone.
-3. The maintained tables are written as new committed versions (see
-   ``TableStore``): word counts, the ranked stop words, term frequencies
-   after the skip list, and per-document word counts after the skip list.
+3. Word counts, term frequencies after the skip list and per-document word
+   counts are kept as signed deltas: each batch appends only what changed
+   (+n for versions that became live, -n for those retracted, +1/-1 for a
+   document appearing or leaving). A table is its last base plus the deltas
+   since; every ``compact_every`` batches the sum is written as a new base.
+   Per batch the cost follows the changes, not the size of the tables. The
+   ranked stop words are re-derived from the words whose counts changed and
+   published with every batch (see ``TableStore`` for commits).
 """
 
 from __future__ import annotations
@@ -72,6 +77,20 @@ TERM_FREQUENCY = StructType(
     [StructField("word", StringType()), StructField("doc_id", StringType()), StructField("tf", LongType())]
 )
 DOC_COUNTS = StructType([StructField("doc_id", StringType()), StructField("n_words", LongType())])
+WORD_DELTAS = StructType([StructField("word", StringType()), StructField("n", LongType())])
+TF_DELTAS = StructType(
+    [StructField("word", StringType()), StructField("doc_id", StringType()), StructField("n", LongType())]
+)
+DOC_DELTAS = StructType(
+    [StructField("doc_id", StringType()), StructField("n", LongType()), StructField("present", LongType())]
+)
+# Each maintained table: its delta schema, its key, and how the summed deltas read as the table.
+MAINTAINED = {
+    "word_counts": (WORD_DELTAS, ["word"]),
+    "term_frequency": (TF_DELTAS, ["word", "doc_id"]),
+    "document_counts": (DOC_DELTAS, ["doc_id"]),
+}
+COMPACT_EVERY = 8
 STOP_WORDS = StructType(
     [StructField("rank", IntegerType()), StructField("word", StringType()), StructField("freq", LongType())]
 )
@@ -117,6 +136,8 @@ class CorpusMaintainer:
     dedupe_stored: bool = False
     # Stop-word threshold of the ranked list published with every batch.
     threshold: int = 4000
+    # Batches between bases of the delta-maintained tables.
+    compact_every: int = COMPACT_EVERY
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = TableStore(self.spark, self.root)
@@ -172,35 +193,88 @@ class CorpusMaintainer:
         retracted = contribution(history, old_live)
         added = contribution(current, new_live)
 
-        old_words = store.read("word_counts", prev, WORD_COUNTS)
-        words = (
-            old_words.select("word", F.col("freq").alias("n"))
-            .unionByName(added.select("word", "n"))
-            .unionByName(retracted.select("word", (-F.col("n")).alias("n")))
-            .groupBy("word").agg(F.sum("n").cast("long").alias("freq"))
-            .where(F.col("freq") != 0)
+        kept_added = remove_stop_words(added.withColumnRenamed("path", "doc_id"), self.skip)
+        kept_retracted = remove_stop_words(retracted.withColumnRenamed("path", "doc_id"), self.skip)
+
+        word_deltas = (
+            added.select("word", "n").unionByName(retracted.select("word", (-F.col("n")).alias("n")))
+            .groupBy("word").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
         )
-        store.write("word_counts", words, batch_id)
-        published_words = store.read("word_counts", batch_id, WORD_COUNTS)
-        store.write("stop_words", rank_stop_words(stop_words(published_words, self.threshold)), batch_id)
-
-        kept = remove_stop_words(added.withColumnRenamed("path", "doc_id"), self.skip)
-        old_tf = store.read("term_frequency", prev, TERM_FREQUENCY)
-        tf = old_tf.join(affected.withColumnRenamed("path", "doc_id"), "doc_id", "left_anti").unionByName(
-            kept.select("word", "doc_id", F.col("n").cast("long").alias("tf"))
+        store.append("word_counts", word_deltas, batch_id)
+
+        tf_deltas = (
+            kept_added.select("word", "doc_id", "n")
+            .unionByName(kept_retracted.select("word", "doc_id", (-F.col("n")).alias("n")))
+            .groupBy("word", "doc_id").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
         )
-        store.write("term_frequency", tf, batch_id)
+        store.append("term_frequency", tf_deltas, batch_id)
+
+        def presence(live: DataFrame, counts: DataFrame, sign: int) -> DataFrame:
+            per_doc = counts.groupBy("doc_id").agg(F.sum("n").alias("n"))
+            docs = live.select(F.col("path").alias("doc_id")).join(per_doc, "doc_id", "left")
+            return docs.select(
+                "doc_id",
+                (F.lit(sign) * F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("n"),
+                F.lit(sign).cast("long").alias("present"),
+            )
 
-        per_doc = kept.groupBy("doc_id").agg(F.sum("n").alias("n_words"))
-        docs = new_live.select(F.col("path").alias("doc_id")).join(per_doc, "doc_id", "left").select(
-            "doc_id", F.coalesce(F.col("n_words"), F.lit(0)).cast("long").alias("n_words")
+        doc_deltas = (
+            presence(new_live, kept_added, 1).unionByName(presence(old_live, kept_retracted, -1))
+            .groupBy("doc_id").agg(F.sum("n").cast("long").alias("n"), F.sum("present").cast("long").alias("present"))
+            .where((F.col("n") != 0) | (F.col("present") != 0))
         )
-        old_docs = store.read("document_counts", prev, DOC_COUNTS)
-        store.write(
-            "document_counts",
-            old_docs.join(affected.withColumnRenamed("path", "doc_id"), "doc_id", "left_anti").unionByName(docs),
-            batch_id,
+        store.append("document_counts", doc_deltas, batch_id)
+
+        # Only words whose count changed can enter or leave the stop-word list.
+        changed = store.read_slice("word_counts", batch_id, WORD_DELTAS).select("word")
+        totals = maintained(store, "word_counts", batch_id, self.compact_every, only=changed)
+        old_stop = store.read("stop_words", prev, STOP_WORDS).select("word", "freq")
+        stop = old_stop.join(changed, "word", "left_anti").unionByName(
+            totals.where(F.col("freq") > F.lit(self.threshold))
         )
+        store.write("stop_words", rank_stop_words(stop), batch_id)
+
+        if (batch_id + 1) % self.compact_every == 0:
+            for name in MAINTAINED:
+                store.write(f"{name}_base", _summed(store, name, batch_id, self.compact_every), batch_id)
+
+
+def _base_batch(store: TableStore, upto: int, compact_every: int) -> int | None:
+    """The latest committed batch up to ``upto`` that wrote bases."""
+    bases = [b for b in store.committed() if b <= upto and (b + 1) % compact_every == 0]
+    return max(bases) if bases else None
+
+
+def _summed(store: TableStore, name: str, upto: int, compact_every: int, only: DataFrame | None = None) -> DataFrame:
+    """Base plus deltas of a maintained table up to ``upto``, summed by key (in delta form)."""
+    schema, keys = MAINTAINED[name]
+    # A batch that is still being applied reads the bases before it.
+    committed = store.is_committed(upto)
+    base_batch = _base_batch(store, upto if committed else upto - 1, compact_every)
+    base = store.read(f"{name}_base", base_batch, schema)
+    deltas = store.read_appended(name, upto, schema, after=base_batch)
+    if not committed:
+        deltas = deltas.unionByName(store.read_slice(name, upto, schema))
+    rows = base.unionByName(deltas)
+    if only is not None:
+        rows = rows.join(only, keys[:1], "left_semi")
+    values = [f.name for f in schema.fields if f.name not in keys]
+    return rows.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+
+
+def maintained(
+    store: TableStore, name: str, upto: int | None, compact_every: int = COMPACT_EVERY, only: DataFrame | None = None
+) -> DataFrame:
+    """A maintained table as of batch ``upto``: (word, freq), (word, doc_id, tf) or (doc_id, n_words)."""
+    if upto is None:
+        return store.spark.createDataFrame([], {"word_counts": WORD_COUNTS, "term_frequency": TERM_FREQUENCY,
+                                                "document_counts": DOC_COUNTS}[name])
+    summed = _summed(store, name, upto, compact_every, only)
+    if name == "word_counts":
+        return summed.where(F.col("n") != 0).select("word", F.col("n").alias("freq"))
+    if name == "term_frequency":
+        return summed.where(F.col("n") != 0).select("word", "doc_id", F.col("n").alias("tf"))
+    return summed.where(F.col("present") > 0).select("doc_id", F.col("n").alias("n_words"))
 
 
 def run_corpus_stream(
@@ -211,13 +285,14 @@ def run_corpus_stream(
     skip: DataFrame | None = None,
     files_per_batch: int | None = None,
     threshold: int = 4000,
+    compact_every: int = COMPACT_EVERY,
 ) -> TableStore:
     """Process every change now in the feeds (``availableNow``), resuming from saved progress.
 
     ``root`` holds the query checkpoint and the maintained tables; running again
     with the same ``root`` after more files land continues where it stopped.
     """
-    maintainer = CorpusMaintainer(spark, root, skip, threshold=threshold)
+    maintainer = CorpusMaintainer(spark, root, skip, threshold=threshold, compact_every=compact_every)
     query = (
         change_stream(spark, lines_dir, events_dir, files_per_batch)
         .writeStream.foreachBatch(maintainer)
@@ -229,9 +304,14 @@ def run_corpus_stream(
     return TableStore(spark, root)
 
 
-def published(store: TableStore, name: str, schema: StructType) -> DataFrame:
-    """The latest committed version of a maintained table."""
-    return store.read(name, store.last_committed(), schema)
+def published(
+    store: TableStore, name: str, schema: StructType | None = None, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """The latest committed state of a maintained table (or of the published stop words)."""
+    last = store.last_committed()
+    if name in MAINTAINED:
+        return maintained(store, name, last, compact_every)
+    return store.read(name, last, schema)
 
 
 def change_batch(lines: DataFrame, events: DataFrame) -> DataFrame:
@@ -246,11 +326,21 @@ def change_batch(lines: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def apply_changes(
-    spark: SparkSession, root: str, lines: DataFrame, events: DataFrame, batch_id: int, skip: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    lines: DataFrame,
+    events: DataFrame,
+    batch_id: int,
+    skip: DataFrame | None = None,
+    compact_every: int = COMPACT_EVERY,
+    threshold: int = 4000,
 ) -> TableStore:
     """Apply one batch of file versions and deletions to the tables stored under ``root``.
 
     Lines already applied by an earlier batch, and batches applied before, change nothing.
     """
-    CorpusMaintainer(spark, root, skip, dedupe_stored=True)(change_batch(lines, events), batch_id)
+    maintainer = CorpusMaintainer(
+        spark, root, skip, dedupe_stored=True, threshold=threshold, compact_every=compact_every
+    )
+    maintainer(change_batch(lines, events), batch_id)
     return TableStore(spark, root)

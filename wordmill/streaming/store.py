@@ -89,12 +89,14 @@ class TableStore:
         """This attempt's own slice of an append-only table."""
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={batch}.{self.attempt}")
 
-    def read_appended(self, name: str, upto: int | None, schema: StructType) -> DataFrame:
-        """Union of the committed slices of ``name`` of batches up to ``upto``."""
+    def read_appended(self, name: str, upto: int | None, schema: StructType, after: int | None = None) -> DataFrame:
+        """Union of the committed slices of ``name`` of batches in (``after``, ``upto``]."""
         if upto is None:
             return self.spark.createDataFrame([], schema)
         slices = [
-            f"{self.root}/{name}/batch={b}.{attempt}" for b, attempt in sorted(self._commits().items()) if b <= upto
+            f"{self.root}/{name}/batch={b}.{attempt}"
+            for b, attempt in sorted(self._commits().items())
+            if b <= upto and (after is None or b > after)
         ]
         fs = None
         existing = []
