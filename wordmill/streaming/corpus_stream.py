@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -91,6 +91,13 @@ MAINTAINED = {
     "document_counts": (DOC_DELTAS, ["doc_id"]),
 }
 COMPACT_EVERY = 8
+# Folders per slice of the per-version word counts, keyed by a hash of the path.
+PATH_BUCKETS = 64
+
+
+def path_bucket() -> Column:
+    """The bucket of a path among PATH_BUCKETS."""
+    return F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)).cast("int")
 STOP_WORDS = StructType(
     [StructField("rank", IntegerType()), StructField("word", StringType()), StructField("freq", LongType())]
 )
@@ -165,7 +172,9 @@ class CorpusMaintainer:
             .groupBy(F.col("doc_id").alias("path"), "modified_at", "word")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        store.append("version_counts", new_counts, batch_id)
+        # Partitioned by a hash of the path, so later batches read only the
+        # folders of the paths they touch.
+        store.append_partitioned("version_counts", new_counts.withColumn("bucket", path_bucket()), batch_id, "bucket")
 
         touched = lines.groupBy("path").agg(F.max("modified_at").alias("latest"), F.lit(None).cast("timestamp").alias("deleted_at"))
         deleted = deletions.groupBy("path").agg(F.lit(None).cast("timestamp").alias("latest"), F.max("modified_at").alias("deleted_at"))
@@ -180,9 +189,14 @@ class CorpusMaintainer:
         affected = changes.select("path").distinct()
         old_live = _live(old_state.join(affected, "path", "left_semi"))
         new_live = _live(new_state.join(affected, "path", "left_semi"))
-        history = store.read_appended("version_counts", prev, VERSION_COUNTS).join(affected, "path", "left_semi")
-        this_batch = store.read_slice("version_counts", batch_id, VERSION_COUNTS)
-        current = history.unionByName(this_batch.join(affected, "path", "left_semi"))
+        # At most PATH_BUCKETS small integers: the folders this batch must read.
+        buckets = [r[0] for r in affected.select(path_bucket()).distinct().collect()]
+        touched_folders = F.col("bucket").isin(buckets)
+        history = store.read_partitioned("version_counts", prev, VERSION_COUNTS, where=touched_folders)
+        history = history.join(affected, "path", "left_semi")
+        current = store.read_partitioned(
+            "version_counts", prev, VERSION_COUNTS, where=touched_folders, include_own=batch_id
+        ).join(affected, "path", "left_semi")
 
         def contribution(counts: DataFrame, live: DataFrame) -> DataFrame:
             return (

@@ -1,8 +1,8 @@
 """Versioned tables in a shared folder, committed once per micro-batch.
 
 Each attempt at a micro-batch writes its tables into new folders named by the
-batch and a fresh attempt id (``<root>/<table>/v=<batch>.<attempt>``, or
-``batch=<batch>.<attempt>`` for slices of append-only tables) and then
+batch and a fresh attempt id (``<root>/<table>/v-<batch>.<attempt>``, or
+``batch-<batch>.<attempt>`` for slices of append-only tables) and then
 writes ``<root>/_commits/<batch>`` naming the attempt. Readers only see
 committed attempts, so a micro-batch that failed half way is simply redone
 in new folders when Spark replays it, and a batch replayed after its commit
@@ -70,7 +70,7 @@ class TableStore:
             out.close()
 
     def _version(self, name: str, batch: int, attempt: str) -> str:
-        return f"{self.root}/{name}/v={batch}.{attempt}"
+        return f"{self.root}/{name}/v-{batch}.{attempt}"
 
     def write(self, name: str, df: DataFrame, batch: int) -> None:
         df.write.parquet(self._version(name, batch, self.attempt))
@@ -83,18 +83,49 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(self._version(name, batch, attempt))
 
     def append(self, name: str, df: DataFrame, batch: int) -> None:
-        df.write.parquet(f"{self.root}/{name}/batch={batch}.{self.attempt}")
+        df.write.parquet(f"{self.root}/{name}/batch-{batch}.{self.attempt}")
+
+    def _slice(self, batch: int, attempt: str) -> str:
+        return f"b{batch}-{attempt}"
+
+    def append_partitioned(self, name: str, df: DataFrame, batch: int, partition_by: str) -> None:
+        """Append a slice to one table partitioned by ``partition_by`` and then by slice.
+
+        New files go into new ``<partition>/slice=...`` folders; nothing is replaced.
+        """
+        sliced = df.withColumn("slice", F.lit(self._slice(batch, self.attempt)))
+        sliced.write.mode("append").partitionBy(partition_by, "slice").parquet(f"{self.root}/{name}")
+
+    def read_partitioned(self, name: str, upto: int | None, schema: StructType, where=None, include_own: int | None = None):
+        """Rows of committed slices up to ``upto`` (and this attempt's slice of ``include_own``)."""
+        slices = [self._slice(b, a) for b, a in self._commits().items() if upto is not None and b <= upto]
+        if include_own is not None:
+            slices.append(self._slice(include_own, self.attempt))
+        fs, p = self._fs_path(f"{self.root}/{name}")
+        if not slices or not fs.exists(p):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.parquet(f"{self.root}/{name}").where(F.col("slice").isin(slices))
+        if where is not None:
+            rows = rows.where(where)
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def read_slice(self, name: str, batch: int, schema: StructType) -> DataFrame:
         """This attempt's own slice of an append-only table."""
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={batch}.{self.attempt}")
+        rows = self.spark.read.parquet(f"{self.root}/{name}/batch-{batch}.{self.attempt}")
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    def read_appended(
+        self, name: str, upto: int | None, schema: StructType, after: int | None = None, where=None
+    ) -> DataFrame:
+        """Union of the committed slices of ``name`` of batches in (``after``, ``upto``].
 
-    def read_appended(self, name: str, upto: int | None, schema: StructType, after: int | None = None) -> DataFrame:
-        """Union of the committed slices of ``name`` of batches in (``after``, ``upto``]."""
+        ``where`` filters rows before the schema's columns are selected, so a
+        condition on a partition column of the slices prunes their folders.
+        """
         if upto is None:
             return self.spark.createDataFrame([], schema)
         slices = [
-            f"{self.root}/{name}/batch={b}.{attempt}"
+            f"{self.root}/{name}/batch-{b}.{attempt}"
             for b, attempt in sorted(self._commits().items())
             if b <= upto and (after is None or b > after)
         ]
@@ -106,4 +137,7 @@ class TableStore:
                 existing.append(s)
         if not existing:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*existing).select(*[F.col(f.name) for f in schema.fields])
+        rows = self.spark.read.parquet(*existing)
+        if where is not None:
+            rows = rows.where(where)
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
