@@ -136,3 +136,17 @@ def test_incremental_index_equals_rebuild(spark):
     updated = IX.numbered_index(INC.update_frequency_index(index0, tf0, tf1, changed), 0)
     rebuilt = IX.numbered_index(IX.frequency_index(C.term_frequency(TK.tokens(CO.current_corpus(lines, events)))), 0)
     assert rows(updated) == rows(rebuilt)
+
+
+def test_batches_without_lines_or_changes(spark, scratch):
+    # Made-up batches: one holding only a deletion, one empty, then the lines.
+    root = os.path.join(scratch, "state")
+    empty_lines = spark.createDataFrame([], LINES_DDL)
+    empty_events = spark.createDataFrame([], EVENTS_DDL)
+    deletion = spark.createDataFrame([(9, "a.txt", "deleted", None, ts(2), None, None)], EVENTS_DDL)
+    CS.apply_changes(spark, root, empty_lines, deletion, 0, compact_every=2)
+    CS.apply_changes(spark, root, empty_lines, empty_events, 1, compact_every=2)
+    store = CS.apply_changes(spark, root, spark.createDataFrame(BATCHES[0][0], LINES_DDL), empty_events, 2, compact_every=2)
+    got = rows(CS.published(store, "word_counts", compact_every=2))
+    # a.txt's version of day 1 was deleted on day 2, so only b.txt counts.
+    assert got == [("fish", 1), ("red", 1)]

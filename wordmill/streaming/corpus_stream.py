@@ -192,10 +192,10 @@ class CorpusMaintainer:
         # At most PATH_BUCKETS small integers: the folders this batch must read.
         buckets = [r[0] for r in affected.select(path_bucket()).distinct().collect()]
         touched_folders = F.col("bucket").isin(buckets)
-        history = store.read_partitioned("version_counts", prev, VERSION_COUNTS, where=touched_folders)
+        history = store.read_partitioned("version_counts", prev, VERSION_COUNTS, "bucket", where=touched_folders)
         history = history.join(affected, "path", "left_semi")
         current = store.read_partitioned(
-            "version_counts", prev, VERSION_COUNTS, where=touched_folders, include_own=batch_id
+            "version_counts", prev, VERSION_COUNTS, "bucket", where=touched_folders, include_own=batch_id
         ).join(affected, "path", "left_semi")
 
         def contribution(counts: DataFrame, live: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
 class TableStore:
@@ -96,32 +96,34 @@ class TableStore:
         sliced = df.withColumn("slice", F.lit(self._slice(batch, self.attempt)))
         sliced.write.mode("append").partitionBy(partition_by, "slice").parquet(f"{self.root}/{name}")
 
-    def read_partitioned(self, name: str, upto: int | None, schema: StructType, where=None, include_own: int | None = None):
-        """Rows of committed slices up to ``upto`` (and this attempt's slice of ``include_own``)."""
+    def read_partitioned(
+        self, name: str, upto: int | None, schema: StructType, partition_by: str, where=None,
+        include_own: int | None = None,
+    ) -> DataFrame:
+        """Rows of committed slices up to ``upto`` (and this attempt's slice of ``include_own``).
+
+        ``partition_by`` is the integer partition column the slices were written with.
+        """
         slices = [self._slice(b, a) for b, a in self._commits().items() if upto is not None and b <= upto]
         if include_own is not None:
             slices.append(self._slice(include_own, self.attempt))
         fs, p = self._fs_path(f"{self.root}/{name}")
         if not slices or not fs.exists(p):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(f"{self.root}/{name}").where(F.col("slice").isin(slices))
+        full = StructType(
+            list(schema.fields) + [StructField(partition_by, IntegerType()), StructField("slice", StringType())]
+        )
+        rows = self.spark.read.schema(full).parquet(f"{self.root}/{name}").where(F.col("slice").isin(slices))
         if where is not None:
             rows = rows.where(where)
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def read_slice(self, name: str, batch: int, schema: StructType) -> DataFrame:
         """This attempt's own slice of an append-only table."""
-        rows = self.spark.read.parquet(f"{self.root}/{name}/batch-{batch}.{self.attempt}")
-        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-    def read_appended(
-        self, name: str, upto: int | None, schema: StructType, after: int | None = None, where=None
-    ) -> DataFrame:
-        """Union of the committed slices of ``name`` of batches in (``after``, ``upto``].
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch-{batch}.{self.attempt}")
 
-        ``where`` filters rows before the schema's columns are selected, so a
-        condition on a partition column of the slices prunes their folders.
-        """
+    def read_appended(self, name: str, upto: int | None, schema: StructType, after: int | None = None) -> DataFrame:
+        """Union of the committed slices of ``name`` of batches in (``after``, ``upto``]."""
         if upto is None:
             return self.spark.createDataFrame([], schema)
         slices = [
@@ -137,7 +139,4 @@ class TableStore:
                 existing.append(s)
         if not existing:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(*existing)
-        if where is not None:
-            rows = rows.where(where)
-        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(*existing)
