@@ -32,18 +32,19 @@ def inverted_index(tf: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return frequency_index(tf, id_col).select("word", expand_postings().alias("docs"))
 
 
-def number_terms(words: DataFrame, start: int = 1) -> DataFrame:
+def number_terms(words: DataFrame, start: int = 1, unique: bool = False) -> DataFrame:
     """(term_id, word): distinct words numbered start, start + 1, ... in code-point order.
 
     Numbered per three-character prefix, with the prefixes' running sizes as
-    offsets, so no task holds the whole vocabulary.
+    offsets, so no task holds the whole vocabulary. ``unique`` states that
+    each word is already on one row, which saves the de-duplicating shuffle.
     """
-    vocab = words.select("word").distinct()
+    vocab = words.select("word") if unique else words.select("word").distinct()
     numbered = dense_number(vocab, [F.asc("word")], word_bucket("word"), "term_id", start=start, bounded=True)
     return numbered.select("term_id", "word")
 
 
 def numbered_index(index: DataFrame, start: int) -> DataFrame:
     """Put term ids in front of an index keyed by word (one row per word)."""
-    ids = number_terms(index.select("word"), start)
+    ids = number_terms(index.select("word"), start, unique=True)
     return ids.join(index, "word").select("term_id", "word", *[c for c in index.columns if c != "word"])
