@@ -25,6 +25,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.attempt = uuid.uuid4().hex[:12]
+        # Commits read once per store object (one micro-batch), then kept current by commit().
+        self._known: dict[int, str] | None = None
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -32,6 +34,11 @@ class TableStore:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def _commits(self) -> dict[int, str]:
+        if self._known is None:
+            self._known = self._read_commits()
+        return dict(self._known)
+
+    def _read_commits(self) -> dict[int, str]:
         fs, p = self._fs_path(f"{self.root}/_commits")
         if not fs.exists(p):
             return {}
@@ -57,8 +64,7 @@ class TableStore:
         return done[-1] if done else None
 
     def is_committed(self, batch: int) -> bool:
-        fs, p = self._fs_path(f"{self.root}/_commits/{batch}")
-        return fs.exists(p)
+        return batch in self._commits()
 
     def commit(self, batch: int) -> None:
         """Publish this attempt's output for ``batch``."""
@@ -68,6 +74,8 @@ class TableStore:
             out.write(bytearray(self.attempt.encode("ascii")))
         finally:
             out.close()
+        if self._known is not None:
+            self._known[batch] = self.attempt
 
     def _version(self, name: str, batch: int, attempt: str) -> str:
         return f"{self.root}/{name}/v-{batch}.{attempt}"
