@@ -7,6 +7,10 @@ from wordmill.operators.joins import join_small, measured_bytes
 from wordmill.operators.numbering import dense_number, running_totals
 
 
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
 @pytest.fixture()
 def skewed(spark):
     # One hot key holds most rows, as one huge document or one very common word would.
@@ -24,8 +28,7 @@ def test_salted_shuffle_equals_broadcast(spark, skewed, how):
     broadcast = join_small(big, small, ["key"], how)
     salted = join_small(big, small, ["key"], how, salt=F.col("pos"), limit_bytes=0)
     plain = join_small(big, small, ["key"], how, limit_bytes=0)
-    rows = lambda df: sorted(tuple(r) for r in df.collect())
-    assert rows(broadcast) == rows(salted) == rows(plain)
+    assert _rows(broadcast) == _rows(salted) == _rows(plain)
     assert broadcast.columns == salted.columns == plain.columns
 
 
