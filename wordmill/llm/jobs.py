@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordmill.llm import bpe, quality, token_counts
+from wordmill.llm import bpe, personal_data, quality, token_counts
 from wordmill.llm.saving import saved
 from wordmill.sources.tables import read_table
 
@@ -36,3 +37,21 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit): size of every document, and whether it exceeds 1024 tokens."""
     return token_counts.token_counts(read_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans): personal data in every document.
+
+    ``spans`` lists all spans as kind:start:end; ``base_sha256`` is the digest
+    of this list for the four counted kinds alone.
+    """
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+    kinds = personal_data.BASE_KINDS
+    names = [k.name for k in kinds]
+    return found.select(
+        "doc_id",
+        *[personal_data.count_of(F.col("found"), k).alias(f"n_{k.name}") for k in kinds],
+        F.sha2(personal_data.listed(F.filter("found", lambda s: s["kind"].isin(names))), 256).alias("base_sha256"),
+        personal_data.listed(F.col("found")).alias("spans"),
+    )
