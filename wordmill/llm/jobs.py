@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm import bpe, personal_data, quality, token_counts
+from wordmill.llm.near_duplicates import near_duplicate_classes
 from wordmill.llm.saving import saved
 from wordmill.sources.tables import read_table
 
@@ -55,3 +56,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.listed(F.filter("found", lambda s: s["kind"].isin(names))), 256).alias("base_sha256"),
         personal_data.listed(F.col("found")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept): classes of documents that share at least 80% of their word pairs."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"), words=2)
