@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import bpe, personal_data, quality, token_counts
+from wordmill.llm import bpe, packing, personal_data, quality, token_counts
 from wordmill.llm.near_duplicates import near_duplicate_classes
 from wordmill.llm.saving import saved
 from wordmill.sources.tables import read_table
@@ -61,3 +61,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): classes of documents that share at least 80% of their word pairs."""
     return near_duplicate_classes(read_table(spark, folder, "documents"), words=2)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset): all documents packed into sequences of 4096 tokens."""
+    return packing.pack(packing.pieces(read_table(spark, folder, "documents"), vocabulary_path("word_bpe_49k.json")))

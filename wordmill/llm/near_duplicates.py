@@ -13,7 +13,6 @@ confirmed on the full sets of shingles, and confirmed links make the classes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.llm.components import connected_components
+from wordmill.llm.runs import keyed_runs
 from wordmill.llm.saving import saved
 from wordmill.operators.joins import join_small
 
@@ -120,23 +120,6 @@ def fingerprints(docs: DataFrame, words: int, id_col: str, text_col: str) -> Dat
     return source.mapInArrow(run, "id bigint, n_shingles bigint, set_print binary, least binary")
 
 
-def _keyed_runs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Tables of at least ``rows`` rows (the last may be shorter) that hold every value of the first column whole."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        kept.append(batch)
-        if sum(b.num_rows for b in kept) < rows:
-            continue
-        table = pa.Table.from_batches(kept).combine_chunks()
-        keys = table[0].to_numpy()
-        end = int(np.searchsorted(keys, keys[-1]))
-        if end:
-            yield table.slice(0, end)
-        kept = table.slice(end).to_batches()
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
 def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """(a, b): links that connect all sets (id, least) which share a node and have similar sketches.
 
@@ -173,7 +156,7 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
     most = math.floor(HASHES * (1 - agree) + 4 * math.sqrt(HASHES * agree * (1 - agree)))
 
     def compare(batches):
-        for table in _keyed_runs(batches, 8000):
+        for table in keyed_runs(batches, 8000):
             key, ids, s0, s1 = (c.to_numpy() for c in table.columns)
             s0, s1 = s0.view(np.uint64), s1.view(np.uint64)
             first = np.arange(len(key))
@@ -204,7 +187,7 @@ def _confirm(rows: DataFrame, words: int, similarity: float) -> DataFrame:
     percent = round(100 * similarity)
 
     def run(batches):
-        for table in _keyed_runs(batches, 1):
+        for table in keyed_runs(batches, 1):
             keys = table[0].to_numpy()
             bounds = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
             links = []
