@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import bpe, packing, personal_data, quality, token_counts
+from wordmill.llm import bpe, packing, permutation_index, personal_data, quality, token_counts
+from wordmill.llm.exact_search import exact_top_k
 from wordmill.llm.near_duplicates import near_duplicate_classes
 from wordmill.llm.saving import saved
 from wordmill.sources.tables import read_table
@@ -66,3 +67,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset): all documents packed into sequences of 4096 tokens."""
     return packing.pack(packing.pieces(read_table(spark, folder, "documents"), vocabulary_path("word_bpe_49k.json")))
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """(query_id, rank, vec_id, score): the 10 highest integer inner products for every hundredth vector."""
+    return exact_top_k(read_table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """(query_id, rank, vec_id, score): about the 20 nearest vectors of every twentieth vector."""
+    return permutation_index.nearest(read_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
