@@ -120,6 +120,20 @@ def fingerprints(docs: DataFrame, words: int, id_col: str, text_col: str) -> Dat
     return source.mapInArrow(run, "id bigint, n_shingles bigint, set_print binary, least binary")
 
 
+def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each number below ``n`` the smallest one that it is connected with by the links a-b."""
+    label = np.arange(n)
+    while True:
+        least = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, a, least)
+        np.minimum.at(new, b, least)
+        new = new[new]
+        if np.array_equal(new, label):
+            return label
+        label = new
+
+
 def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
     """(a, b): links that connect all sets (id, least) which share a node and have similar sketches.
 
@@ -159,7 +173,6 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
         for table in keyed_runs(batches, 8000):
             key, ids, s0, s1 = (c.to_numpy() for c in table.columns)
             s0, s1 = s0.view(np.uint64), s1.view(np.uint64)
-            first = np.arange(len(key))
             found = []
             for step in range(1, len(key)):
                 at = np.flatnonzero(key[step:] == key[:-step])
@@ -167,13 +180,12 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
                     break
                 apart = np.bitwise_count(s0[at] ^ s0[at + step]) + np.bitwise_count(s1[at] ^ s1[at + step]).astype(np.int64)
                 at = at[apart <= most]
-                first[at + step] = at
                 found.append((at, at + step))
             if found:
-                a, b = (np.concatenate(x) for x in zip(*found))
-                # Two sets with the same first partner are connected through it.
-                needed = (first[b] == a) | (first[a] != first[b])
-                links = np.unique(np.stack([ids[a[needed]], ids[b[needed]]]), axis=1)
+                # One link per set is enough: to the first set that it is connected with in its node.
+                first = smallest_reachable(len(key), *(np.concatenate(x) for x in zip(*found)))
+                at = np.flatnonzero(first < np.arange(len(key)))
+                links = np.unique(np.stack([ids[first[at]], ids[at]]), axis=1)
                 yield pa.record_batch([links[0], links[1]], names=["a", "b"])
 
     return rows.mapInArrow(compare, "a bigint, b bigint")
