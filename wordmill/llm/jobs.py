@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordmill.llm import bpe, packing, permutation_index, personal_data, quality, token_counts
 from wordmill.llm.exact_search import exact_top_k
+from wordmill.llm.main_text import main_text
 from wordmill.llm.near_duplicates import near_duplicate_classes
 from wordmill.llm.saving import saved
 from wordmill.sources.tables import read_table
@@ -77,3 +78,8 @@ def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """(query_id, rank, vec_id, score): about the 20 nearest vectors of every twentieth vector."""
     return permutation_index.nearest(read_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_id, url, text, n_chars): the main text of every page."""
+    return main_text(read_table(spark, folder, "pages"))
