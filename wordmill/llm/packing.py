@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.bpe import CACHE_WORDS, SEGMENT_CHARS
+from wordmill.llm.bpe import CACHE_WORDS, SEGMENT_CHARS, byte_symbols
 from wordmill.llm.runs import keyed_runs
 from wordmill.llm.saving import saved
 
@@ -31,6 +31,12 @@ SPACE = regex.compile(r"\p{White_Space}")
 WORD = regex.compile(r"\P{White_Space}+")
 # Python's split() also splits at these, which are not white space in Unicode.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
+# Small Latin letters, which are one token run and stay as they are when texts are normalised.
+LETTERS = regex.compile("[a-zß-öø-ɏ]+")
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# How every special string of the vocabulary begins.
+SPECIAL = "<|"
+SYMBOLS = byte_symbols()
 # Documents per island, in expectation.
 ISLAND = 4000
 EPOCHS = 3
@@ -53,7 +59,16 @@ class WordTokenizer:
         self.cache: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        """The ids of one word; closing punctuation is a token apart from the letters before it."""
+        stem = word.rstrip(PUNCTUATION)
+        if stem != word and stem[-1:].islower() and LETTERS.fullmatch(stem[-1]) and SPECIAL not in word:
+            known = self.cache.get
+            ids = (known(stem) or self._word(stem)) + (known(word[len(stem) :]) or self._word(word[len(stem) :]))
+        elif LETTERS.fullmatch(word) and word.islower():
+            symbols = word if word.isascii() else "".join(map(SYMBOLS.__getitem__, word.encode()))
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], "<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.cache) < CACHE_WORDS:
             self.cache[word] = ids
         return ids
@@ -65,6 +80,10 @@ class WordTokenizer:
             cut = SPACE.search(text, start + SEGMENT_CHARS) if start + SEGMENT_CHARS < len(text) else None
             end = cut.start() if cut else len(text)
             part = text[start:end]
+            # The vocabulary is for small letters. Only the capital sigma depends on its place,
+            # and special strings are looked for before letters become small.
+            if SPECIAL not in part and "Σ" not in part:
+                part = part.lower()
             words = WORD.findall(part) if SEPARATORS.search(part) else part.split()
             yield b"".join([known(w) or self._word(w) for w in words])
             start = end
