@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordmill.llm import bpe, packing, permutation_index, personal_data, quality, token_counts
 from wordmill.llm.exact_search import exact_top_k
+from wordmill.llm.licenses import license_notices
 from wordmill.llm.main_text import main_text
 from wordmill.llm.near_duplicates import near_duplicate_classes
 from wordmill.llm.saving import saved
@@ -83,3 +84,8 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """(page_id, url, text, n_chars): the main text of every page."""
     return main_text(read_table(spark, folder, "pages"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, licenses, n_notices, confidence): licence families that each document's notices name."""
+    return license_notices(read_table(spark, folder, "documents"))
