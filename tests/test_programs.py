@@ -43,11 +43,38 @@ def test_consistency_check_fails_on_disagreement(spark, small_corpus):
         J.require_consistent(broken)
 
 
-def test_heavy_word_estimates_fall_back_to_exact_counts(spark):
-    # A flat distribution: 400 words once each and one word 3 times.
+def test_heavy_word_estimates_on_a_flat_distribution(spark):
+    # 400 words once each and one word 3 times: any of the others may fill the list.
     rows = [("d", f"w{i}") for i in range(400)] + [("d", "x")] * 3
     toks = spark.createDataFrame(rows, "doc_id string, word string")
     top = AP.approx_top_k_words(toks, 3).collect()
-    assert [(r.rank, r.word, r.freq_estimate) for r in top] == [(1, "x", 3.0), (2, "w0", 1.0), (3, "w1", 1.0)]
+    assert (top[0].rank, top[0].word, top[0].freq_estimate) == (1, "x", 3.0)
+    assert [(r.rank, r.freq_estimate) for r in top[1:]] == [(2, 1.0), (3, 1.0)] and len({r.word for r in top}) == 3
     assert [(r.word, r.freq_estimate) for r in AP.approx_stop_words(toks, 1).collect()] == [("x", 3.0)]
     assert AP.approx_stop_words(toks.limit(0), 1).count() == 0
+    assert AP.approx_top_k_words(toks.limit(0), 3).count() == 0
+
+
+def lines_in(spark, folder):
+    return sorted(r.value for r in spark.read.text(folder).collect())
+
+
+def test_index_programs_replace_existing_output(spark, scratch, small_corpus):
+    toks = TK.tokens(small_corpus)
+    skip = spark.createDataFrame([("the",)], "entry string")
+    options = J.WriteOptions(num_shards=3, compress=True, overwrite=True)
+    for turn in range(2):
+        J.inverted_index_program(spark, toks, skip, f"{scratch}/inverted", "a", options)
+        J.frequency_index_program(spark, toks, skip, f"{scratch}/frequency", options)
+    assert lines_in(spark, f"{scratch}/inverted/index") == ["1 42\tb", "2 bone\tb", "3 cat\ta, a", "4 dog\ta, b", "5 s\tb"]
+    assert lines_in(spark, f"{scratch}/frequency/index") == ["0 42\tb#1", "1 bone\tb#1", "2 cat\ta#2", "3 dog\ta#1,b#1", "4 s\tb#1"]
+    assert lines_in(spark, f"{scratch}/inverted/report") == ["3 words in file a"]
+    assert all(f.endswith(".snappy") for f in os.listdir(f"{scratch}/frequency/index") if f.startswith("part-"))
+    with pytest.raises(J.OutputExists):
+        J.frequency_index_program(spark, toks, skip, f"{scratch}/frequency")
+
+
+def test_discovered_stop_words_are_left_out(spark, scratch, small_corpus):
+    index = J.discover_then_index_program(spark, TK.tokens(small_corpus), f"{scratch}/out", threshold=2)
+    assert lines_in(spark, f"{scratch}/out/stopwords") == ["the, \t4"]
+    assert [r.word for r in index.orderBy("term_id").collect()] == ["42", "bone", "cat", "dog", "s"]

@@ -1,11 +1,9 @@
 """Column expressions shared by the operators: the token rule, path rules, line parsing."""
 
 from wordmill.functions.text import (
-    ASCII_TOKEN,
     WORD_RUN,
     is_ascii_token,
     is_readable_path,
-    lower_full,
     utc_day,
     utc_instant,
     word_runs,
@@ -13,7 +11,6 @@ from wordmill.functions.text import (
 from wordmill.functions.lines import count_text, is_valid_count, line_word, parsed_count, skip_entry
 
 __all__ = [
-    "ASCII_TOKEN",
     "WORD_RUN",
     "count_text",
     "is_ascii_token",
@@ -21,7 +18,6 @@ __all__ = [
     "is_valid_count",
     "line_word",
     "parsed_count",
-    "lower_full",
     "skip_entry",
     "utc_day",
     "utc_instant",

@@ -18,35 +18,14 @@ from pyspark.sql import functions as F
 # A maximal run of letters, decimal digits, nonspacing marks and '_', not starting with a mark.
 WORD_RUN = r"[\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*"
 
-# A run is a token when it holds only lower-case ASCII letters and ASCII digits.
-ASCII_TOKEN = r"^[a-z0-9]+\z"
-
-# Unicode's Final_Sigma condition: a capital sigma preceded by a cased letter (with
-# case-ignorable characters between) and not followed by one lower-cases to 'ς'.
-_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:·’]"
-_FINAL_SIGMA = rf"(?<=\p{{LC}}{_CASE_IGNORABLE}{{0,16}})Σ(?!{_CASE_IGNORABLE}*\p{{LC}})"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lower_full(text: str | Column) -> Column:
-    """Lower-case with Unicode's full default mapping, independent of locale.
-
-    Spark's ``lower`` already maps 'İ' to 'i' + U+0307; the only context-dependent
-    rule it leaves out is the Greek final sigma, applied here to lines holding 'Σ'.
-    """
-    t = _col(text)
-    with_final_sigma = F.when(
-        t.contains("Σ"), F.regexp_replace(t, F.lit(_FINAL_SIGMA), F.lit("ς"))
-    ).otherwise(t)
-    return F.lower(with_final_sigma)
-
-
 def word_runs(text: str | Column) -> Column:
     """Array of the word runs of a line, lower-cased, in order of appearance."""
-    return F.regexp_extract_all(lower_full(text), F.lit(WORD_RUN), 0)
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_RUN), 0)
 
 
 def is_ascii_token(piece: str | Column) -> Column:
@@ -60,11 +39,6 @@ def is_ascii_token(piece: str | Column) -> Column:
     return (F.octet_length(p) == F.length(p)) & ~p.contains("_")
 
 
-def matches_ascii_token(text: str | Column) -> Column:
-    """True when any string consists only of a-z and 0-9 (the general form of the token test)."""
-    return _col(text).rlike(ASCII_TOKEN)
-
-
 def is_readable_path(path: str | Column) -> Column:
     """True for files a folder reader reads: directly in the folder, not hidden.
 

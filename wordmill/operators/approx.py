@@ -6,9 +6,7 @@
 - Document-length quantiles: ``percentile_approx`` with a rank error of 1e-4.
 - Sampled counts: lines kept by a hash of (document, offset, seed), so the same
   seed keeps the same lines however the data is partitioned.
-- Heavy words (stop words, top k): Misra-Gries summaries (``freqItems``) of
-  bounded size find every candidate above a support; only the candidates are
-  then counted, so the long tail of rare words never leaves the map tasks.
+- Top k words: one frequent-items summary of bounded size per task, merged.
 """
 
 from __future__ import annotations
@@ -19,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.operators.counts import word_count
-from wordmill.operators.joins import join_small
 
-# Spark's frequent-items summary needs a support above this value.
-MIN_SUPPORT = 1e-4
+# Words that the top-k summary tracks per rank, and the most that Spark's summary can hold.
+TRACKED_PER_RANK = 10_000
+MOST_TRACKED = 1_000_000
 
 
 def approx_distinct_words(toks: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -30,7 +28,7 @@ def approx_distinct_words(toks: DataFrame, rsd: float = 0.01) -> DataFrame:
     return toks.agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words_estimate"))
 
 
-def approx_document_frequency(toks: DataFrame, lg_config_k: int = 12, id_col: str = "doc_id") -> DataFrame:
+def approx_document_frequency(toks: DataFrame, lg_config_k: int = 14, id_col: str = "doc_id") -> DataFrame:
     """(word, df_estimate): estimated number of documents holding each word."""
     sketches = toks.groupBy("word").agg(F.hll_sketch_agg(F.col(id_col), lg_config_k).alias("_sketch"))
     return sketches.select("word", F.hll_sketch_estimate("_sketch").cast("double").alias("df_estimate"))
@@ -57,59 +55,24 @@ def scaled_counts(sample_tokens: DataFrame, fraction: float) -> DataFrame:
     return word_count(sample_tokens).select("word", (F.col("freq") / F.lit(fraction)).alias("freq_estimate"))
 
 
-def _candidates(toks: DataFrame, support: float) -> DataFrame:
-    """Words that may occur in more than ``support`` of all tokens (a superset; bounded size)."""
-    items = toks.select("word").stat.freqItems(["word"], support)
-    return items.select(F.explode(F.col("word_freqItems")).alias("word"))
-
-
-def _counted(toks: DataFrame, candidates: DataFrame) -> DataFrame:
-    # The candidate list holds at most 1 / support words, so broadcasting it is bounded.
-    kept = join_small(toks.select("word"), candidates.distinct(), ["word"], "left_semi", bounded=True)
-    return word_count(kept)
-
-
-def approx_stop_words(toks: DataFrame, threshold: int = 4000, slack: float = 0.02) -> DataFrame:
+def approx_stop_words(toks: DataFrame, threshold: int = 4000) -> DataFrame:
     """(word, freq_estimate) for the words above ``threshold``.
 
-    Every word above (1 - slack) * threshold is a candidate of a frequent-items
-    summary at that support, so no stop word is missed; candidates are then
-    counted exactly. When the threshold is too small a share of the corpus
-    for the summary, all words are counted.
+    A partial count per task and one shuffle of (word, count) rows. A summary
+    of bounded size could not separate words this close to the threshold in a
+    large corpus, where the threshold is a tiny share of all tokens.
     """
-    n_tokens = toks.count()
-    support = (1 - slack) * threshold / max(n_tokens, 1)
-    if n_tokens == 0 or support >= 1:
-        counts = word_count(toks.limit(0))
-    elif support > MIN_SUPPORT:
-        counts = _counted(toks, _candidates(toks, support))
-    else:
-        counts = word_count(toks)
+    counts = word_count(toks)
     return counts.where(F.col("freq") > F.lit(threshold)).select("word", F.col("freq").cast("double").alias("freq_estimate"))
 
 
 def approx_top_k_words(toks: DataFrame, k: int = 10) -> DataFrame:
-    """(rank, word, freq_estimate) of the ``k`` most frequent words.
+    """(rank, word, freq_estimate) of the ``k`` most frequent words, from one mergeable summary per task.
 
-    Candidates come from frequent-items summaries at a shrinking support until
-    the k-th candidate's exact count proves that no other word can beat it;
-    if the support floor is reached, every word is counted.
+    The summary tracks TRACKED_PER_RANK words for each rank asked for; rarer
+    words are forgotten, so the long tail never leaves the tasks.
     """
-    n_tokens = toks.count()
-    support = 1.0 / (10 * k)
-    top = None
-    while n_tokens > 0 and support > MIN_SUPPORT:
-        counted = _counted(toks, _candidates(toks, support))
-        rows = counted.orderBy(F.desc("freq"), F.asc("word")).limit(k).collect()
-        # Words missing from the summary occur at most support * n_tokens times.
-        if len(rows) == k and rows[-1]["freq"] > support * n_tokens:
-            # k rows, already on the driver: no need to count again.
-            top = toks.sparkSession.createDataFrame(rows, "word string, freq bigint")
-            break
-        support /= 10
-    if top is None:
-        top = word_count(toks).orderBy(F.desc("freq"), F.asc("word")).limit(k)
-    w = Window.orderBy(F.desc("freq"), F.asc("word"))
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "word", F.col("freq").cast("double").alias("freq_estimate")
-    )
+    tracked = min(MOST_TRACKED, TRACKED_PER_RANK * k)
+    top = toks.agg(F.expr(f"approx_top_k(word, {int(k)}, {tracked})").alias("top")).select(F.inline("top"))
+    w = Window.orderBy(F.desc("count"), F.asc("item"))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col("item").alias("word"), F.col("count").cast("double").alias("freq_estimate"))

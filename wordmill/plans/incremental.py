@@ -56,12 +56,12 @@ def extend_term_ids(existing: DataFrame | None, candidates: DataFrame) -> DataFr
 
 
 def lines_between(lines: DataFrame, after: str | None, upto: str | None) -> DataFrame:
-    """Lines modified in (after, upto]; None leaves a side open."""
+    """Lines modified in [after, upto); None leaves a side open."""
     cond = F.lit(True)
     if after is not None:
-        cond = cond & (F.col("modified_at") > utc_instant(after))
+        cond = cond & (F.col("modified_at") >= utc_instant(after))
     if upto is not None:
-        cond = cond & (F.col("modified_at") <= utc_instant(upto))
+        cond = cond & (F.col("modified_at") < utc_instant(upto))
     return lines.where(cond)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wordmill.operators import counts as C
 from wordmill.operators import index as IX
 from wordmill.operators import tokens as TK
+from wordmill.session import fresh_folder
 from wordmill.sinks import text as S
 from wordmill.sources import counts as SC
 from wordmill.sources.skip_lists import scan_skip_list_files
@@ -55,8 +56,8 @@ def saved(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _numbered_once(spark: SparkSession, index: DataFrame, start: int, folder: str) -> DataFrame:
-    """Number an index and save it, computing the index only once.
+def _numbered_once(spark: SparkSession, index: DataFrame, start: int) -> DataFrame:
+    """Number an index and save it in the shared work folder, computing the index only once.
 
     Numbering reads the index twice (its words, then the join), so the index
     is cached for the duration of the write; lost cache blocks are recomputed
@@ -64,7 +65,7 @@ def _numbered_once(spark: SparkSession, index: DataFrame, start: int, folder: st
     """
     index = index.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return saved(spark, IX.numbered_index(index, start), folder)
+        return saved(spark, IX.numbered_index(index, start), fresh_folder(spark, "numbered"))
     finally:
         index.unpersist()
 
@@ -112,7 +113,7 @@ def inverted_index_program(
     kept = TK.remove_stop_words(toks, skip)
     # Saved with compact (doc, tf) postings; each document is repeated tf times
     # only in the final projection.
-    numbered = _numbered_once(spark, IX.frequency_index(C.term_frequency(kept)), 1, f"{out_dir}/_table").select(
+    numbered = _numbered_once(spark, IX.frequency_index(C.term_frequency(kept)), 1).select(
         "term_id", "word", IX.expand_postings().alias("docs")
     )
     S.write_inverted_index(numbered, f"{out_dir}/index", options.num_shards, options.codec, options.mode)
@@ -135,7 +136,7 @@ def frequency_index_program(
     if not options.overwrite:
         _check_free(spark, out_dir)
     kept = TK.remove_stop_words(toks, skip)
-    numbered = _numbered_once(spark, IX.frequency_index(C.term_frequency(kept)), 0, f"{out_dir}/_table")
+    numbered = _numbered_once(spark, IX.frequency_index(C.term_frequency(kept)), 0)
     S.write_frequency_index(numbered, f"{out_dir}/index", options.num_shards, options.codec, options.mode)
     return numbered
 
@@ -149,17 +150,17 @@ def discover_then_index_program(
     what was written. Writes both indexes; returns the numbered frequency index.
     """
     _check_free(spark, out_dir)
-    saved_toks = saved(spark, toks.select("doc_id", "word"), f"{out_dir}/_tokens")
-    ranked = C.rank_stop_words(C.stop_words(C.word_count(saved_toks), threshold))
+    tf = saved(spark, C.term_frequency(toks), fresh_folder(spark, "tf"))
+    counts = tf.groupBy("word").agg(F.sum("tf").alias("freq"))
+    ranked = C.rank_stop_words(C.stop_words(counts, threshold))
     S.write_stop_word_list(ranked, f"{out_dir}/stopwords")
     skip = scan_skip_list_files(spark, f"{out_dir}/stopwords")
-    kept = TK.remove_stop_words(saved_toks, skip)
-    numbered_freq = _numbered_once(spark, IX.frequency_index(C.term_frequency(kept)), 0, f"{out_dir}/_freq_table")
-    S.write_frequency_index(numbered_freq, f"{out_dir}/frequency_index")
+    numbered_freq = _numbered_once(spark, IX.frequency_index(TK.remove_stop_words(tf, skip)), 0)
+    S.write_frequency_index(numbered_freq, f"{out_dir}/frequency_index", num_shards=None)
     as_occurrences = numbered_freq.select(
         (F.col("term_id") + 1).alias("term_id"), "word", IX.expand_postings().alias("docs")
     )
-    S.write_inverted_index(as_occurrences, f"{out_dir}/inverted_index")
+    S.write_inverted_index(as_occurrences, f"{out_dir}/inverted_index", num_shards=None)
     return numbered_freq
 
 

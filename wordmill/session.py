@@ -51,28 +51,3 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared work folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-# Bytes of input text per task after a shuffle; tokenizing is CPU-bound, so
-# partitions are kept moderate rather than merged up to the advisory size.
-TARGET_PARTITION_BYTES = 512 * 1024 * 1024
-# Text is several times larger in memory than in compressed Parquet.
-EXPANSION = 3
-# Above this the number of shuffle blocks (map tasks x reduce tasks) becomes
-# the cost; larger inputs get bigger partitions, or the session's own setting.
-MAX_AUTO_PARTITIONS = 100_000
-
-
-def shuffle_partitions_for(df) -> int:
-    """Partitions for a shuffle of ``df``'s rows: the session setting, or more for big inputs.
-
-    The input size is Catalyst's estimate for the plan (the files' size for a
-    scan), so no data is read to decide.
-    """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return configured
-    by_size = -(-size * EXPANSION // TARGET_PARTITION_BYTES)
-    return max(configured, min(by_size, MAX_AUTO_PARTITIONS))

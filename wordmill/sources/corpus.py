@@ -5,11 +5,11 @@ of re-delivered versions; ``file_events`` is the at-least-once change feed. The
 corpus is, per readable file, the lines of its latest version, minus files
 deleted after that version.
 
-Plan shape: the latest version of each path is a partial + final aggregate over
-two columns (one row per file); deletions likewise. That per-file table is
-joined back to the lines as a broadcast semi join when its measured size
-allows, otherwise as a salted shuffle join. Copies collapse in a hash aggregate keyed
-by whole rows, which spreads even a huge single file over all tasks.
+Plan shape: the latest version of each path, its deletion and whether it was
+delivered more than once come from the key columns alone. This table, one row
+per file, is saved and joined back to the lines, broadcast when its measured
+size allows. Lines of versions delivered once go straight from the scan to the
+tokenizer; only the others are shuffled to drop their copies.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import is_readable_path, utc_instant
 from wordmill.operators.joins import join_small
-from wordmill.session import shuffle_partitions_for
+from wordmill.session import fresh_folder
 
 CHANGE_ACTIONS = ("added", "modified")
 
@@ -65,16 +65,20 @@ def current_corpus(lines: DataFrame, events: DataFrame, as_of: dt.datetime | str
     With ``as_of`` the folder is rebuilt as it stood at that instant.
     """
     candidates = readable_lines(lines).where(_at_or_before("modified_at", as_of))
-    live = live_versions(lines, events, as_of)
-    kept = join_small(candidates, live, ["path", "modified_at"], "left_semi", salt=F.col("offset"))
-    # Shuffling by (path, offset) spreads even a huge file over all tasks;
-    # copies then meet in one task and collapse there, keyed by (path,
-    # offset) alone rather than by the whole text. Tokenizing after this
-    # shuffle is CPU-bound, so the partition count follows the input size
-    # (at least the session's shuffle partitions) and is not merged down.
-    rows = kept.select(F.col("path").alias("doc_id"), "offset", "text", "modified_at")
-    n = shuffle_partitions_for(candidates)
-    return rows.repartition(n, "doc_id", "offset").dropDuplicates(["doc_id", "offset"])
+    spark = lines.sparkSession
+    version = ["path", "modified_at"]
+    # Whether a version was delivered more than once shows in its keys alone.
+    repeated = candidates.groupBy(*version, "offset").count().where("count > 1").select(*version).distinct()
+    live = live_versions(lines, events, as_of).join(repeated.withColumn("copied", F.lit(True)), version, "left")
+    folder = fresh_folder(spark, "live-versions")
+    live.select(*version, F.coalesce("copied", F.lit(False)).alias("copied")).write.parquet(folder)
+    live = spark.read.parquet(folder)
+
+    def lines_of(versions: DataFrame) -> DataFrame:
+        kept = join_small(candidates, versions.select(*version), version, "left_semi", salt=F.col("offset"))
+        return kept.select(F.col("path").alias("doc_id"), "offset", "text", "modified_at")
+
+    return lines_of(live.where("not copied")).union(lines_of(live.where("copied")).dropDuplicates(["doc_id", "offset"]))
 
 
 def current_files(events: DataFrame) -> DataFrame:

@@ -331,53 +331,49 @@ def heaps_fit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- programs and writers
 
 
-def _toks(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus_tokens(spark, folder)
-
-
-def stop_word_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The stop-word program: counts, ranked list and top ten written; returns the ranked stop words."""
-    out = fresh_folder(spark, "stop-words")
-    return J.stop_word_program(spark, _toks(spark, folder), f"{out}/counts", f"{out}/list", f"{out}/top")
+def stop_word_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stop-word program: counts, ranked list and top ten written below ``out``; returns the ranked stop words."""
+    out = out or fresh_folder(spark, "stop-words")
+    return J.stop_word_program(spark, corpus_tokens(spark, folder), f"{out}/counts", f"{out}/list", f"{out}/top")
 
 
 def stop_word_job_tuned(
-    spark: SparkSession, folder: str, num_shards: int = 1, compress: bool = False, lists: SkipLists = None
+    spark: SparkSession, folder: str, num_shards: int = 1, compress: bool = False, lists: SkipLists = None, out: str | None = None
 ) -> DataFrame:
     """The tuned program; a skip list is accepted and, as in the plain program, not applied."""
-    out = fresh_folder(spark, "stop-words-tuned")
+    out = out or fresh_folder(spark, "stop-words-tuned")
     options = J.WriteOptions(num_shards=num_shards, compress=compress, overwrite=True)
     return J.stop_word_program(
-        spark, _toks(spark, folder), f"{out}/counts", f"{out}/list", f"{out}/top", options=options
+        spark, corpus_tokens(spark, folder), f"{out}/counts", f"{out}/list", f"{out}/top", options=options
     )
 
 
 def inverted_index_job(
     spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, doc: str | None = None,
-    num_shards: int = 1, compress: bool = False,
+    num_shards: int = 1, compress: bool = False, out: str | None = None,
 ) -> DataFrame:
     """The inverted-index program: numbered index lines and one document's report written; returns the index."""
-    out = fresh_folder(spark, "inverted-index")
+    out = out or fresh_folder(spark, "inverted-index")
     options = J.WriteOptions(num_shards=num_shards, compress=compress, overwrite=True)
-    return J.inverted_index_program(spark, _toks(spark, folder), skip_list(spark, folder, lists), out, doc, options)
+    return J.inverted_index_program(spark, corpus_tokens(spark, folder), skip_list(spark, folder, lists), out, doc, options)
 
 
 def frequency_index_job(
     spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, num_shards: int = 1, compress: bool = False,
-    doc: str | None = None,
+    doc: str | None = None, out: str | None = None,
 ) -> DataFrame:
     """The frequency-index program: numbered index lines written; returns the index.
 
     ``doc`` is accepted for the same command line as the inverted-index program and ignored.
     """
-    out = fresh_folder(spark, "frequency-index")
+    out = out or fresh_folder(spark, "frequency-index")
     options = J.WriteOptions(num_shards=num_shards, compress=compress, overwrite=True)
-    return J.frequency_index_program(spark, _toks(spark, folder), skip_list(spark, folder, lists), out, options)
+    return J.frequency_index_program(spark, corpus_tokens(spark, folder), skip_list(spark, folder, lists), out, options)
 
 
 def discover_then_index_job(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
     """Discover stop words, save the list, read it back and index without those words."""
-    return J.discover_then_index_program(spark, _toks(spark, folder), fresh_folder(spark, "discover"), threshold)
+    return J.discover_then_index_program(spark, corpus_tokens(spark, folder), fresh_folder(spark, "discover"), threshold)
 
 
 def index_consistency_check(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
@@ -398,9 +394,11 @@ def write_word_counts(spark: SparkSession, folder: str, threshold: int = C.DEFAU
     return S.read_lines(spark, out)
 
 
-def write_stop_word_list(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
+def write_stop_word_list(
+    spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD, out: str | None = None
+) -> DataFrame:
     """Write the ranked list as one 'word, <TAB>freq' file; returns its numbered lines."""
-    out = fresh_folder(spark, "stop-list")
+    out = out or fresh_folder(spark, "stop-list")
     S.write_stop_word_list(C.rank_stop_words(corpus_stop_words(spark, folder, threshold)), out)
     return S.read_numbered_lines(spark, out)
 
@@ -422,14 +420,14 @@ def write_counts_csv(spark: SparkSession, folder: str, threshold: int = C.DEFAUL
 def write_inverted_index(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
     """Write 'id word<TAB>doc, doc' lines; returns them read back."""
     out = fresh_folder(spark, "inverted-index-lines")
-    S.write_inverted_index(IX.numbered_index(inverted_index(spark, folder, lists), 1), out)
+    S.write_inverted_index(IX.numbered_index(inverted_index(spark, folder, lists), 1), out, num_shards=None)
     return S.read_lines(spark, out)
 
 
 def write_frequency_index(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
     """Write 'id word<TAB>doc#tf,doc#tf' lines; returns them read back."""
     out = fresh_folder(spark, "frequency-index-lines")
-    S.write_frequency_index(IX.numbered_index(frequency_index(spark, folder, lists), 0), out)
+    S.write_frequency_index(IX.numbered_index(frequency_index(spark, folder, lists), 0), out, num_shards=None)
     return S.read_lines(spark, out)
 
 
@@ -527,7 +525,7 @@ def incremental_index_update(
     tf1 = J.saved(spark, INC.update_term_frequency(tf0, lines, events, changed, skip), f"{work}/tf1")
     index1 = INC.update_frequency_index(index0, tf0, tf1, changed)
     numbered = J.saved(spark, IX.numbered_index(index1, 0), f"{work}/index1")
-    S.write_frequency_index(numbered, f"{work}/published")
+    S.write_frequency_index(numbered, f"{work}/published", num_shards=None)
     return numbered
 
 
