@@ -7,17 +7,34 @@ gathered on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.operators.numbering import dense_number, log_count_bucket, running_totals
+from wordmill.operators.numbering import in_ranges, running_totals
+
+# Ranks spelt out from one row.
+STRETCH = 10_000
+
+
+def ranks_of_counts(counts: DataFrame) -> DataFrame:
+    """(rank, freq): one row per word, ranked by falling count.
+
+    Which of the words with the same count comes first doesn't matter here, so
+    no word is sorted: the number of words per count gives each count's ranks,
+    which are spelt out in stretches of bounded length.
+    """
+    sizes = counts.groupBy("freq").agg(F.count(F.lit(1)).alias("n"))
+    # One row per distinct count: at most about the root of twice the number of tokens.
+    upto = Window.orderBy(F.desc("freq")).rowsBetween(Window.unboundedPreceding, 0)
+    last = sizes.withColumn("last", F.sum("n").over(upto)).withColumn("first", F.col("last") - F.col("n") + 1)
+    starts = last.select("freq", "last", F.explode(F.sequence("first", "last", F.lit(STRETCH).cast("long"))).alias("start"))
+    spread = starts.repartition("freq", "start")
+    return spread.select(F.explode(F.sequence("start", F.least("last", F.col("start") + STRETCH - 1))).alias("rank"), "freq")
 
 
 def zipf_fit(counts: DataFrame) -> DataFrame:
-    """One row (s, a, n_words): ln(freq) = a - s ln(rank), ranks by freq then word."""
-    ranked = dense_number(
-        counts, [F.desc("freq"), F.asc("word")], log_count_bucket("freq"), "rank", start=1, bounded=True
-    )
+    """One row (s, a, n_words): ln(freq) = a - s ln(rank), ranks by falling count."""
+    ranked = ranks_of_counts(counts)
     x, y = F.log(F.col("rank").cast("double")), F.log(F.col("freq").cast("double"))
     n = F.count(F.lit(1))
     slope = F.regr_slope(y, x)
@@ -44,7 +61,8 @@ def heaps_points(tf: DataFrame, docs: DataFrame, id_col: str = "doc_id") -> Data
         .join(new_per_doc, id_col, "left")
         .fillna(0, ["_n", "_v"])
     )
-    totals = running_totals(per_doc, [F.asc(id_col)], F.substring(id_col, 1, 2), ["_n", "_v"])
+    order = [F.asc(id_col)]
+    totals = running_totals(in_ranges(per_doc, order), order, F.col("part"), ["_n", "_v"], bounded=True)
     return totals.select(id_col, F.col("_n").alias("n_total"), F.col("_v").alias("v_total"))
 
 

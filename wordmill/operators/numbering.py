@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordmill.session import fresh_folder
 
 def _place(keyed: DataFrame, offsets: DataFrame, bounded: bool) -> DataFrame:
     """Attach each bucket's offset to its rows."""
@@ -91,3 +92,16 @@ def running_totals(
     for v in values:
         placed = placed.withColumn(v, F.col(f"_o_{v}") + F.sum(v).over(upto))
     return placed.drop("_bucket", *[f"_o_{v}" for v in values])
+
+
+def in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows with ``part``, the number of an evenly filled range of ``order``.
+
+    ``part`` is a bucket for ``dense_number`` and ``running_totals`` whatever the
+    keys are like. Range borders come from a sample, so the rows are saved with
+    their part and never dealt again.
+    """
+    dealt = df.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    folder = fresh_folder(df.sparkSession, "ranges")
+    dealt.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

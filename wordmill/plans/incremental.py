@@ -18,20 +18,14 @@ from pyspark.sql import functions as F
 from wordmill.functions.text import is_readable_path, utc_day, utc_instant
 from wordmill.operators import counts as C
 from wordmill.operators import index as IX
-from wordmill.operators.numbering import dense_number
+from wordmill.operators.numbering import dense_number, in_ranges
 from wordmill.operators.tokens import remove_stop_words, tokens
 from wordmill.sources.corpus import current_corpus
 
 
-def unique_readable_lines(lines: DataFrame) -> DataFrame:
-    """Readable lines of every version, each (path, version, offset) once."""
-    readable = lines.where(is_readable_path("path"))
-    return readable.select("path", "modified_at", "offset", "text").distinct()
-
-
 def first_days(lines: DataFrame) -> DataFrame:
-    """(word, first_day): the earliest UTC day of modification among the word's lines."""
-    dated = unique_readable_lines(lines).select(
+    """(word, first_day): the earliest UTC day of modification among the word's lines; copies of lines change nothing."""
+    dated = lines.where(is_readable_path("path")).select(
         F.col("path").alias("doc_id"), utc_day("modified_at").alias("day"), "text"
     )
     return tokens(dated, keep=("day",)).groupBy("word").agg(F.min("day").alias("first_day"))
@@ -49,8 +43,8 @@ def extend_term_ids(existing: DataFrame | None, candidates: DataFrame) -> DataFr
         new = candidates.join(existing.select("word"), "word", "left_anti")
         top = existing.agg(F.max("term_id")).first()[0]
         start = 0 if top is None else int(top) + 1
-    bucket = F.struct(F.col("first_day"), F.substring("word", 1, 1))
-    numbered = dense_number(new, [F.asc("first_day"), F.asc("word")], bucket, "term_id", start=start)
+    order = [F.asc("first_day"), F.asc("word")]
+    numbered = dense_number(in_ranges(new, order), order, F.col("part"), "term_id", start=start, bounded=True)
     added = numbered.select("word", "term_id", "first_day")
     return added if existing is None else existing.select("word", "term_id", "first_day").unionByName(added)
 
@@ -158,3 +152,13 @@ def answer_as_of(requests: DataFrame, versions: DataFrame, events: DataFrame) ->
     # Requests whose name is null never meet a path; they are answered with 0.
     unnamed = requests.where(F.col("doc_name").isNull()).select("request_id", "doc_name", F.lit(0).cast("long").alias("n_words"))
     return answered.where(F.col("doc_name").isNotNull()).unionByName(unnamed)
+
+
+def update_word_counts(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """(word, freq) after an update: without the words of ``before``, with those of ``after``.
+
+    Both hold the tokens of the changed documents only. Words that no longer occur are left out.
+    """
+    changes = C.word_count(before).withColumn("freq", -F.col("freq")).unionByName(C.word_count(after))
+    merged = counts.select("word", "freq").unionByName(changes.select("word", "freq"))
+    return merged.groupBy("word").agg(F.sum("freq").alias("freq")).where("freq > 0")

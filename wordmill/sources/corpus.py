@@ -111,3 +111,26 @@ def current_files(events: DataFrame) -> DataFrame:
         "last_seen_at",
         F.col("n_events").cast("long").alias("n_events"),
     )
+
+
+def delivery_check(lines: DataFrame, events: DataFrame) -> DataFrame:
+    """(path, modified_at, size_bytes, read_bytes, status) per file version announced, delivered or both.
+
+    ``status`` is 'unannounced' without an event, 'unknown' without a stated
+    size, 'complete' if both sizes agree, 'missing' without lines, else
+    'damaged'. Only the lines' keys and sizes are shuffled.
+    """
+    version = ["path", "modified_at"]
+    announced = events.where(F.col("action").isin(*CHANGE_ACTIONS) & F.col("modified_at").isNotNull())
+    announced = announced.groupBy(*version).agg(F.max("size_bytes").alias("size_bytes"), F.lit(True).alias("announced"))
+    sizes = lines.select(*version, "offset", (F.octet_length("text") + 1).cast("long").alias("bytes"))
+    read = sizes.groupBy(*version, "offset").agg(F.max("bytes").alias("bytes")).groupBy(*version).agg(F.sum("bytes").alias("bytes"))
+    both = announced.join(read, version, "full").withColumn("read_bytes", F.coalesce("bytes", F.lit(0).cast("long")))
+    status = (
+        F.when(F.col("announced").isNull(), "unannounced")
+        .when(F.col("size_bytes").isNull(), "unknown")
+        .when(F.col("size_bytes") == F.col("read_bytes"), "complete")
+        .when(F.col("bytes").isNull(), "missing")
+        .otherwise("damaged")
+    )
+    return both.select(*version, "size_bytes", "read_bytes", status.alias("status"))

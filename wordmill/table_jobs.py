@@ -18,7 +18,9 @@ from wordmill.operators import counts as C
 from wordmill.operators import index as IX
 from wordmill.operators import laws as LW
 from wordmill.operators import reports as R
+from wordmill.operators import search as SE
 from wordmill.operators import tokens as TK
+from wordmill.operators.joins import join_small
 from wordmill.plans import incremental as INC
 from wordmill.plans import jobs as J
 from wordmill.session import fresh_folder
@@ -534,3 +536,45 @@ def stop_list_drift(
 ) -> DataFrame:
     """Compare a saved skip list with the corpus's stop words today: kept, stale and missing words."""
     return R.stop_list_drift(corpus_word_count(spark, folder), scan_skip_list(spark, folder, lists), threshold)
+
+
+def incremental_stop_words(
+    spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD, since: str = "2026-11-01 00:00:00"
+) -> DataFrame:
+    """(rank, word, freq): the stop words after all changes since an instant, from maintained counts of all words.
+
+    The update reads only the text of changed documents, takes away their old
+    words and adds their new ones. Counts and ranked list are saved.
+    """
+    lines, events = read_table(spark, folder, LINES), read_table(spark, folder, EVENTS)
+    work = fresh_folder(spark, "incremental-stop-words")
+    counts = J.saved(spark, C.word_count(TK.tokens(CO.current_corpus(lines, events, since))), f"{work}/counts-before")
+    changed = J.saved(spark, INC.changed_paths(lines, events, since), f"{work}/changed")
+    touched = join_small(lines, changed, ["path"], "left_semi", salt=F.col("offset"))
+    before, after = (TK.tokens(CO.current_corpus(touched, events, as_of)) for as_of in (since, None))
+    updated = J.saved(spark, INC.update_word_counts(counts, before, after), f"{work}/counts")
+    ranked = C.rank_stop_words(C.stop_words(updated, threshold))
+    S.write_stop_word_list(ranked, f"{work}/stop-list")
+    return ranked
+
+
+# ---------------------------------------------------------------- words together, and deliveries
+
+
+def collocations(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(first_word, second_word, n_pairs, lift): words that stand side by side, and how much more often than by chance."""
+    return SE.collocations(SE.word_pairs(corpus(spark, folder), skip_list(spark, folder, lists)))
+
+
+def search_documents(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST) -> DataFrame:
+    """(list_name, line_no, doc_id, n_hits, score): documents that hold all words of a search.
+
+    Neighbouring lines of the word lists stand in for typed searches.
+    """
+    lines = read_table(spark, folder, SKIP_LISTS).where(F.col("list_name") != SK.DEFAULT_LIST)
+    return SE.search_documents(corpus(spark, folder), SE.neighbouring_line_searches(lines), skip_list(spark, folder, lists))
+
+
+def corpus_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, modified_at, size_bytes, read_bytes, status): whether every announced file version arrived whole."""
+    return CO.delivery_check(read_table(spark, folder, LINES), read_table(spark, folder, EVENTS))
