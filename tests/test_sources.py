@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests.conftest import EVENTS_DDL, LINES_DDL, ts
@@ -86,8 +87,14 @@ def test_count_line_validation(spark):
     assert parsed == {"the": 12, "x": 5, "y": -3, "": 1, "Été": 7, "z": 7, "big": 9223372036854775807}
     with pytest.raises(SC.MalformedCountLine):
         SC.scan_word_counts(df)
-    merged = {r.word: (r.freq, r.n_runs) for r in SC.merge_count_runs(df.union(df.withColumn("run", F.lit("r2")))).collect()}
+    twice = df.union(df.withColumn("run", F.lit("r2")))
+    merged = {r.word: (r.freq, r.n_runs) for r in SC.merge_count_runs(twice.where("not startswith(line, 'big')")).collect()}
     assert merged["the"] == (24, 2)
+    # A total beyond the bigint range fails; one that only passes it on the way is right.
+    with pytest.raises(ArithmeticException):
+        SC.merge_count_runs(twice).collect()
+    small = spark.createDataFrame([("r", "s", i, f"big\t{n}") for i, n in enumerate((9223372036854775807, 1, -5))], df.schema)
+    assert SC.merge_count_runs(small).first().freq == 9223372036854775803
 
 
 def test_text_folder_names_and_line_ends(spark, scratch):

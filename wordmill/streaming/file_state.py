@@ -104,6 +104,22 @@ class FileStateMaintainer:
         store.commit(batch_id)
 
 
+def upsert_file_state(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Fold events into the state table stored under ``root``; returns the current-files table.
+
+    Events that the table already holds change nothing, so a repeated run leaves it as it is.
+    """
+    store = TableStore(spark, root)
+    prev = store.last_committed()
+    batch = 0 if prev is None else prev + 1
+    seen = store.read_appended("event_ids", prev, StructType([StructField("event_id", LongType())]))
+    new = events.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
+    store.append("event_ids", new.select("event_id"), batch)
+    store.write("file_state", _fold(store.read("file_state", prev, STATE).unionByName(event_states(new))), batch)
+    store.commit(batch)
+    return current_files_view(store.read("file_state", batch, STATE))
+
+
 def run_file_state_stream(spark: SparkSession, events_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Process the change feed now available; returns the published current-files table."""
     reader = spark.readStream.schema(EVENTS_SCHEMA)

@@ -30,6 +30,7 @@ from wordmill.sources import counts as SC
 from wordmill.sources import skip_lists as SK
 from wordmill.sources.skip_lists import scan_skip_list_files
 from wordmill.sources.tables import EVENTS, LINES, REQUESTS, SHARDS, SKIP_LISTS, read_table
+from wordmill.streaming.file_state import upsert_file_state
 from wordmill.streaming.store import TableStore
 
 TERM_IDS = StructType(
@@ -92,9 +93,12 @@ def corpus_as_of(spark: SparkSession, folder: str, as_of: str = "2026-11-01 00:0
     return corpus(spark, folder, as_of)
 
 
-def current_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One state row per path from the change feed: latest version, size, language, deleted flag."""
-    return CO.current_files(read_table(spark, folder, EVENTS))
+def current_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One state row per path from the change feed: latest version, size, language, deleted flag.
+
+    The state is a table stored in ``out``, to which a later run adds the events it hasn't seen.
+    """
+    return upsert_file_state(spark, read_table(spark, folder, EVENTS), out or fresh_folder(spark, "file-state"))
 
 
 # ---------------------------------------------------------------- tokens
@@ -208,14 +212,19 @@ def scan_word_counts(spark: SparkSession, folder: str, run: str | None = None) -
     return SC.scan_word_counts(shards.where(F.col("run") == F.lit(run)))
 
 
-def validate_word_count_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(run, shard, line_no, line) of every saved count line that cannot be parsed."""
-    return SC.rejected_count_lines(read_table(spark, folder, SHARDS))
+def validate_word_count_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """(run, shard, line_no, line) of every saved count line that cannot be parsed, as a quarantine table in ``out``."""
+    return J.saved(spark, SC.rejected_count_lines(read_table(spark, folder, SHARDS)), out or fresh_folder(spark, "quarantine"))
 
 
-def merge_word_count_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """(word, freq, n_runs): accepted counts of all saved runs summed per word."""
-    return SC.merge_count_runs(read_table(spark, folder, SHARDS))
+def merge_word_count_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """(word, freq, n_runs): accepted counts of all saved runs summed per word.
+
+    Writes this table to ``out/counts`` and the lines set aside to ``out/quarantine``.
+    """
+    out = out or fresh_folder(spark, "merged-counts")
+    validate_word_count_lines(spark, folder, f"{out}/quarantine")
+    return J.saved(spark, SC.merge_count_runs(read_table(spark, folder, SHARDS)), f"{out}/counts")
 
 
 def requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,9 +276,9 @@ def rejected_word_runs(spark: SparkSession, folder: str) -> DataFrame:
     return R.rejected_word_runs(TK.tokenize(corpus(spark, folder)))
 
 
-def line_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per path: readability, rows, copies, versions, empty/blank/CR/overlong lines."""
-    return R.line_quality_report(read_table(spark, folder, LINES))
+def line_quality_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per path: readability, rows, copies, versions, empty/blank/CR/overlong lines, as a table in ``out``."""
+    return J.saved(spark, R.line_quality_report(read_table(spark, folder, LINES)), out or fresh_folder(spark, "line-quality"))
 
 
 def stop_words_by_language(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
