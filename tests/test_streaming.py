@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import EVENTS_DDL, LINES_DDL, ts
+from wordmill.functions.text import is_readable_path
 from wordmill.operators import counts as C
 from wordmill.operators import tokens as TK
 from wordmill.plans import incremental as INC
@@ -60,11 +61,11 @@ def test_apply_changes_in_batches_equals_batch_view(spark, scratch, compact_ever
     _, words, tf, docs = _batch_view(spark, skip)
 
     def check():
-        assert rows(CS.published(store, "word_counts", compact_every=compact_every)) == rows(words)
-        assert rows(CS.published(store, "term_frequency", compact_every=compact_every)) == rows(tf.select("word", "doc_id", "tf"))
-        assert rows(CS.published(store, "document_counts", compact_every=compact_every)) == rows(docs)
+        assert rows(CS.published(store, "word_counts")) == rows(words)
+        assert rows(CS.published(store, "term_frequency")) == rows(tf.select("word", "doc_id", "tf"))
+        assert rows(CS.published(store, "document_counts")) == rows(docs)
         stop = C.rank_stop_words(C.stop_words(words, 1))
-        assert rows(CS.published(store, "stop_words", CS.STOP_WORDS)) == rows(stop)
+        assert rows(CS.published(store, "stop_words")) == rows(stop)
 
     check()
     # Replaying a committed batch id changes nothing.
@@ -87,7 +88,7 @@ def test_stream_with_restart_equals_batch_view(spark, scratch):
         spark.createDataFrame(events, EVENTS_DDL).coalesce(1).write.mode("append").parquet(f"{feed}/events")
     store = CS.run_corpus_stream(spark, f"{feed}/lines", f"{feed}/events", root, files_per_batch=1)
     _, words, _, _ = _batch_view(spark)
-    assert rows(CS.published(store, "word_counts", CS.WORD_COUNTS)) == rows(words)
+    assert rows(CS.published(store, "word_counts")) == rows(words)
 
 
 def test_file_state_stream_and_daily_counts(spark, scratch):
@@ -112,12 +113,12 @@ def test_term_ids_only_grow(spark):
 
 def test_as_of_answers_match_brute_force(spark):
     lines, events = _all(spark)
-    versions = INC.version_word_counts(lines, None)
+    versions = INC.line_versions(lines.where(is_readable_path("path")).dropDuplicates(["path", "modified_at", "offset"]), None)
     times = [ts(1, 12), ts(3, 0), ts(4, 12)]
     names = ["a.txt", "b.txt", "c.txt", "_x", None]
     requests = [(i, n, t) for i, (n, t) in enumerate((n, t) for n in names for t in times)]
     req = spark.createDataFrame(requests, "request_id bigint, doc_name string, requested_at timestamp")
-    got = {r.request_id: r.n_words for r in INC.answer_as_of(req, versions, events).collect()}
+    got = {r.request_id: r.n_words for r in INC.answer_as_of(req, versions, events.where("action = 'deleted'")).collect()}
     for rid, name, t in requests:
         corpus = CO.current_corpus(lines, events, t)
         want = TK.tokens(corpus).where(F.col("doc_id") == F.lit(name)).count()
@@ -147,6 +148,38 @@ def test_batches_without_lines_or_changes(spark, scratch):
     CS.apply_changes(spark, root, empty_lines, deletion, 0, compact_every=2)
     CS.apply_changes(spark, root, empty_lines, empty_events, 1, compact_every=2)
     store = CS.apply_changes(spark, root, spark.createDataFrame(BATCHES[0][0], LINES_DDL), empty_events, 2, compact_every=2)
-    got = rows(CS.published(store, "word_counts", compact_every=2))
+    got = rows(CS.published(store, "word_counts"))
     # a.txt's version of day 1 was deleted on day 2, so only b.txt counts.
     assert got == [("fish", 1), ("red", 1)]
+
+
+def test_requests_answered_once_from_streamed_feeds(spark, scratch):
+    # Made-up requests; the second run brings one more and re-delivers request 1.
+    from wordmill.streaming.requests import run_request_stream
+
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "requests")
+    _write_feeds(spark, feed)
+    ddl = "request_id bigint, doc_name string, requested_at timestamp"
+    asked = [(1, "a.txt", ts(1, 12)), (2, "b.txt", ts(5)), (3, None, ts(5)), (4, "none.txt", ts(5)), (5, "a.txt", ts(1, 12))]
+    want = {1: 4, 2: 0, 3: 0, 4: 0, 5: 4}
+    for new in (asked, [asked[0], (6, "a.txt", ts(9))]):
+        spark.createDataFrame(new, ddl).coalesce(1).write.mode("append").parquet(f"{feed}/requests")
+        got = run_request_stream(spark, f"{feed}/requests", f"{feed}/lines", f"{feed}/events", root, files_per_batch=1)
+        want |= {6: 3} if len(new) == 2 else {}
+        assert sorted((r.request_id, r.n_words) for r in got.collect()) == sorted(want.items())
+
+
+def test_files_read_per_batch_stay_bounded(spark, scratch):
+    root = os.path.join(scratch, "state")
+    no_events = spark.createDataFrame([], EVENTS_DDL)
+    read = []
+    for i in range(6):
+        # Made-up edits of one file.
+        lines = spark.createDataFrame([("a.txt", 0, f"one word{i}", ts(i + 1))], LINES_DDL)
+        store = CS.apply_changes(spark, root, lines, no_events, i, compact_every=2, threshold=0)
+        read.append(len(store.changes("version_counts", i, CS.VERSION_COUNTS, "bucket").inputFiles()))
+    # One base and the slices since then, however many batches came before.
+    assert max(read) <= store.compact_every
+    assert rows(CS.published(store, "word_counts")) == [("one", 1), ("word5", 1)]
+    # The base keeps only the version that is live.
+    assert store.changes("version_counts", 5, CS.VERSION_COUNTS, "bucket").count() == 2

@@ -102,9 +102,8 @@ def update_frequency_index(index_before: DataFrame, tf_before: DataFrame, tf_aft
     return index_before.join(touched, "word", "left_anti").unionByName(regrouped)
 
 
-def version_word_counts(lines: DataFrame, skip: DataFrame | None) -> DataFrame:
-    """(path, modified_at, n_words): tokens after the skip list in every readable version."""
-    unique = unique_readable_lines(lines)
+def line_versions(unique: DataFrame, skip: DataFrame | None) -> DataFrame:
+    """(path, modified_at, n_words) of the file versions that these lines, each given once, belong to."""
     versions = unique.select("path", "modified_at").distinct()
     toks = tokens(unique.select(F.col("path").alias("doc_id"), "modified_at", "text"), keep=("modified_at",))
     counts = remove_stop_words(toks, skip).groupBy(F.col("doc_id").alias("path"), "modified_at").agg(
@@ -115,43 +114,38 @@ def version_word_counts(lines: DataFrame, skip: DataFrame | None) -> DataFrame:
     )
 
 
-def answer_as_of(requests: DataFrame, versions: DataFrame, events: DataFrame) -> DataFrame:
+def answer_as_of(requests: DataFrame, versions: DataFrame, deletions: DataFrame) -> DataFrame:
     """(request_id, doc_name, n_words): each request against the corpus as it stood at its time.
 
-    An as-of join without pairing rows: versions, deletions and requests of a
-    path are put on one timeline, and a window carries the latest version and
-    the latest deletion forward to each request.
+    ``deletions`` holds (path, seen_at). An as-of join without pairing rows:
+    versions, deletions and the distinct questions (a name and a time) are put
+    on one timeline per path, and a window carries the latest version and the
+    latest deletion forward to each question. Requests without a name, or with
+    a name that no file ever had, are answered with 0 outside the timeline.
     """
+    asked = requests.where(F.col("doc_name").isNotNull()).select(F.col("doc_name").alias("path"), F.col("requested_at").alias("t"))
+    asked = asked.distinct().join(versions.select("path").distinct(), "path", "left_semi")
     timeline = (
         versions.select(
             "path", F.col("modified_at").alias("t"), F.lit(0).alias("kind"),
             F.struct("modified_at", "n_words").alias("version"),
         )
         .unionByName(
-            events.where(F.col("action") == "deleted").select(
-                "path", F.col("seen_at").alias("t"), F.lit(1).alias("kind"), F.col("seen_at").alias("deleted_at")
-            ),
-            allowMissingColumns=True,
-        )
-        .unionByName(
-            requests.select(
-                F.col("doc_name").alias("path"), F.col("requested_at").alias("t"), F.lit(2).alias("kind"),
-                "request_id", "doc_name",
-            ),
+            deletions.select("path", F.col("seen_at").alias("t"), F.lit(1).alias("kind"), F.col("seen_at").alias("deleted_at")),
             allowMissingColumns=True,
         )
+        .unionByName(asked.select("path", "t", F.lit(2).alias("kind")), allowMissingColumns=True)
     )
     before = Window.partitionBy("path").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
     carried = timeline.select(
-        "kind", "request_id", "doc_name",
+        F.col("path").alias("doc_name"), F.col("t").alias("requested_at"), "kind",
         F.last("version", ignorenulls=True).over(before).alias("v"),
         F.last("deleted_at", ignorenulls=True).over(before).alias("d"),
-    ).where(F.col("kind") == 2)
+    ).where("kind = 2")
     alive = F.col("v").isNotNull() & (F.col("d").isNull() | (F.col("d") <= F.col("v.modified_at")))
-    answered = carried.select("request_id", "doc_name", F.when(alive, F.col("v.n_words")).otherwise(0).cast("long").alias("n_words"))
-    # Requests whose name is null never meet a path; they are answered with 0.
-    unnamed = requests.where(F.col("doc_name").isNull()).select("request_id", "doc_name", F.lit(0).cast("long").alias("n_words"))
-    return answered.where(F.col("doc_name").isNotNull()).unionByName(unnamed)
+    answers = carried.where(alive).select("doc_name", "requested_at", F.col("v.n_words").alias("n_words"))
+    answered = requests.join(answers, ["doc_name", "requested_at"], "left")
+    return answered.select("request_id", "doc_name", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"))
 
 
 def update_word_counts(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

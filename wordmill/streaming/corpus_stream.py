@@ -8,18 +8,17 @@ Plan:
    checkpoint) drops re-delivered lines by (path, version, offset) and
    re-delivered events by event_id, so every change reaches step 2 once.
 2. Each micro-batch (``foreachBatch``) adds per-version word counts of its new
-   lines, folds its versions and deletions into a per-path file state, and
-   finds the paths it touched. For those paths only, the contribution of the
-   previously live version is retracted and that of the now live version
-   added; all other paths are left alone.
-3. Word counts, term frequencies after the skip list and per-document word
-   counts are kept as signed deltas: each batch appends only what changed
-   (+n for versions that became live, -n for those retracted, +1/-1 for a
-   document appearing or leaving). A table is its last base plus the deltas
-   since; every ``compact_every`` batches the sum is written as a new base.
-   Per batch the cost follows the changes, not the size of the tables. The
-   ranked stop words are re-derived from the words whose counts changed and
-   published with every batch (see ``TableStore`` for commits).
+   lines and its versions and deletions to a per-path file state, and finds the
+   paths it touched. For those paths only, the contribution of the previously
+   live version is retracted and that of the now live version added; all other
+   paths are left alone.
+3. All tables are kept as changes: word counts, term frequencies after the skip
+   list and per-document word counts as signed sums (+n for versions that
+   became live, -n for those retracted, +1/-1 for a document appearing or
+   leaving). A table is its last base plus the changes since (see
+   ``TableStore``). The counts of versions that can't become live again are
+   left out of the next base. The ranked stop words are re-derived from the
+   words whose counts changed and published with every batch.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from wordmill.functions.text import is_readable_path
 from wordmill.operators.counts import rank_stop_words, stop_words
 from wordmill.operators.tokens import remove_stop_words, tokens
-from wordmill.streaming.store import TableStore
+from wordmill.streaming.store import COMPACT_EVERY, TableStore, file_stream, run_available
 
 LINES_SCHEMA = StructType(
     [
@@ -90,32 +89,28 @@ MAINTAINED = {
     "term_frequency": (TF_DELTAS, ["word", "doc_id"]),
     "document_counts": (DOC_DELTAS, ["doc_id"]),
 }
-COMPACT_EVERY = 8
-# Folders per slice of the per-version word counts, keyed by a hash of the path.
+STOP_WORDS = StructType(
+    [StructField("rank", IntegerType()), StructField("word", StringType()), StructField("freq", LongType())]
+)
+# Partitions of the tables that a batch reads for the paths it touches only.
 PATH_BUCKETS = 64
 
 
 def path_bucket() -> Column:
     """The bucket of a path among PATH_BUCKETS."""
-    return F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)).cast("int")
-STOP_WORDS = StructType(
-    [StructField("rank", IntegerType()), StructField("word", StringType()), StructField("freq", LongType())]
-)
+    return F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)).cast("int").alias("bucket")
 
 
 def change_stream(spark: SparkSession, lines_dir: str, events_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The two feeds as one stream of unique changes, tagged ``kind`` 'line' or 'event'."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = (
-        reader.schema(LINES_SCHEMA).parquet(lines_dir)
+        file_stream(spark, lines_dir, LINES_SCHEMA, files_per_batch)
         .where(is_readable_path("path"))
         .dropDuplicates(["path", "modified_at", "offset"])
         .select(F.lit("line").alias("kind"), "path", "modified_at", "offset", "text")
     )
     events = (
-        reader.schema(EVENTS_SCHEMA).parquet(events_dir)
+        file_stream(spark, events_dir, EVENTS_SCHEMA, files_per_batch)
         .where(F.col("action") == "deleted")
         .dropDuplicates(["event_id"])
         .select(F.lit("event").alias("kind"), "path", F.col("seen_at").alias("modified_at"))
@@ -123,6 +118,11 @@ def change_stream(spark: SparkSession, lines_dir: str, events_dir: str, files_pe
     return lines.unionByName(events, allowMissingColumns=True)
 
 
+def _file_state(changes: DataFrame) -> DataFrame:
+    """(path, latest, deleted_at): the last version and the last deletion of each path."""
+    return changes.groupBy("path").agg(F.max("latest").alias("latest"), F.max("deleted_at").alias("deleted_at"))
+
+
 def _live(state: DataFrame) -> DataFrame:
     """(path, modified_at) of paths whose latest version was not deleted afterwards."""
     alive = state.where(
@@ -147,7 +147,7 @@ class CorpusMaintainer:
     compact_every: int = COMPACT_EVERY
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(self.spark, self.root)
+        store = TableStore(self.spark, self.root, self.compact_every)
         if store.is_committed(batch_id):
             return
         prev = store.last_committed(before=batch_id)
@@ -161,42 +161,35 @@ class CorpusMaintainer:
     def _apply(self, store: TableStore, batch: DataFrame, batch_id: int, prev: int | None) -> None:
         lines = batch.where(F.col("kind") == "line")
         deletions = batch.where(F.col("kind") == "event")
+        # At most PATH_BUCKETS small integers: the partitions this batch must read.
+        buckets = [r[0] for r in batch.select(path_bucket()).distinct().collect()]
+        touched = F.col("bucket").isin(buckets)
         if self.dedupe_stored:
-            keys = ["path", "modified_at", "offset"]
-            seen = store.read_appended("line_keys", prev, LINE_KEYS)
+            keys = LINE_KEYS.names
+            seen = store.changes("line_keys", prev, LINE_KEYS, "bucket", touched)
             lines = lines.dropDuplicates(keys).join(seen, keys, "left_anti")
-            store.append("line_keys", lines.select(*keys), batch_id)
+            store.append("line_keys", lines.select(*keys, path_bucket()), batch_id, "bucket")
 
         new_counts = (
             tokens(lines.select(F.col("path").alias("doc_id"), "modified_at", "text"), keep=("modified_at",))
             .groupBy(F.col("doc_id").alias("path"), "modified_at", "word")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        # Partitioned by a hash of the path, so later batches read only the
-        # folders of the paths they touch.
-        store.append_partitioned("version_counts", new_counts.withColumn("bucket", path_bucket()), batch_id, "bucket")
-
-        touched = lines.groupBy("path").agg(F.max("modified_at").alias("latest"), F.lit(None).cast("timestamp").alias("deleted_at"))
-        deleted = deletions.groupBy("path").agg(F.lit(None).cast("timestamp").alias("latest"), F.max("modified_at").alias("deleted_at"))
-        changes = touched.unionByName(deleted)
-        old_state = store.read("file_state", prev, FILE_STATE)
-        new_state = old_state.unionByName(changes).groupBy("path").agg(
-            F.max("latest").alias("latest"), F.max("deleted_at").alias("deleted_at")
-        )
-        store.write("file_state", new_state, batch_id)
-        new_state = store.read("file_state", batch_id, FILE_STATE)
-
-        affected = changes.select("path").distinct()
-        old_live = _live(old_state.join(affected, "path", "left_semi"))
-        new_live = _live(new_state.join(affected, "path", "left_semi"))
-        # At most PATH_BUCKETS small integers: the folders this batch must read.
-        buckets = [r[0] for r in affected.select(path_bucket()).distinct().collect()]
-        touched_folders = F.col("bucket").isin(buckets)
-        history = store.read_partitioned("version_counts", prev, VERSION_COUNTS, "bucket", where=touched_folders)
-        history = history.join(affected, "path", "left_semi")
-        current = store.read_partitioned(
-            "version_counts", prev, VERSION_COUNTS, "bucket", where=touched_folders, include_own=batch_id
-        ).join(affected, "path", "left_semi")
+        store.append("version_counts", new_counts.select("*", path_bucket()), batch_id, "bucket")
+
+        never = F.lit(None).cast("timestamp")
+        versions = lines.select("path", F.col("modified_at").alias("latest"), never.alias("deleted_at"))
+        removals = deletions.select("path", never.alias("latest"), F.col("modified_at").alias("deleted_at"))
+        store.append("file_state", _file_state(versions.unionByName(removals)), batch_id)
+        affected = store.read_slice("file_state", batch_id, FILE_STATE).select("path")
+
+        def affected_state(upto: int | None) -> DataFrame:
+            return _file_state(store.changes("file_state", upto, FILE_STATE).join(affected, "path", "left_semi"))
+
+        old_live = _live(affected_state(prev))
+        new_live = _live(affected_state(batch_id))
+        history = store.changes("version_counts", prev, VERSION_COUNTS, "bucket", touched)
+        current = store.changes("version_counts", batch_id, VERSION_COUNTS, "bucket", touched)
 
         def contribution(counts: DataFrame, live: DataFrame) -> DataFrame:
             return (
@@ -241,49 +234,46 @@ class CorpusMaintainer:
 
         # Only words whose count changed can enter or leave the stop-word list.
         changed = store.read_slice("word_counts", batch_id, WORD_DELTAS).select("word")
-        totals = maintained(store, "word_counts", batch_id, self.compact_every, only=changed)
-        old_stop = store.read("stop_words", prev, STOP_WORDS).select("word", "freq")
+        totals = maintained(store, "word_counts", batch_id, only=changed)
+        old_stop = store.read_slice("stop_words", prev, STOP_WORDS).select("word", "freq")
         stop = old_stop.join(changed, "word", "left_anti").unionByName(
             totals.where(F.col("freq") > F.lit(self.threshold))
         )
-        store.write("stop_words", rank_stop_words(stop), batch_id)
-
-        if (batch_id + 1) % self.compact_every == 0:
-            for name in MAINTAINED:
-                store.write(f"{name}_base", _summed(store, name, batch_id, self.compact_every), batch_id)
-
-
-def _base_batch(store: TableStore, upto: int, compact_every: int) -> int | None:
-    """The latest committed batch up to ``upto`` that wrote bases."""
-    bases = [b for b in store.committed() if b <= upto and (b + 1) % compact_every == 0]
-    return max(bases) if bases else None
+        store.append("stop_words", rank_stop_words(stop), batch_id)
+
+        if store.base_due(batch_id):
+            self._write_bases(store, batch_id)
+
+    def _write_bases(self, store: TableStore, batch_id: int) -> None:
+        for name in MAINTAINED:
+            store.write_base(name, _summed(store, name, batch_id), batch_id)
+        state = _file_state(store.changes("file_state", batch_id, FILE_STATE))
+        store.write_base("file_state", state, batch_id)
+        # A version that is deleted or followed by a later one never becomes live again.
+        counts = store.changes("version_counts", batch_id, VERSION_COUNTS, "bucket").join(_live(state), ["path", "modified_at"], "left_semi")
+        merged = counts.groupBy("path", "modified_at", "word").agg(F.sum("n").alias("n"))
+        store.write_base("version_counts", merged.select("*", path_bucket()), batch_id, "bucket")
+        if self.dedupe_stored:
+            seen = store.changes("line_keys", batch_id, LINE_KEYS, "bucket")
+            store.write_base("line_keys", seen.select("*", path_bucket()), batch_id, "bucket")
 
 
-def _summed(store: TableStore, name: str, upto: int, compact_every: int, only: DataFrame | None = None) -> DataFrame:
-    """Base plus deltas of a maintained table up to ``upto``, summed by key (in delta form)."""
+def _summed(store: TableStore, name: str, upto: int, only: DataFrame | None = None) -> DataFrame:
+    """A maintained table up to ``upto``, its changes summed by key."""
     schema, keys = MAINTAINED[name]
-    # A batch that is still being applied reads the bases before it.
-    committed = store.is_committed(upto)
-    base_batch = _base_batch(store, upto if committed else upto - 1, compact_every)
-    base = store.read(f"{name}_base", base_batch, schema)
-    deltas = store.read_appended(name, upto, schema, after=base_batch)
-    if not committed:
-        deltas = deltas.unionByName(store.read_slice(name, upto, schema))
-    rows = base.unionByName(deltas)
+    rows = store.changes(name, upto, schema)
     if only is not None:
         rows = rows.join(only, keys[:1], "left_semi")
     values = [f.name for f in schema.fields if f.name not in keys]
     return rows.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
 
 
-def maintained(
-    store: TableStore, name: str, upto: int | None, compact_every: int = COMPACT_EVERY, only: DataFrame | None = None
-) -> DataFrame:
+def maintained(store: TableStore, name: str, upto: int | None, only: DataFrame | None = None) -> DataFrame:
     """A maintained table as of batch ``upto``: (word, freq), (word, doc_id, tf) or (doc_id, n_words)."""
     if upto is None:
         return store.spark.createDataFrame([], {"word_counts": WORD_COUNTS, "term_frequency": TERM_FREQUENCY,
                                                 "document_counts": DOC_COUNTS}[name])
-    summed = _summed(store, name, upto, compact_every, only)
+    summed = _summed(store, name, upto, only)
     if name == "word_counts":
         return summed.where(F.col("n") != 0).select("word", F.col("n").alias("freq"))
     if name == "term_frequency":
@@ -307,25 +297,16 @@ def run_corpus_stream(
     with the same ``root`` after more files land continues where it stopped.
     """
     maintainer = CorpusMaintainer(spark, root, skip, threshold=threshold, compact_every=compact_every)
-    query = (
-        change_stream(spark, lines_dir, events_dir, files_per_batch)
-        .writeStream.foreachBatch(maintainer)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return TableStore(spark, root)
+    run_available(change_stream(spark, lines_dir, events_dir, files_per_batch), maintainer, root)
+    return TableStore(spark, root, compact_every)
 
 
-def published(
-    store: TableStore, name: str, schema: StructType | None = None, compact_every: int = COMPACT_EVERY
-) -> DataFrame:
-    """The latest committed state of a maintained table (or of the published stop words)."""
+def published(store: TableStore, name: str) -> DataFrame:
+    """The latest committed state of a maintained table or of the ranked stop words."""
     last = store.last_committed()
     if name in MAINTAINED:
-        return maintained(store, name, last, compact_every)
-    return store.read(name, last, schema)
+        return maintained(store, name, last)
+    return store.read_slice(name, last, STOP_WORDS)
 
 
 def change_batch(lines: DataFrame, events: DataFrame) -> DataFrame:
@@ -357,4 +338,4 @@ def apply_changes(
         spark, root, skip, dedupe_stored=True, threshold=threshold, compact_every=compact_every
     )
     maintainer(change_batch(lines, events), batch_id)
-    return TableStore(spark, root)
+    return TableStore(spark, root, compact_every)

@@ -3,8 +3,8 @@
 A streaming aggregation keyed by (UTC day of modified_at, word) with no
 watermark: however late a file version arrives, its lines are counted in
 their own day. Re-delivered lines are dropped by (path, version, offset) in
-Spark's streaming state first. Updated rows are upserted by key into a
-published table in each micro-batch.
+Spark's streaming state first. Each micro-batch adds only the rows it
+updated; counts only grow, so the largest one of a key is the current one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from wordmill.functions.text import is_readable_path, utc_day
 from wordmill.operators.tokens import tokens
 from wordmill.streaming.corpus_stream import LINES_SCHEMA
-from wordmill.streaming.store import TableStore
+from wordmill.streaming.store import TableStore, file_stream, run_available
 
 DAILY = StructType([StructField("day", DateType()), StructField("word", StringType()), StructField("freq", LongType())])
 
@@ -30,6 +30,10 @@ def daily_counts(lines: DataFrame) -> DataFrame:
     return tokens(dated, keep=("day",)).groupBy("day", "word").agg(F.count(F.lit(1)).alias("freq"))
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "word").agg(F.max("freq").alias("freq"))
+
+
 @dataclass
 class _Upsert:
     spark: SparkSession
@@ -39,24 +43,14 @@ class _Upsert:
         store = TableStore(self.spark, self.root)
         if store.is_committed(batch_id):
             return
-        prev = store.read("daily", store.last_committed(before=batch_id), DAILY)
-        updated = batch.select("day", "word", F.col("freq").cast("long"))
-        store.write("daily", prev.join(updated, ["day", "word"], "left_anti").unionByName(updated), batch_id)
+        store.append("daily", batch.select("day", "word", F.col("freq").cast("long")), batch_id)
+        if store.base_due(batch_id):
+            store.write_base("daily", _latest(store.changes("daily", batch_id, DAILY)), batch_id)
         store.commit(batch_id)
 
 
 def run_daily_word_count_stream(spark: SparkSession, lines_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LINES_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (
-        daily_counts(reader.parquet(lines_dir))
-        .writeStream.outputMode("update")
-        .foreachBatch(_Upsert(spark, root))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Count the lines now available; returns (day, word, freq) over everything counted so far."""
+    run_available(daily_counts(file_stream(spark, lines_dir, LINES_SCHEMA, files_per_batch)), _Upsert(spark, root), root)
     store = TableStore(spark, root)
-    return store.read("daily", store.last_committed(), DAILY)
+    return _latest(store.changes("daily", store.last_committed(), DAILY))

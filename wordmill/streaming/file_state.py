@@ -1,7 +1,7 @@
 """The per-path file state table, maintained from the change feed as a stream.
 
 Events are de-duplicated by event_id in Spark's streaming state. Each
-micro-batch folds its events into the stored state with an associative merge
+micro-batch adds its events to the stored state with an associative merge
 (max of versions by (modified_at, seen_at, event_id), max of deletion and
 sighting times, sum of event counts), so batches may arrive in any order and
 the result equals the batch view of the whole feed.
@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from wordmill.sources.corpus import CHANGE_ACTIONS
 from wordmill.streaming.corpus_stream import EVENTS_SCHEMA
-from wordmill.streaming.store import TableStore
+from wordmill.streaming.store import TableStore, file_stream, run_available
 
 VERSION = StructType(
     [
@@ -87,52 +87,47 @@ def current_files_view(state: DataFrame) -> DataFrame:
     )
 
 
+def _add_events(store: TableStore, events: DataFrame, batch: int) -> None:
+    store.append("file_state", _fold(event_states(events)), batch)
+    if store.base_due(batch):
+        store.write_base("file_state", _fold(store.changes("file_state", batch, STATE)), batch)
+    store.commit(batch)
+
+
+def _stored_files(store: TableStore) -> DataFrame:
+    return current_files_view(_fold(store.changes("file_state", store.last_committed(), STATE)))
+
+
 @dataclass
 class FileStateMaintainer:
-    """``foreachBatch`` function folding new events into the stored state under ``root``."""
+    """``foreachBatch`` function adding new events to the state stored under ``root``."""
 
     spark: SparkSession
     root: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = TableStore(self.spark, self.root)
-        if store.is_committed(batch_id):
-            return
-        prev = store.last_committed(before=batch_id)
-        merged = _fold(store.read("file_state", prev, STATE).unionByName(event_states(batch)))
-        store.write("file_state", merged, batch_id)
-        store.commit(batch_id)
+        if not store.is_committed(batch_id):
+            _add_events(store, batch, batch_id)
 
 
 def upsert_file_state(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
-    """Fold events into the state table stored under ``root``; returns the current-files table.
+    """Add events to the state table stored under ``root``; returns the current-files table.
 
     Events that the table already holds change nothing, so a repeated run leaves it as it is.
     """
     store = TableStore(spark, root)
     prev = store.last_committed()
     batch = 0 if prev is None else prev + 1
-    seen = store.read_appended("event_ids", prev, StructType([StructField("event_id", LongType())]))
+    seen = store.read_appended("event_ids", StructType([StructField("event_id", LongType())]))
     new = events.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti")
     store.append("event_ids", new.select("event_id"), batch)
-    store.write("file_state", _fold(store.read("file_state", prev, STATE).unionByName(event_states(new))), batch)
-    store.commit(batch)
-    return current_files_view(store.read("file_state", batch, STATE))
+    _add_events(store, new, batch)
+    return _stored_files(store)
 
 
 def run_file_state_stream(spark: SparkSession, events_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Process the change feed now available; returns the published current-files table."""
-    reader = spark.readStream.schema(EVENTS_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (
-        reader.parquet(events_dir)
-        .dropDuplicates(["event_id"])
-        .writeStream.foreachBatch(FileStateMaintainer(spark, root))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    store = TableStore(spark, root)
-    return current_files_view(store.read("file_state", store.last_committed(), STATE))
+    events = file_stream(spark, events_dir, EVENTS_SCHEMA, files_per_batch).dropDuplicates(["event_id"])
+    run_available(events, FileStateMaintainer(spark, root), root)
+    return _stored_files(TableStore(spark, root))

@@ -1,9 +1,11 @@
-"""Answering document word-count requests as they stream in.
+"""Answering document word-count requests as they stream in, from the folder's streamed feeds.
 
-Each micro-batch of requests is answered with a point-in-time (as-of) join
-against the per-version word counts and the deletions: the count is that of
-the version live at the request's time. Answers are appended once per batch
-id to a published table, so a replayed batch adds nothing.
+The line feed and the change feed first bring a small history up to date: the
+word count of every file version and the time of every deletion. Each
+micro-batch of requests is then joined with that history by time (as-of), so
+the count is that of the version live at the request's time, and its answers
+are added to the published table once. A request is answered from what the
+feeds have delivered by then.
 """
 
 from __future__ import annotations
@@ -11,10 +13,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from wordmill.plans.incremental import answer_as_of
-from wordmill.streaming.store import TableStore
+from wordmill.plans.incremental import answer_as_of, line_versions
+from wordmill.streaming.corpus_stream import change_stream
+from wordmill.streaming.store import TableStore, file_stream, run_available
 
 REQUESTS_SCHEMA = StructType(
     [
@@ -26,43 +30,68 @@ REQUESTS_SCHEMA = StructType(
 ANSWERS = StructType(
     [StructField("request_id", LongType()), StructField("doc_name", StringType()), StructField("n_words", LongType())]
 )
+VERSIONS = StructType(
+    [StructField("path", StringType()), StructField("modified_at", TimestampType()), StructField("n_words", LongType())]
+)
+DELETIONS = StructType([StructField("path", StringType()), StructField("seen_at", TimestampType())])
+
+
+def _versions(store: TableStore, upto: int | None) -> DataFrame:
+    """(path, modified_at, n_words): a version's lines may have come in several batches."""
+    parts = store.changes("versions", upto, VERSIONS)
+    return parts.groupBy("path", "modified_at").agg(F.sum("n_words").alias("n_words"))
+
+
+@dataclass
+class _History:
+    spark: SparkSession
+    root: str
+    skip: DataFrame | None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(self.spark, self.root)
+        if store.is_committed(batch_id):
+            return
+        batch = batch.persist()
+        try:
+            store.append("versions", line_versions(batch.where("kind = 'line'"), self.skip), batch_id)
+            deletions = batch.where("kind = 'event'").select("path", F.col("modified_at").alias("seen_at"))
+            store.append("deletions", deletions, batch_id)
+        finally:
+            batch.unpersist()
+        if store.base_due(batch_id):
+            store.write_base("versions", _versions(store, batch_id), batch_id)
+            store.write_base("deletions", store.changes("deletions", batch_id, DELETIONS).distinct(), batch_id)
+        store.commit(batch_id)
 
 
 @dataclass
 class _Answer:
     spark: SparkSession
     root: str
-    versions: DataFrame
-    events: DataFrame
+    history_root: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = TableStore(self.spark, self.root)
         if store.is_committed(batch_id):
             return
-        store.append("answers", answer_as_of(batch, self.versions, self.events), batch_id)
+        history = TableStore(self.spark, self.history_root)
+        known = history.last_committed()
+        answers = answer_as_of(batch, _versions(history, known), history.changes("deletions", known, DELETIONS))
+        store.append("answers", answers, batch_id)
         store.commit(batch_id)
 
 
 def run_request_stream(
-    spark: SparkSession, requests_dir: str, versions: DataFrame, events: DataFrame, root: str,
-    files_per_batch: int | None = None,
+    spark: SparkSession, requests_dir: str, lines_dir: str, events_dir: str, root: str,
+    skip: DataFrame | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Answer every request now in ``requests_dir``; returns all answers so far.
+    """Take in the feeds, then answer every request now in ``requests_dir``; returns all answers so far.
 
-    ``versions`` is (path, modified_at, n_words) for every file version and
-    ``events`` the change feed; both should be saved tables.
+    Running again with the same ``root`` goes on where the last run stopped.
     """
-    reader = spark.readStream.schema(REQUESTS_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (
-        reader.parquet(requests_dir)
-        .dropDuplicates(["request_id"])
-        .writeStream.foreachBatch(_Answer(spark, root, versions, events))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    store = TableStore(spark, root)
-    return store.read_appended("answers", store.last_committed(), ANSWERS)
+    history = f"{root}/history"
+    run_available(change_stream(spark, lines_dir, events_dir, files_per_batch), _History(spark, history, skip), history)
+    requests = file_stream(spark, requests_dir, REQUESTS_SCHEMA, files_per_batch).dropDuplicates(["request_id"])
+    run_available(requests, _Answer(spark, f"{root}/answers", history), f"{root}/answers")
+    return TableStore(spark, f"{root}/answers").read_appended("answers", ANSWERS)

@@ -1,31 +1,40 @@
-"""Versioned tables in a shared folder, committed once per micro-batch.
-
-Each attempt at a micro-batch writes its tables into new folders named by the
-batch and a fresh attempt id (``<root>/<table>/v-<batch>.<attempt>``, or
-``batch-<batch>.<attempt>`` for slices of append-only tables) and then
-writes ``<root>/_commits/<batch>`` naming the attempt. Readers only see
-committed attempts, so a micro-batch that failed half way is simply redone
-in new folders when Spark replays it, and a batch replayed after its commit
-is skipped: each change is applied exactly once and nothing is overwritten.
+"""Tables in a shared folder that grow by one committed slice per micro-batch.
+
+Each attempt at a micro-batch writes its slices into new folders named by the
+batch and a fresh attempt id, and then an empty marker
+``<root>/_commits/<batch>.<attempt>``. Readers only see committed attempts, so
+a micro-batch that failed half way is simply redone in new folders when Spark
+replays it, and a batch replayed after its commit is skipped: each change is
+applied exactly once and nothing is overwritten.
+
+Every ``compact_every`` batches a table's slices are merged into a base, and
+readers need only the last base and the slices after it. What a micro-batch
+reads therefore doesn't grow with the number of batches before it.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+COMPACT_EVERY = 8
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class TableStore:
-    """Versioned Parquet tables under ``root`` on any Hadoop file system."""
+    """Parquet tables under ``root`` on any Hadoop file system."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         self.attempt = uuid.uuid4().hex[:12]
-        # Commits read once per store object (one micro-batch), then kept current by commit().
+        # Listed once per store object (one micro-batch), then kept current by commit().
         self._known: dict[int, str] | None = None
 
     def _fs_path(self, path: str):
@@ -34,117 +43,102 @@ class TableStore:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def _commits(self) -> dict[int, str]:
+        """The committed attempt of every batch, from one folder listing."""
         if self._known is None:
-            self._known = self._read_commits()
-        return dict(self._known)
-
-    def _read_commits(self) -> dict[int, str]:
-        fs, p = self._fs_path(f"{self.root}/_commits")
-        if not fs.exists(p):
-            return {}
-        out = {}
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.isdigit():
-                stream = fs.open(status.getPath())
-                try:
-                    reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                        self.spark.sparkContext._jvm.java.io.InputStreamReader(stream)
-                    )
-                    out[int(name)] = reader.readLine()
-                finally:
-                    stream.close()
-        return out
-
-    def committed(self) -> list[int]:
-        return sorted(self._commits())
+            fs, p = self._fs_path(f"{self.root}/_commits")
+            names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+            self._known = {int(batch): attempt for batch, _, attempt in (n.partition(".") for n in names)}
+        return self._known
 
     def last_committed(self, before: int | None = None) -> int | None:
-        done = [b for b in self.committed() if before is None or b < before]
-        return done[-1] if done else None
+        return max((b for b in self._commits() if before is None or b < before), default=None)
 
     def is_committed(self, batch: int) -> bool:
         return batch in self._commits()
 
     def commit(self, batch: int) -> None:
         """Publish this attempt's output for ``batch``."""
-        fs, p = self._fs_path(f"{self.root}/_commits/{batch}")
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(self.attempt.encode("ascii")))
-        finally:
-            out.close()
-        if self._known is not None:
-            self._known[batch] = self.attempt
-
-    def _version(self, name: str, batch: int, attempt: str) -> str:
-        return f"{self.root}/{name}/v-{batch}.{attempt}"
-
-    def write(self, name: str, df: DataFrame, batch: int) -> None:
-        df.write.parquet(self._version(name, batch, self.attempt))
-
-    def read(self, name: str, batch: int | None, schema: StructType) -> DataFrame:
-        """The version of ``name`` written by ``batch`` (committed, or this attempt's own)."""
+        fs, p = self._fs_path(f"{self.root}/_commits/{batch}.{self.attempt}")
+        fs.create(p, False).close()
+        self._commits()[batch] = self.attempt
+
+    def _folder(self, name: str, kind: str, batch: int) -> str:
+        return f"{self.root}/{name}/{kind}-{batch}.{self._commits().get(batch, self.attempt)}"
+
+    def _write(self, df: DataFrame, folder: str, partition_by: str | None) -> None:
+        if partition_by is None:
+            df.write.parquet(folder)
+        else:
+            # Gathers each partition's rows, so that not every task adds a small file to every partition.
+            df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
+
+    def append(self, name: str, df: DataFrame, batch: int, partition_by: str | None = None) -> None:
+        """Write the rows that ``batch`` adds to a table."""
+        self._write(df, self._folder(name, "slice", batch), partition_by)
+
+    def read_slice(self, name: str, batch: int | None, schema: StructType) -> DataFrame:
+        """The rows that one batch added."""
         if batch is None:
             return self.spark.createDataFrame([], schema)
-        attempt = self._commits().get(batch, self.attempt)
-        return self.spark.read.schema(schema).parquet(self._version(name, batch, attempt))
-
-    def append(self, name: str, df: DataFrame, batch: int) -> None:
-        df.write.parquet(f"{self.root}/{name}/batch-{batch}.{self.attempt}")
+        return self.spark.read.schema(schema).parquet(self._folder(name, "slice", batch))
 
-    def _slice(self, batch: int, attempt: str) -> str:
-        return f"b{batch}-{attempt}"
+    def read_appended(self, name: str, schema: StructType) -> DataFrame:
+        """All committed rows of a table that has no bases."""
+        folders = [self._folder(name, "slice", b) for b in sorted(self._commits())]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def append_partitioned(self, name: str, df: DataFrame, batch: int, partition_by: str) -> None:
-        """Append a slice to one table partitioned by ``partition_by`` and then by slice.
+    def base_due(self, batch: int) -> bool:
+        """Whether ``batch`` merges the slices into new bases."""
+        return (batch + 1) % self.compact_every == 0
 
-        New files go into new ``<partition>/slice=...`` folders; nothing is replaced.
-        """
-        sliced = df.withColumn("slice", F.lit(self._slice(batch, self.attempt)))
-        sliced.write.mode("append").partitionBy(partition_by, "slice").parquet(f"{self.root}/{name}")
+    def write_base(self, name: str, df: DataFrame, batch: int, partition_by: str | None = None) -> None:
+        """Write the merged rows of a table up to ``batch``; every table with bases does so when ``base_due``."""
+        self._write(df, self._folder(name, "base", batch), partition_by)
 
-    def read_partitioned(
-        self, name: str, upto: int | None, schema: StructType, partition_by: str, where=None,
-        include_own: int | None = None,
+    def changes(
+        self, name: str, upto: int | None, schema: StructType, partition_by: str | None = None, where: Column | None = None
     ) -> DataFrame:
-        """Rows of committed slices up to ``upto`` (and this attempt's slice of ``include_own``).
+        """The last base of a table and the slices after it, up to ``upto`` (which may be the batch being applied).
 
-        ``partition_by`` is the integer partition column the slices were written with.
+        ``partition_by`` is the integer column the table is partitioned by, and
+        ``where`` a condition on it that spares reading the other partitions.
         """
-        slices = [self._slice(b, a) for b, a in self._commits().items() if upto is not None and b <= upto]
-        if include_own is not None:
-            slices.append(self._slice(include_own, self.attempt))
-        fs, p = self._fs_path(f"{self.root}/{name}")
-        if not slices or not fs.exists(p):
+        if upto is None:
             return self.spark.createDataFrame([], schema)
-        full = StructType(
-            list(schema.fields) + [StructField(partition_by, IntegerType()), StructField("slice", StringType())]
+        done = [b for b in self._commits() if b <= upto]
+        base = max((b for b in done if self.base_due(b)), default=None)
+        folders = [] if base is None else [self._folder(name, "base", base)]
+        folders += [self._folder(name, "slice", b) for b in sorted({*done, upto}) if base is None or b > base]
+        if partition_by is None:
+            return self.spark.read.schema(schema).parquet(*folders)
+        full = StructType([*schema.fields, StructField(partition_by, IntegerType())])
+        parts = [self.spark.read.schema(full).parquet(folder) for folder in folders]
+        rows = reduce(DataFrame.unionByName, parts)
+        return (rows if where is None else rows.where(where)).select(*schema.names)
+
+
+def run_available(stream: DataFrame, apply_batch, root: str) -> None:
+    """Pass all input now available through ``apply_batch`` in micro-batches, resuming from progress saved in ``root``.
+
+    The stream's own state, one key per line or event ever read, is kept on
+    disk by RocksDB, unless the session names another state store.
+    """
+    conf = stream.sparkSession.conf
+    chosen = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK if chosen == IN_MEMORY else chosen)
+    try:
+        query = (
+            stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+            .option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
         )
-        rows = self.spark.read.schema(full).parquet(f"{self.root}/{name}").where(F.col("slice").isin(slices))
-        if where is not None:
-            rows = rows.where(where)
-        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, chosen)
 
-    def read_slice(self, name: str, batch: int, schema: StructType) -> DataFrame:
-        """This attempt's own slice of an append-only table."""
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch-{batch}.{self.attempt}")
 
-    def read_appended(self, name: str, upto: int | None, schema: StructType, after: int | None = None) -> DataFrame:
-        """Union of the committed slices of ``name`` of batches in (``after``, ``upto``]."""
-        if upto is None:
-            return self.spark.createDataFrame([], schema)
-        slices = [
-            f"{self.root}/{name}/batch-{b}.{attempt}"
-            for b, attempt in sorted(self._commits().items())
-            if b <= upto and (after is None or b > after)
-        ]
-        fs = None
-        existing = []
-        for s in slices:
-            fs, p = self._fs_path(s)
-            if fs.exists(p):
-                existing.append(s)
-        if not existing:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*existing)
+def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that land in ``folder`` as a stream."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)

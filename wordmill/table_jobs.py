@@ -511,9 +511,9 @@ def stable_term_ids(
     table = None
     for run, (after, upto) in enumerate(zip(bounds[:-1], bounds[1:])):
         candidates = INC.first_days(INC.lines_between(lines, after, upto))
-        store.write("term_ids", INC.extend_term_ids(table, candidates), run)
+        store.append("term_ids", INC.extend_term_ids(table, candidates), run)
         store.commit(run)
-        table = store.read("term_ids", run, TERM_IDS)
+        table = store.read_slice("term_ids", run, TERM_IDS)
     return table
 
 
