@@ -301,12 +301,12 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_stop_words(spark: SparkSession, folder: str, threshold: int = C.DEFAULT_THRESHOLD) -> DataFrame:
-    """(word, freq_estimate) above ``threshold``, found through frequent-items candidates."""
+    """(word, freq_estimate) above ``threshold``, counted in one pass."""
     return AP.approx_stop_words(corpus_tokens(spark, folder), threshold)
 
 
 def approx_top_k_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """(rank, word, freq_estimate) of the ``k`` most frequent words, without counting the tail."""
+    """(rank, word, freq_estimate) of the ``k`` most frequent words, from bounded summaries that forget the tail."""
     return AP.approx_top_k_words(corpus_tokens(spark, folder), k)
 
 
