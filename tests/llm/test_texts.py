@@ -102,3 +102,45 @@ def test_licenses(spark):
     df = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id bigint, text string, id int")
     got = {r.doc_id: (r.licenses, r.n_notices) for r in license_notices(df).collect()}
     assert got == {0: ("Apache-2.0", 1), 1: ("CC-BY-NC", 1), 2: ("GPL,MIT", 2), 3: ("", 0), 4: ("", 0), 5: ("", 0), 6: ("", 0)}
+
+
+# The usual file headers of each licence, wrapped and commented as in source files.
+HEADERS = {
+    "GPL": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.""",
+    "LGPL": """/*
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+ */""",
+    "AGPL": """// This program is free software: you can redistribute it and/or modify
+// it under the terms of the GNU Affero General Public License as
+// published by the Free Software Foundation, either version 3 of the
+// License, or (at your option) any later version.""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "Apache-2.0": """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person
+obtaining a copy of this software and associated documentation files""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+}
+
+
+def test_licenses_in_wrapped_headers(spark):
+    prose = "word and the other " * 60
+    rows = [(f, t) for f, t in HEADERS.items()] + [(f, f"{prose}\n{t}\n{prose}") for f, t in HEADERS.items()]
+    rows += [("GPL,MPL-2.0", HEADERS["GPL"] + "\r\n\r\n" + HEADERS["MPL-2.0"]), ("Apache-2.0,MIT", "Released under the MIT License\nor licensed under the Apache License, Version 2.0")]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id bigint, text string")
+    got = {r.doc_id: (r.licenses, r.n_notices) for r in license_notices(df).collect()}
+    assert got == {i: (f, 1 + f.count(",")) for i, (f, _) in enumerate(rows)}

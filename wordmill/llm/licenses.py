@@ -1,14 +1,18 @@
-"""Licence notices in texts: a trained sentence classifier, confirmed by comparison with templates.
+"""Licence notices in texts: passages that resemble templates, told apart by a trained classifier.
 
-A sparse logistic regression over words and word pairs tells the licence
-families and an unknown class apart. Its probability has to exceed what
-sentences reach that speak of licences without granting one. The sentence must
-also hold most words of one of the family's templates. All of it runs on
-Spark's built-in functions and its DataFrame-based machine learning.
+Paragraphs are read whole, so a notice may be wrapped over lines and stand
+behind comment marks. A passage that holds most words of a template close
+together is a candidate. A sparse logistic regression over words and word pairs
+has to give it the template's family, with a probability above what sentences
+reach that speak of licences without granting one. All of it runs on Spark's
+built-in functions and its DataFrame-based machine learning.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -54,6 +58,7 @@ TEMPLATES = {
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU Library General Public License",
     ],
     "MIT": [
         "Released under the MIT License.",
@@ -86,11 +91,36 @@ NO_NOTICE = [
     "The Mozilla foundation published source figures for the year.",
     "MIT and other universities released the results of this project.",
 ]
-# Every template has one of these words, so sentences without them can't be confirmed.
-CUE = "(?i)licen[sc]|permission|redistribut|copyright|public domain|\\bgpl\\b|general public"
 FEATURES = 1 << 12
-# Share of a template's words that a sentence must hold.
-CONFIRMED = 0.7
+# Percentage of a template's words that a passage must hold.
+CONFIRMED = 70
+# Words too common in any text to look for notices by.
+COMMON = frozenset("a all and any are by can for has in into is it may not of or the this to under with work you".split())
+# Sentences end at full stops and at lines without letters and digits.
+SENTENCE_END = "[.]\\s+|\n[^\\p{L}\\p{N}]*\n"
+
+
+def _needed(distinct: int) -> int:
+    """How many of a template's distinct words a passage must hold."""
+    return -(-distinct * CONFIRMED // 100)
+
+
+def _cue() -> str:
+    """A pattern that every small-letter text matches which holds enough words of a template.
+
+    Of each template it has one word more than a passage may lack, if possible
+    words that many templates share.
+    """
+    texts = [set(re.findall("[a-z0-9]+", t.lower())) for ts in TEMPLATES.values() for t in ts]
+    shared = Counter(w for t in texts for w in t)
+    cues = set()
+    for t in texts:
+        best = sorted(t, key=lambda w: (w in COMMON or w.isdigit(), -shared[w], -len(w), w))
+        cues.update(best[: len(t) - _needed(len(t)) + 1])
+    return f"(?<![\\p{{L}}\\p{{N}}])(?:{'|'.join(sorted(cues))})(?![\\p{{L}}\\p{{N}}])"
+
+
+CUE = _cue()
 
 
 def words(text: Column) -> Column:
@@ -120,24 +150,56 @@ def train(spark: SparkSession) -> tuple[LogisticRegressionModel, float]:
     return model, max(0.5, model.transform(examples.where("held_out")).agg(F.max(family)).first()[0])
 
 
+def _templates() -> Column:
+    """(family, words, needed, reach) of every template; a passage like it has at most ``reach`` words."""
+    found = []
+    for family, texts in TEMPLATES.items():
+        for text in texts:
+            parts = re.findall("[a-z0-9]+", text.lower())
+            distinct = list(dict.fromkeys(parts))
+            found.append(
+                F.struct(
+                    F.lit(family).alias("family"), F.array(*[F.lit(w) for w in distinct]).alias("words"),
+                    F.lit(_needed(len(distinct))).alias("needed"), F.lit(len(parts) * 3 // 2).alias("reach"),
+                )
+            )
+    return F.array(*found)
+
+
+def _holds(passage: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(template["words"], passage)) >= template["needed"]
+
+
+def _passages(text: Column, template: Column) -> Column:
+    """The runs of words that resemble the template, each from one of its words to another."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(text)), lambda i: F.array_contains(template["words"], F.get(text, i - 1)))
+    runs = F.filter(F.transform(starts, lambda i: F.slice(text, i, template["reach"])), lambda run: _holds(run, template))
+
+    def trimmed(run: Column) -> Column:
+        last = F.array_max(F.transform(F.array_intersect(template["words"], run), lambda w: F.array_position(run, w)))
+        return F.slice(run, F.lit(1), last.cast("int"))
+
+    return F.array_distinct(F.transform(runs, trimmed))
+
+
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, licenses, n_notices, confidence) for every row of ``docs``.
 
     ``licenses`` are the families found, sorted and joined by commas, and empty
-    without a notice; ``n_notices`` counts the sentences, ``confidence`` is the
-    least certain one's probability. Rows with the same id share their notices.
+    without a notice; ``n_notices`` counts the different sentences with a
+    notice, once for each family in them; ``confidence`` is the least certain
+    one's probability. Rows with the same id share their notices.
     """
     model, least = train(docs.sparkSession)
-    text = F.col(text_col)
-    sentences = F.filter(F.split(text, "\n|[.]\\s+"), lambda s: s.rlike(CUE))
+    text = F.lower(text_col)
+    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUE))
     found = docs.where(text.rlike(CUE)).select(F.col(id_col).alias("id"), F.explode(sentences).alias("sentence")).distinct()
-    scored = model.transform(_features(found.withColumn("words", words(F.col("sentence")))))
-    chances = vector_to_array("probability")
-    family = F.element_at(F.array(*[F.lit(f) for f in (UNKNOWN, *TEMPLATES)]), F.col("prediction").cast("int") + 1)
-    templates = F.create_map(*[x for f, ts in TEMPLATES.items() for x in (F.lit(f), F.array(*[words(F.lit(t)) for t in ts]))])
-    scored = scored.select("id", "words", family.alias("family"), F.array_max(chances).alias("chance"))
-    alike = F.exists(templates[F.col("family")], lambda t: F.size(F.array_intersect(t, F.col("words"))) >= CONFIRMED * F.size(F.array_distinct(t)))
-    notices = scored.where((F.col("family") != UNKNOWN) & (F.col("chance") > least) & alike)
+    alike = F.explode(F.filter(_templates(), lambda t: _holds(F.col("all"), t))).alias("template")
+    near = found.withColumn("all", words(F.col("sentence"))).select("id", F.xxhash64("sentence").alias("sentence"), "all", alike)
+    passages = near.select("id", "sentence", "template.family", F.explode(_passages(F.col("all"), F.col("template"))).alias("words"))
+    scored = model.transform(_features(passages)).withColumn("chance", F.array_max(vector_to_array("probability")))
+    answer = F.element_at(F.array(*[F.lit(f) for f in (UNKNOWN, *TEMPLATES)]), F.col("prediction").cast("int") + 1)
+    notices = scored.where((answer == F.col("family")) & (F.col("chance") > least)).groupBy("id", "sentence", "family").agg(F.max("chance").alias("chance"))
     per_document = saved(
         notices.groupBy("id").agg(
             F.array_join(F.array_sort(F.collect_set("family")), ",").alias("licenses"), F.count(F.lit(1)).alias("n_notices"), F.min("chance").alias("confidence")
