@@ -76,6 +76,19 @@ def test_blocks_of_a_page():
     assert [t for t, article, beside in blocks(PAGE) if article and not beside] == ["Title <b>", "One two three four", "Next link", "a", "b"]
 
 
+def test_layout_names_around_an_article():
+    comments = '<section class="comments"><article>Nice</article></section>'
+    pages = [
+        f'<html class="has-banner"><body class="single-post no-sidebar"><article class="post comments-open"><p>Text</p><div class="share">Share</div></article>{comments}',
+        f'<div class="layout sidebar-right"><div id="search-page"><article>Text</article>{comments}</div></div>',
+        f'<div class="with-sidebar"><main role="main"><article>Text</article>{comments}</main></div>',
+    ]
+    for page in pages:
+        assert [t for t, article, beside in blocks(page) if article and not beside] == ["Text"]
+    teaser = '<p>A page without an article of its own.</p><div class="related"><article>Teaser</article></div>'
+    assert [t for t, _, beside in blocks(teaser) if not beside] == ["A page without an article of its own."]
+
+
 def test_repeated_runs():
     run = [f"w{i}" for i in range(20)]
     streams = [["a", *run], [*run, "b"], ["c", "d", *run], run[:10], []]
