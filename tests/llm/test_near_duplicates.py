@@ -69,3 +69,9 @@ def test_odd_rows(spark, odd_documents):
     found = result(near_duplicate_classes(odd_documents))
     assert found == classes_of(dict(enumerate(ODD_TEXTS)), 5)
     assert near_duplicate_classes(odd_documents.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_are_kept(spark):
+    rows = [(None, "only here"), (None, "one two three"), (None, None), (1, "one two three"), (2, "one two three")]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True), (None, 1, None, True), (None, 1, None, True)]

@@ -269,10 +269,11 @@ def near_duplicate_classes(
     Two documents are linked if their sets of shingles have at least this
     Jaccard similarity. ``component_id`` is the smallest id of the class, whose
     row is kept. Texts without words are linked with nothing. Ids are integers;
-    rows with the same id count as the same document.
+    rows with the same id count as the same document. Rows without an id are
+    linked with nothing and kept, with a null ``component_id``.
     """
     prints = saved(fingerprints(docs, words, id_col, text_col), "fingerprints")
-    filled = prints.where("n_shingles > 0")
+    filled = prints.where("n_shingles > 0 and id is not null")
     # Equal sets are one set, named by its smallest id.
     sets = saved(filled.groupBy("set_print").agg(F.min("id").alias("id"), F.first("least").alias("least")), "sets")
     candidates = connected_components(candidate_links(sets.select("id", "least"), similarity, recall))
@@ -282,5 +283,5 @@ def near_duplicate_classes(
     named = sets.select("set_print", F.col("id").alias("first")).join(classes.withColumnRenamed("id", "first"), "first", "left")
     named = named.select("set_print", F.coalesce("component", "first").alias("component_id"))
     joined = filled.select("id", "n_shingles", "set_print").join(named, "set_print").select("id", "n_shingles", "component_id")
-    empty = prints.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return joined.union(empty).withColumn("kept", F.col("id") == F.col("component_id")).withColumnRenamed("id", id_col)
+    alone = prints.where("n_shingles = 0 or id is null").select("id", "n_shingles", F.col("id").alias("component_id"))
+    return joined.union(alone).withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id_col)
