@@ -107,6 +107,15 @@ def test_main_text_of_pages(spark):
     assert main_text(df.limit(0)).count() == 0
 
 
+def test_rare_boilerplate_on_a_large_host(spark, monkeypatch):
+    notice = " ".join(f"notice{i}" for i in range(20))
+    texts = [f"<p>news{i} of{i}</p>" + f"<p>{notice}</p>" * (i % 15 == 0) for i in range(45)] + ["<article>Whole</article>", None]
+    df = spark.createDataFrame([(i, "http://h.example/", t) for i, t in enumerate(texts)], "page_id bigint, url string, html string")
+    want = {i: f"news{i} of{i}" for i in range(45)} | {45: "Whole", 46: ""}
+    monkeypatch.setattr("wordmill.llm.main_text.HOST_PAGES", 4)
+    assert {r.page_id: r.text for r in main_text(df).collect()} == want
+
+
 def test_licenses(spark):
     texts = {
         0: "Words.\nLicensed under the Apache License, Version 2.0.\nMore.", 1: "LICENSED!! UNDER!! CC!! BY-NC!! 4.0.", 2: "Released under the MIT License. This work is licensed under the GNU General Public License, version 3.",
