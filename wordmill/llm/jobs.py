@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import bpe, packing, permutation_index, personal_data, quality, token_counts
+from wordmill.llm import bpe, languages, packing, permutation_index, personal_data, quality, token_counts
 from wordmill.llm.exact_search import exact_top_k
+from wordmill.llm.lexical_search import rank_documents
 from wordmill.llm.licenses import license_notices
 from wordmill.llm.main_text import main_text
 from wordmill.llm.near_duplicates import near_duplicate_classes
 from wordmill.llm.saving import saved
+from wordmill.llm.source_divergence import source_divergence
 from wordmill.sources.tables import read_table
 
 
@@ -89,3 +91,24 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, licenses, n_notices, confidence): licence families that each document's notices name."""
     return license_notices(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, held_out, lang_pred, score): the language of every document, learnt from the labels not held out.
+
+    A fifth of the documents, chosen by a checksum of their id, is held out of training.
+    """
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    found = languages.identify(docs, languages.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """(lang, source, part, item, value, rank): how far each source's words are from other sources' and its language's."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """(item_id, rank, doc_id, score): the 50 documents that match each benchmark item best by their words."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
