@@ -17,9 +17,12 @@ from wordmill.operators import approx as AP
 from wordmill.operators import counts as C
 from wordmill.operators import index as IX
 from wordmill.operators import laws as LW
+from wordmill.operators import phrases as PH
+from wordmill.operators import related as RE
 from wordmill.operators import reports as R
 from wordmill.operators import search as SE
 from wordmill.operators import tokens as TK
+from wordmill.operators import topics as TO
 from wordmill.operators.joins import join_small
 from wordmill.plans import incremental as INC
 from wordmill.plans import jobs as J
@@ -587,3 +590,30 @@ def search_documents(spark: SparkSession, folder: str, lists: SkipLists = SK.DEF
 def corpus_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
     """(path, modified_at, size_bytes, read_bytes, status): whether every announced file version arrived whole."""
     return CO.delivery_check(read_table(spark, folder, LINES), read_table(spark, folder, EVENTS))
+
+
+# ---------------------------------------------------------------- documents compared, topics, phrases
+
+
+def related_documents(spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, k: int = 10) -> DataFrame:
+    """(doc_id, other_id, similarity): for every document about the ``k`` that are most like it by their words."""
+    docs = corpus(spark, folder)
+    tf = C.term_frequency(TK.remove_stop_words(TK.tokens(docs), skip_list(spark, folder, lists)))
+    return RE.related_documents(tf, docs.select("doc_id").distinct().count(), k)
+
+
+def topic_model(
+    spark: SparkSession, folder: str, lists: SkipLists = SK.DEFAULT_LIST, k: int = 10, out: str | None = None
+) -> DataFrame:
+    """(topic, word, weight): what the corpus is about; each document's shares of the topics are written to ``out``."""
+    docs = corpus(spark, folder)
+    tf = C.term_frequency(TK.remove_stop_words(TK.tokens(docs), skip_list(spark, folder, lists)))
+    return TO.topic_model(tf, docs, k, out)
+
+
+def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+    """(phrase, doc_id, n_hits, first_offset): every document that holds a phrase, how often, and where first.
+
+    The opening words of the documents stand in for typed phrases.
+    """
+    return PH.search_opening_phrases(corpus(spark, folder))
