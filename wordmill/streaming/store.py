@@ -15,6 +15,7 @@ reads therefore doesn't grow with the number of batches before it.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,25 +118,30 @@ class TableStore:
         return (rows if where is None else rows.where(where)).select(*schema.names)
 
 
-def run_available(stream: DataFrame, apply_batch, root: str) -> None:
-    """Pass all input now available through ``apply_batch`` in micro-batches, resuming from progress saved in ``root``.
-
-    The stream's own state, one key per line or event ever read, is kept on
-    disk by RocksDB, unless the session names another state store.
-    """
-    conf = stream.sparkSession.conf
-    chosen = conf.get(STATE_STORE)
-    conf.set(STATE_STORE, ON_DISK if chosen == IN_MEMORY else chosen)
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state on disk by RocksDB, unless the session names another state store."""
+    chosen = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK if chosen == IN_MEMORY else chosen)
     try:
-        query = (
-            stream.writeStream.outputMode("update").foreachBatch(apply_batch)
-            .option("checkpointLocation", f"{root}/_checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        yield
     finally:
-        conf.set(STATE_STORE, chosen)
+        spark.conf.set(STATE_STORE, chosen)
+
+
+def run_available(stream: DataFrame, apply_batch, root: str) -> None:
+    """Pass all input now available through ``apply_batch`` in micro-batches, resuming from progress saved in ``root``."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).option("checkpointLocation", f"{root}/_checkpoint")
+    with state_on_disk(stream.sparkSession):
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def append_available(stream: DataFrame, root: str) -> DataFrame:
+    """Add what the stream gives for all input now available to a table in ``root``, each row once; returns the whole table."""
+    writer = stream.writeStream.format("parquet").option("path", f"{root}/rows").option("checkpointLocation", f"{root}/_checkpoint")
+    with state_on_disk(stream.sparkSession):
+        writer.trigger(availableNow=True).start().awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{root}/rows")
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
