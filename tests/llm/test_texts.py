@@ -166,3 +166,21 @@ def test_licenses_in_wrapped_headers(spark):
     df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id bigint, text string")
     got = {r.doc_id: (r.licenses, r.n_notices) for r in license_notices(df).collect()}
     assert got == {i: (f, 1 + f.count(",")) for i, (f, _) in enumerate(rows)}
+
+
+def article(inner):
+    return [t for t, inside, beside in blocks(f"<article>{inner}</article>") if inside and not beside]
+
+
+def test_words_in_attributes_do_not_cost_article_text():
+    for kept in (
+        '<p>To <a href="/hidden-valley">the valley</a></p>', '<p title="A hidden gem">Text</p>', '<p data-id="search">Text</p>', '<h2 id="related-work">Text</h2>',
+        '<section id="search-algorithms"><p>Text</p></section>', '<div class="social-history">Text</div>', '<section id="search"><p>Text</p></section>',
+        '<h2 class="notice">Text</h2>',
+    ):
+        assert article(kept) in (["To the valley"], ["Text"]), kept
+    for dropped in (
+        '<div class="ad">x</div>', '<div class="big ad-slot">x</div>', '<div id="comments">x</div>', '<div class="comments-area">x</div>', "<p hidden>x</p>",
+        '<ul class=share-links><li>x</ul>', '<div role="navigation">x</div>', '<div style="color:red; display: none">x</div>', '<div data-a="b>c" class="sidebar">x</div>',
+    ):
+        assert article(f"<p>Text</p>{dropped}") == ["Text"], dropped
