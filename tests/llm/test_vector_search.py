@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wordmill.llm.exact_search import exact_top_k
@@ -51,3 +52,24 @@ def test_few_or_no_vectors(spark):
         rows = search(few, F.col("id") == 0).collect()
         assert sorted(r.vec_id for r in rows) == [1, 2] and sorted(r["rank"] for r in rows) == [1, 2]
         assert search(df.limit(0), F.col("id") == 0).count() == 0
+
+
+@pytest.mark.parametrize("size", [1e5, 1e6])
+def test_exact_search_with_large_components(spark, size):
+    data = np.random.default_rng(4).normal(size=(300, 8)) * size / 10
+    data[::7] /= size
+    data[50], data[60] = size, data[61]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id bigint, embedding array<double>")
+    whole = [[int(x) for x in np.floor(1024 * v).tolist()] for v in data]
+    got = sorted(map(tuple, exact_top_k(df, F.col("id") % 50 == 0, k=5).collect()))
+    want = []
+    for q in range(0, 300, 50):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q)
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
+    assert got == want
+
+
+def test_a_score_beyond_64_bits_is_an_error(spark):
+    df = spark.createDataFrame([(0, [1e12]), (1, [1e12])], "vec_id bigint, embedding array<double>")
+    with pytest.raises(Exception, match="beyond 64 bits"):
+        exact_top_k(df, F.col("id") == 0).collect()

@@ -15,8 +15,8 @@ from wordmill.llm.vector_blocks import search, top, usable
 CELLS = 256
 # Exact vectors read per step.
 STEP = 64
-# Larger whole numbers could overflow a score.
-LARGEST = 1 << 26
+# Scores below this are exact in 64-bit whole numbers, and their bounds in doubles are close.
+LARGEST_SCORE = float(1 << 62)
 
 
 def approximations(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,17 +56,44 @@ def best_by_bounds(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     return found
 
 
+def best_by_long_numbers(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, data: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The same as ``best_by_bounds`` for whole numbers of any size, given as doubles.
+
+    Rows whose score in doubles could still be among the best are multiplied
+    as long numbers. A score that no 64-bit number holds is an error.
+    """
+    found = []
+    for own, query in zip(query_ids, queries):
+        with np.errstate(over="ignore", invalid="ignore"):
+            rough, slack = data @ query, 1e-12 * (np.abs(data) @ np.abs(query))
+        rough[~np.isfinite(slack)], slack[~np.isfinite(slack)] = 0, np.inf
+        others = np.flatnonzero(ids != own)
+        lows = np.sort((rough - slack)[others])
+        left = others[(rough + slack)[others] >= (lows[-k] if len(lows) >= k else -np.inf)]
+        whole = [int(x) for x in query.tolist()]
+        exact = {i: sum(int(x) * y for x, y in zip(data[i].tolist(), whole)) for i in left.tolist()}
+        best = sorted(exact, key=lambda i: (-exact[i], ids[i]))[:k]
+        if any(not -(1 << 63) <= exact[i] < 1 << 63 for i in best):
+            raise OverflowError(f"a score of vector {own} is beyond 64 bits")
+        found.append((np.array(best, np.int64), np.array([exact[i] for i in best], np.int64)))
+    return found
+
+
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` other rows with the highest integer inner product.
 
     Components count as floor(scale * x). ``is_query`` is a condition on the
-    column ``id``. See ``usable`` for rows that take no part; nor do vectors
-    with components beyond 2**26 after scaling.
+    column ``id``. See ``usable`` for rows that take no part. Components so
+    large that scores could exceed 64 bits are multiplied as long numbers; the
+    job fails if a score to be returned doesn't fit.
     """
-    rows = usable(vectors, id_col, vector_col, zero=True)
-    rows = rows.where(f"forall(vector, x -> abs(x) < {LARGEST / scale}D)")
 
     def best(query_ids, queries, ids, data):
-        return best_by_bounds(query_ids, np.floor(scale * queries).astype(np.int64), ids, np.floor(scale * data).astype(np.int64), k)
+        queries, data = np.floor(scale * queries), np.floor(scale * data)
+        largest = (np.abs(queries).max(axis=0) + 1) @ (np.abs(data).max(axis=0) + 1) if len(queries) and len(data) else 0.0
+        # The cells' edges lie a little further out than the components.
+        if 8 * largest < LARGEST_SCORE:
+            return best_by_bounds(query_ids, queries.astype(np.int64), ids, data.astype(np.int64), k)
+        return best_by_long_numbers(query_ids, queries, ids, data, k)
 
-    return search(rows, is_query, best, k, "bigint")
+    return search(usable(vectors, id_col, vector_col, zero=True), is_query, best, k, "bigint")
