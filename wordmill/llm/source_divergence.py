@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wordmill.llm.perfect_hash import PerfectHash, perfect_hash
 from wordmill.llm.saving import saved
 from wordmill.llm.terms import LETTERS, term_table, terms
+from wordmill.operators.joins import join_small
 
 TABLE = term_table(LETTERS)
 # Distinct terms that a task counts before it hands them on.
@@ -71,7 +72,8 @@ def hashed(words: list[bytes]) -> np.ndarray:
 def numbered_terms(kept: DataFrame) -> DataFrame:
     """(lang, shards, shard, terms, levels): per shard of a language the perfect hash of its terms."""
     sizes = kept.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SHARD_TERMS).alias("shards"))
-    dealt = kept.join(sizes, "lang").select("lang", "shards", F.pmod(F.xxhash64("term"), "shards").alias("shard"), "term")
+    # Dealt out by shard, not by language, so that no task gets a whole language.
+    dealt = join_small(kept, sizes, ["lang"], "inner", salt=F.col("term")).select("lang", "shards", F.pmod(F.xxhash64("term"), "shards").alias("shard"), "term")
 
     def build(table: pa.Table) -> pa.Table:
         keys = table["term"].combine_chunks()
@@ -201,7 +203,7 @@ def source_divergence(
     The work grows with the pairs of sources of a language, as the result does.
     """
     texts = labelled_texts(docs, text_col, lang_col, source_col)
-    hashes = saved(numbered_terms(frequent_terms(texts, least)), "perfect-hashes")
+    hashes = saved(numbered_terms(saved(frequent_terms(texts, least), "terms")), "perfect-hashes")
     # One row per language and shard of its terms.
     start = F.sum("size").over(Window.partitionBy("lang").orderBy("shard")) - F.col("size")
     sized = hashes.select("lang", "shard", F.size("terms").cast("bigint").alias("size")).withColumn("start", start)
