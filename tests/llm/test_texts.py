@@ -184,3 +184,12 @@ def test_words_in_attributes_do_not_cost_article_text():
         '<ul class=share-links><li>x</ul>', '<div role="navigation">x</div>', '<div style="color:red; display: none">x</div>', '<div data-a="b>c" class="sidebar">x</div>',
     ):
         assert article(f"<p>Text</p>{dropped}") == ["Text"], dropped
+
+
+def test_many_spans_in_one_text(spark):
+    text = " ".join(f"mail me{i}@ex.org, 1.2.3.{i % 300}" for i in range(1500))
+    found = spark.createDataFrame([(text,)], "text string").select(listed(personal_data(F.col("text"), BASE_KINDS[:2])).alias("got"), "text")
+    want = [f"{k}:{m.start()}:{m.end()}" for k in ("email", "ip") for m in re.finditer(PATTERNS[k], text) if valid(k, m[0])]
+    assert found.first().got == ",".join(want) and len(want) > 2500
+    plain = re.sub(PATTERNS["ip"], lambda m: "<ip>" if valid("ip", m[0]) else m[0], re.sub(PATTERNS["email"], "<email>", text))
+    assert redact(found.select("text")).first().text == plain

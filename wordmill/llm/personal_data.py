@@ -9,18 +9,58 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
-FOUND = "struct<at:int,spans:array<struct<start:int,end:int,value:string>>>"
+# Running values are taken over stretches of so many array items, and texts are cut from parts of so many characters,
+# so that the work on a text grows in proportion to its length and its spans.
+STRETCH = 1024
+PART = 4096
 # Spans scoring less than this are not reported.
 LEAST_SCORE = 0.5
 # Characters before a span in which context words count.
 CONTEXT_CHARS = 48
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number of an array, all those before it combined; 0 for the first."""
+
+    def scanned(items: Column) -> Column:
+        start = F.array(F.lit(0))
+        return F.aggregate(items, start, lambda done, item: F.concat(done, F.array(combine(F.element_at(done, -1), item))))
+
+    def joined(stretches: Column) -> Column:
+        # The last value is the whole array's, before which no stretch starts.
+        bases = F.slice(scanned(F.transform(stretches, lambda s: F.element_at(s, -1))), 1, F.size(stretches))
+        return F.flatten(F.zip_with(stretches, bases, lambda s, base: F.transform(F.slice(s, 1, F.greatest(F.size(s) - 1, F.lit(0))), lambda v: combine(base, v))))
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / STRETCH).cast("int"))
+    stretches = F.transform(numbers, lambda n: scanned(F.slice(values, n * STRETCH + 1, STRETCH)))
+    return F.when(F.size(values) > 0, _let(stretches, joined)).otherwise(F.array().cast("array<int>"))
+
+
+def _parts(text: Column) -> Column:
+    """The text in parts of ``PART`` characters; the last may be shorter."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+
+
+def _cut(parts: Column, start: Column, end: Column) -> Column:
+    """The characters of a text, given in parts, from ``start`` up to ``end``."""
+
+    def piece(n: Column) -> Column:
+        first = F.greatest(start - n * PART, F.lit(0))
+        return F.substr(F.get(parts, n), first + 1, F.least(end - n * PART, F.lit(PART)) - first)
+
+    numbers = F.sequence(F.floor(start / PART).cast("int"), F.floor((end - 1) / PART).cast("int"))
+    return F.when(end > start, F.array_join(F.transform(numbers, piece), "")).otherwise("")
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -91,26 +131,22 @@ def _spans(text: Column, kind: Kind) -> Column:
     pieces = F.zip_with(
         F.split(text, kind.pattern, -1),
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")),
+        lambda gap, value: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(value), F.lit(0)).alias("size"), value.alias("value")),
     )
 
-    def add(found: Column, piece: Column) -> Column:
-        start = found["at"] + piece["gap"]
-        end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
+    def placed(found: Column) -> Column:
+        before = _running(F.transform(found, lambda p: p["gap"] + p["size"]), lambda a, b: a + b)
+        return F.zip_with(found, before, lambda p, at: F.struct((at + p["gap"]).alias("start"), (at + p["gap"] + p["size"]).alias("end"), p["value"].alias("value")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans")).cast(FOUND)
-    found = F.aggregate(pieces, start, add, lambda acc: acc["spans"])
-    confirmed = F.filter(found, lambda s: s["value"].isNotNull() & (kind.confirm(s["value"]) if kind.confirm else F.lit(True)))
+    confirmed = F.filter(_let(pieces, placed), lambda s: s["value"].isNotNull() & (kind.confirm(s["value"]) if kind.confirm else F.lit(True)))
 
-    def scored(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.lower(F.substr(text, first + 1, span["start"] - first))
+    def scored(parts: Column, span: Column) -> Column:
+        before = F.lower(_cut(parts, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"]))
         score = F.lit(kind.score) + F.when(before.rlike(kind.context), kind.bonus).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score"))
 
-    reported = F.filter(F.transform(confirmed, scored), lambda s: s["score"] >= LEAST_SCORE)
+    both = F.struct(_parts(text).alias("parts"), confirmed.alias("spans"))
+    reported = _let(both, lambda b: F.filter(F.transform(b["spans"], lambda s: scored(b["parts"], s)), lambda s: s["score"] >= LEAST_SCORE))
     return F.when(text.rlike(kind.pattern), reported.cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
@@ -132,17 +168,19 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans count as the first one."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
-    def add(done: Column, span: Column) -> Column:
-        start, end, kind = span["start"], span["end"], span["kind"]
-        new = F.concat(done["text"], F.substr(text, done["at"] + 1, start - done["at"]), F.lit("<"), kind, F.lit(">"))
-        return F.struct(
-            F.greatest(end, done["at"]).alias("at"),
-            F.when(start >= done["at"], new).otherwise(done["text"]).alias("text"),
-        )
-
-    none = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    joined = F.aggregate(ordered, none, add, lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    def reached(found: Column) -> Column:
+        # How far the spans before each one reach.
+        ends = _running(F.transform(found, lambda s: s["end"]), F.greatest)
+        return F.zip_with(found, ends, lambda s, at: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), at.alias("at")))
+
+    def rewritten(given: Column) -> Column:
+        parts, found = given["parts"], given["spans"]
+        first = F.filter(found, lambda s: s["start"] >= s["at"])
+        new = F.transform(first, lambda s: F.concat(_cut(parts, s["at"], s["start"]), F.lit("<"), s["kind"], F.lit(">")))
+        return F.concat(F.array_join(new, ""), _cut(parts, F.array_max(F.transform(found, lambda s: s["end"])), given["length"]))
+
+    given = F.struct(_parts(text).alias("parts"), _let(ordered, reached).alias("spans"), F.length(text).alias("length"))
+    return F.when(F.size(spans) > 0, _let(given, rewritten)).otherwise(text)
 
 
 def unused_name(df: DataFrame, wanted: str) -> str:
