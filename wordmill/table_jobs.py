@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from wordmill.operators import approx as AP
+from wordmill.operators import bursts as BU
 from wordmill.operators import counts as C
 from wordmill.operators import index as IX
+from wordmill.operators import languages as LA
 from wordmill.operators import laws as LW
+from wordmill.operators import names as NA
 from wordmill.operators import phrases as PH
 from wordmill.operators import related as RE
 from wordmill.operators import reports as R
@@ -33,6 +36,7 @@ from wordmill.sources import counts as SC
 from wordmill.sources import skip_lists as SK
 from wordmill.sources.skip_lists import scan_skip_list_files
 from wordmill.sources.tables import EVENTS, LINES, REQUESTS, SHARDS, SKIP_LISTS, read_table
+from wordmill.streaming.daily import daily_counts
 from wordmill.streaming.file_state import upsert_file_state
 from wordmill.streaming.store import TableStore
 
@@ -617,3 +621,24 @@ def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
     The opening words of the documents stand in for typed phrases.
     """
     return PH.search_opening_phrases(corpus(spark, folder))
+
+
+# ---------------------------------------------------------------- names, languages, bursts
+
+
+def match_requested_names(spark: SparkSession, folder: str, mistakes: int = 2) -> DataFrame:
+    """(request_id, doc_name, doc_id, distance): the documents that requests mean, names typed with mistakes included."""
+    return NA.match_names(read_table(spark, folder, REQUESTS), corpus(spark, folder), mistakes)
+
+
+def detect_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, lang): the language of every document for which the change feed reports none."""
+    docs = corpus(spark, folder)
+    files = CO.current_files(read_table(spark, folder, EVENTS)).select(F.col("path").alias("doc_id"), "lang")
+    documents = J.saved(spark, docs.select("doc_id").distinct().join(files, "doc_id", "left"), fresh_folder(spark, "known-languages"))
+    return LA.detect_languages(TK.tokenize(docs).withColumnRenamed("piece", "word"), documents)
+
+
+def word_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, first_day, last_day, freq, weight): periods in which a word was written far more often than usual."""
+    return BU.word_bursts(daily_counts(read_table(spark, folder, LINES)))
