@@ -28,7 +28,7 @@ TABLE = term_table(LETTERS)
 # Distinct terms that a task counts before it hands them on.
 HELD_TERMS = 500_000
 # Terms in one perfect hash, and terms sent to all tasks at once, about 25 bytes each.
-SHARD_TERMS = 250_000
+SHARD_TERMS = 16_384
 PASS_TERMS = 4_000_000
 # Counters that a task holds, 8 bytes each.
 HELD_COUNTERS = 24_000_000
