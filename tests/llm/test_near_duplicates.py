@@ -1,8 +1,9 @@
 import random
 
 from tests.llm.conftest import ODD_TEXTS
+from wordmill.llm import near_duplicates
 from wordmill.llm.components import connected_components
-from wordmill.llm.near_duplicates import near_duplicate_classes
+from wordmill.llm.near_duplicates import confirmed_links, near_duplicate_classes
 
 
 def sets_of(text, words):
@@ -65,6 +66,33 @@ def test_a_large_group_and_its_outliers(spark):
     assert result(near_duplicate_classes(docs, words=2)) == classes_of(texts, 2)
 
 
+def test_pages_of_one_template_and_their_few_true_links(spark, monkeypatch):
+    """Pages share most of their words without being similar enough; only the linked ones are compared again."""
+    chance = random.Random(7)
+    template = [f"t{i}" for i in range(140)]
+    texts = {i: " ".join(template + [f"own{i}-{k}" for k in range(50)]) for i in range(600)}
+    for i in range(600, 620):
+        words = texts[chance.randrange(600)].split()
+        words[chance.randrange(100)] = "changed"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "id bigint, text string")
+    groups = docs.selectExpr("id", "0L as component")
+    confirmed = near_duplicates._confirm
+    compared = []
+
+    def counted(rows, words, similarity):
+        compared.append(rows.count())
+        return confirmed(rows, words, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    links = confirmed_links(docs, groups, 2, 0.8)
+    found = {r.id: r.component for r in connected_components(links).collect()}
+    assert found == {i: root for i, (_, root, _) in classes_of(texts, 2).items() if i in found}
+    assert set(range(600, 620)) <= set(found)
+    # All texts once with the leaders, then two for each pair that shares a rare shingle.
+    assert compared[0] < 800 and compared[1] < 200
+
+
 def test_odd_rows(spark, odd_documents):
     found = result(near_duplicate_classes(odd_documents))
     assert found == classes_of(dict(enumerate(ODD_TEXTS)), 5)

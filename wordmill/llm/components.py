@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.llm.saving import saved
+from wordmill.operators.joins import broadcast_limit, join_small
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,11 +24,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
         before = state
+        # Each side of a link has one smallest neighbour at most, of two numbers.
+        # They are broadcast while that bound is low; later the links of a hub are salted.
+        fits = 2 * state[0] * 32 <= broadcast_limit(stars)
+
+        def with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+            return join_small(links, least, ["a"], "inner", salt=F.col("b"), limit_bytes=0, bounded=fits)
+
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        larger = with_least(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a")
+        smaller = with_least(larger, least)
         stars = saved(
             smaller.select("b", "least").union(least.select("a", "least")).toDF("a", "b").where("a <> b").distinct(), "links"
         )

@@ -191,10 +191,22 @@ def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFr
     return rows.mapInArrow(compare, "a bigint, b bigint")
 
 
+def rarest(found: np.ndarray, leading: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a set of which any similar set must share one: those that the fewest leaders hold.
+
+    ``leading`` has the shingles of all leaders, sorted. Every order that two
+    sets have in common serves; this one puts what a whole group shares last.
+    """
+    held = np.searchsorted(leading, found, "right") - np.searchsorted(leading, found, "left")
+    needed = -(-percent * len(found) // 100)
+    return found[np.lexsort((found, held))[: len(found) - needed + 1]]
+
+
 def _confirm(rows: DataFrame, words: int, similarity: float) -> DataFrame:
-    """(a, b): confirmed links that connect what is similar within each key of (key, id, text, asks).
+    """(id, links, n_shingles, rare) for each of (key, id, text, leads, ranked).
 
-    Rows are compared if one of them asks and they aren't yet connected.
+    ``links`` are ids of the same key; together they connect what is similar
+    there. ``rare`` has the shingles to look for further links by, if ``ranked``.
     """
     percent = round(100 * similarity)
 
@@ -202,15 +214,15 @@ def _confirm(rows: DataFrame, words: int, similarity: float) -> DataFrame:
         for table in keyed_runs(batches, 1):
             keys = table[0].to_numpy()
             bounds = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-            links = []
             for start, end in zip(bounds, bounds[1:]):
                 part = table.slice(start, end - start)
-                ids, asks = part[1].to_pylist(), part[3].to_pylist()
-                sets = [shingles(t.as_py(), words) for t in part[2]]
+                ids, leads, ranked = (part[c].to_pylist() for c in ("id", "leads", "ranked"))
+                sets = [shingles(t.as_py(), words) for t in part["text"]]
                 root = list(range(len(ids)))
+                links: list[list[int]] = [[] for _ in ids]
                 for j in range(len(ids)):
                     for i in range(j):
-                        if root[i] == root[j] or not (asks[i] or asks[j]):
+                        if root[i] == root[j]:
                             continue
                         small, large = sorted((len(sets[i]), len(sets[j])))
                         if 100 * small < percent * large:
@@ -219,12 +231,16 @@ def _confirm(rows: DataFrame, words: int, similarity: float) -> DataFrame:
                         if 100 * common >= percent * (small + large - common):
                             old, new = root[j], root[i]
                             root = [new if r == old else r for r in root]
-                            links.append((ids[i], ids[j]))
-            if links:
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
+                            links[j].append(ids[i])
+                leading = np.sort(np.concatenate([np.zeros(0, np.uint64), *(s for s, l in zip(sets, leads) if l)]))
+                rare = [rarest(s, leading, percent).view(np.int64) if r else None for s, r in zip(sets, ranked)]
+                yield pa.record_batch(
+                    [pa.array(ids, pa.int64()), pa.array(links, pa.list_(pa.int64())), pa.array([len(s) for s in sets], pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
+                    names=["id", "links", "n_shingles", "rare"],
+                )
 
-    by_key = rows.select("key", "id", "text", "asks").repartition("key").sortWithinPartitions("key", "id")
-    return by_key.mapInArrow(run, "a bigint, b bigint")
+    by_key = rows.select("key", "id", "text", "leads", "ranked").repartition("key").sortWithinPartitions("key", "id")
+    return by_key.mapInArrow(run, "id bigint, links array<bigint>, n_shingles bigint, rare array<bigint>")
 
 
 def confirmed_links(texts: DataFrame, groups: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -233,7 +249,8 @@ def confirmed_links(texts: DataFrame, groups: DataFrame, words: int, similarity:
     ``texts`` has (id, text), ``groups`` (id, component). A group of more than
     NODE members is compared in parts, each together with some leaders of the
     group. Members that are not in the group's largest class after that are
-    compared with all its members, so no link between classes is missed.
+    compared with the members of other classes that share one of their rarest
+    shingles, as all similar ones do, so no link between classes is missed.
     """
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     members = groups.join(sizes, "component").withColumn("parts", F.ceil(F.col("n") / NODE))
@@ -242,23 +259,30 @@ def confirmed_links(texts: DataFrame, groups: DataFrame, words: int, similarity:
     every = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)
     members = saved(members.select("id", "component", "parts", part.alias("part"), leads.alias("leads")), "members")
     with_text = saved(join_small(texts, members, ["id"], "inner", salt=F.col("text")), "member-texts")
-    dealt = with_text.withColumn("part", F.explode(F.when(F.col("leads"), every).otherwise(F.array("part"))))
-    links = saved(_confirm(dealt.select(F.xxhash64("component", "part").alias("key"), "id", "text", F.lit(True).alias("asks")), words, similarity), "confirmed")
+    dealt = with_text.withColumn("to", F.explode(F.when(F.col("leads"), every).otherwise(F.array("part"))))
+    ranked = (F.col("parts") > 1) & (F.col("to") == F.col("part"))
+    compared = saved(_confirm(dealt.withColumn("key", F.xxhash64("component", "to")).withColumn("ranked", ranked), words, similarity), "compared")
+    links = compared.select(F.col("id").alias("a"), F.explode("links").alias("b"))
     large = members.where("parts > 1").select("id", "component")
     if large.isEmpty():
         return links
     classes = large.join(connected_components(links).withColumnRenamed("component", "class"), "id", "left")
     classes = saved(classes.select("id", "component", F.coalesce("class", "id").alias("class")), "classes")
-    main = classes.groupBy("component", "class").count().groupBy("component").agg(F.max_by("class", F.struct("count", "class")).alias("class"))
-    rest = classes.join(main, ["component", "class"], "left_anti").select("id", "component")
-    blocks = rest.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / NODE).alias("blocks"))
-    # Every block of the remaining members meets every part of their group.
-    grid = with_text.where("parts > 1").join(blocks, "component").join(rest.select("id", F.lit(True).alias("asks")), "id", "left")
-    block = F.pmod(F.xxhash64("id", F.lit(2)), F.col("blocks"))
-    asking = grid.where("asks").select("component", "id", "text", block.alias("block"), F.explode(every).alias("part"), F.lit(True).alias("asks"))
-    asked = grid.select("component", "id", "text", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"), "part", F.lit(False).alias("asks"))
-    more = asking.unionByName(asked).withColumn("key", F.xxhash64("component", "block", "part"))
-    return links.union(_confirm(more, words, similarity))
+    main = classes.groupBy("component", "class").count().groupBy("component").agg(F.max_by("class", F.struct("count", "class")).alias("main"))
+    split = saved(classes.join(main, "component").withColumn("asks", F.col("class") != F.col("main")), "split")
+    if split.where("asks").isEmpty():
+        return links
+    unfinished = split.join(split.where("asks").select("component").distinct(), "component", "left_semi")
+    found = compared.where("rare is not null").join(unfinished, "id")
+    rare = saved(found.select("id", "class", "asks", "n_shingles", "component", F.explode("rare").alias("shingle")), "rare-shingles")
+    pairs = rare.where("asks").alias("x").join(rare.alias("y"), ["component", "shingle"])
+    # Of two members that both ask, the one with the larger id does.
+    once = F.expr("x.class <> y.class and (not y.asks or x.id > y.id)")
+    sizes_fit = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * round(100 * similarity)
+    pairs = pairs.where(once & sizes_fit).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    sides = pairs.select(F.xxhash64("a", "b").alias("key"), F.explode(F.array("a", "b")).alias("id"))
+    more = sides.join(with_text.select("id", "text"), "id").withColumns({"leads": F.lit(False), "ranked": F.lit(False)})
+    return links.union(_confirm(more, words, similarity).select("id", F.explode("links")))
 
 
 def near_duplicate_classes(
