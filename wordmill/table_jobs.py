@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from wordmill.operators import approx as AP
 from wordmill.operators import bursts as BU
+from wordmill.operators import changes as CH
 from wordmill.operators import counts as C
 from wordmill.operators import index as IX
 from wordmill.operators import languages as LA
@@ -642,3 +643,8 @@ def detect_document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def word_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """(word, first_day, last_day, freq, weight): periods in which a word was written far more often than usual."""
     return BU.word_bursts(daily_counts(read_table(spark, folder, LINES)))
+
+
+def file_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, modified_at, change, line_no, text): the lines that every edit of a file removed and added."""
+    return CH.file_version_changes(read_table(spark, folder, LINES))
