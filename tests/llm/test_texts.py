@@ -168,6 +168,20 @@ def test_licenses_in_wrapped_headers(spark):
     assert got == {i: (f, 1 + f.count(",")) for i, (f, _) in enumerate(rows)}
 
 
+def test_declared_and_denied_licenses(spark):
+    isc = """/* Permission to use, copy, modify, and/or distribute this software for any
+ * purpose with or without fee is hereby granted, provided that the above
+ * copyright notice and this permission notice appear in all copies. */"""
+    rows = [
+        ("MIT", "SPDX-License-Identifier: MIT"), ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0\nimport os"), ("GPL,MIT", "// SPDX-License-Identifier: (GPL-2.0-only OR MIT)"),
+        ("LGPL", "x = 1\n/* SPDX-License-Identifier: LGPL-2.1+ */"), ("MIT", 'name: x\nlicense: MIT\nversion: 1'), ("BSD", '  "license": "BSD-3-Clause",'), ("ISC", isc),
+        ("", "This project is not licensed under the MIT license."), ("", "It isn't released under the\nGPL, version 2 or later."), ("", "license: see the shop"), ("", "SPDX-License-Identifier: LicenseRef-Mitte"),
+        ("MIT", "This work is not licensed under the GNU General Public License, but released under the MIT License."),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id bigint, text string")
+    assert {r.doc_id: r.licenses for r in license_notices(df).collect()} == {i: f for i, (f, _) in enumerate(rows)}
+
+
 def article(inner):
     return [t for t, inside, beside in blocks(f"<article>{inner}</article>") if inside and not beside]
 

@@ -4,7 +4,8 @@ Paragraphs are read whole, so a notice may be wrapped over lines and stand
 behind comment marks. A passage that holds most words of a template close
 together is a candidate. A sparse logistic regression over words and word pairs
 has to give it the template's family, with a probability above what sentences
-reach that speak of licences without granting one. All of it runs on Spark's
+reach that speak of licences without granting one. Clauses that deny a licence
+are left out, and lines that declare one by its identifier count as they stand. All of it runs on Spark's
 built-in functions and its DataFrame-based machine learning.
 """
 
@@ -55,6 +56,10 @@ TEMPLATES = {
         "you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Released under the GPL, version 2 or later.",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
@@ -91,6 +96,29 @@ NO_NOTICE = [
     "The Mozilla foundation published source figures for the year.",
     "MIT and other universities released the results of this project.",
 ]
+# Beginnings of the SPDX identifiers of each family, in small letters.
+IDENTIFIERS = {
+    "AGPL": "agpl-",
+    "Apache-2.0": "apache-2[.]0",
+    "BSD": "0?bsd(?![a-z])",
+    "CC-BY": "cc-by-(?:nd-)?[0-9]",
+    "CC-BY-NC": "cc-by-nc-",
+    "CC-BY-SA": "cc-by-sa-",
+    "GPL": "gpl-",
+    "ISC": "isc(?![a-z])",
+    "LGPL": "lgpl-",
+    "MIT": "mit(?![a-z])",
+    "MPL-2.0": "mpl-2[.]0",
+    "Public domain": "unlicense|cc0-",
+}
+# A line such as "SPDX-License-Identifier: MIT OR Apache-2.0" or "license: MIT", in small letters.
+NAME = "[(]*[a-z0-9.+-]+[)]*"
+DECLARED = f"(?m)^[^\\p{{L}}\\p{{N}}\n]*(?:spdx-license-identifier|license)[\"']?[ \t]*[:=][ \t]*[\"']?({NAME}(?:[ \t]+(?:and|or|with)[ \t]+{NAME})*)"
+# A clause that denies a licence, up to the next one.
+DENIED = (
+    "(?:(?<![\\p{L}\\p{N}])(?:not|never|no longer)|n['’]t)\\s+(?:(?:yet|be|been|being)\\s+)?"
+    "(?:licensed|released|distributed|available|published|offered|covered|subject)\\s+(?:under|by|to)\\s[^,;]*?(?=[,;]|\\sbut\\s|\\z)"
+)
 FEATURES = 1 << 12
 # Percentage of a template's words that a passage must hold.
 CONFIRMED = 70
@@ -182,24 +210,34 @@ def _passages(text: Column, template: Column) -> Column:
     return F.array_distinct(F.transform(runs, trimmed))
 
 
+def _declared(sentences: DataFrame) -> DataFrame:
+    """(id, sentence, family, chance): the families that lines of (id, sentence) declare by identifiers."""
+    names = F.array_join(F.regexp_extract_all("sentence", F.lit(DECLARED), F.lit(1)), " ")
+    families = F.array_compact(F.array(*[F.when(F.col("names").rlike(f"(?<![a-z0-9.+-])(?:{p})"), F.lit(f)) for f, p in IDENTIFIERS.items()]))
+    named = sentences.select("id", F.xxhash64("sentence").alias("sentence"), names.alias("names")).where("names <> ''")
+    return named.select("id", "sentence", F.explode(families).alias("family"), F.lit(1.0).alias("chance"))
+
+
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, licenses, n_notices, confidence) for every row of ``docs``.
 
     ``licenses`` are the families found, sorted and joined by commas, and empty
     without a notice; ``n_notices`` counts the different sentences with a
     notice, once for each family in them; ``confidence`` is the least certain
-    one's probability. Rows with the same id share their notices.
+    one's probability, 1 for a declared identifier. Rows with the same id share
+    their notices.
     """
     model, least = train(docs.sparkSession)
     text = F.lower(text_col)
-    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUE))
-    found = docs.where(text.rlike(CUE)).select(F.col(id_col).alias("id"), F.explode(sentences).alias("sentence")).distinct()
+    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUE) | s.rlike(DECLARED))
+    found = docs.where(text.rlike(CUE) | text.rlike(DECLARED)).select(F.col(id_col).alias("id"), F.explode(sentences).alias("sentence")).distinct()
     alike = F.explode(F.filter(_templates(), lambda t: _holds(F.col("all"), t))).alias("template")
-    near = found.withColumn("all", words(F.col("sentence"))).select("id", F.xxhash64("sentence").alias("sentence"), "all", alike)
+    near = found.withColumn("all", words(F.regexp_replace("sentence", DENIED, " "))).select("id", F.xxhash64("sentence").alias("sentence"), "all", alike)
     passages = near.select("id", "sentence", "template.family", F.explode(_passages(F.col("all"), F.col("template"))).alias("words"))
     scored = model.transform(_features(passages)).withColumn("chance", F.array_max(vector_to_array("probability")))
     answer = F.element_at(F.array(*[F.lit(f) for f in (UNKNOWN, *TEMPLATES)]), F.col("prediction").cast("int") + 1)
-    notices = scored.where((answer == F.col("family")) & (F.col("chance") > least)).groupBy("id", "sentence", "family").agg(F.max("chance").alias("chance"))
+    granted = scored.where((answer == F.col("family")) & (F.col("chance") > least)).select("id", "sentence", "family", "chance")
+    notices = granted.union(_declared(found)).groupBy("id", "sentence", "family").agg(F.max("chance").alias("chance"))
     per_document = saved(
         notices.groupBy("id").agg(
             F.array_join(F.array_sort(F.collect_set("family")), ",").alias("licenses"), F.count(F.lit(1)).alias("n_notices"), F.min("chance").alias("confidence")
