@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wordmill.llm import vector_blocks
 from wordmill.llm.exact_search import exact_top_k
 from wordmill.llm.permutation_index import nearest
 
@@ -73,3 +74,13 @@ def test_a_score_beyond_64_bits_is_an_error(spark):
     df = spark.createDataFrame([(0, [1e12]), (1, [1e12])], "vec_id bigint, embedding array<double>")
     with pytest.raises(Exception, match="beyond 64 bits"):
         exact_top_k(df, F.col("id") == 0).collect()
+
+
+def test_queries_are_not_copied_for_every_block(spark, monkeypatch):
+    _, df = vectors(spark)
+    whole = sorted(map(tuple, exact_top_k(df, F.col("id") % 20 == 0).collect()))
+    for name, size in (("BLOCK", 8), ("QUERY_BLOCK", 4), ("HELD", 50)):
+        monkeypatch.setattr(vector_blocks, name, size)
+    found = exact_top_k(df, F.col("id") % 20 == 0)
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == whole

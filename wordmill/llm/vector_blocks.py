@@ -14,6 +14,8 @@ from wordmill.llm.saving import saved
 
 BLOCK = 8192
 QUERY_BLOCK = 2048
+# Results that a task holds before it thins them out to the best of each query.
+HELD = 2_000_000
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str, zero: bool) -> DataFrame:
@@ -64,25 +66,40 @@ def search(rows: DataFrame, is_query: Column, best: Search, k: int, score: str)
     """
     rows = saved(rows, "vectors")
     blocks, queries = packed(rows, BLOCK, "block"), packed(rows.where(is_query), QUERY_BLOCK, "query_block")
-    # Every block of queries goes to every block of rows.
-    numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(max(0, -(-rows.count() // BLOCK) - 1)).cast("bigint"))
-    sent = queries.select(F.explode(numbers).alias("block"), F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-    pairs = blocks.join(sent, "block").select("query_ids", "query_data", "ids", "data")
+    # Every block of queries meets every block of rows; neither is copied for it.
+    pairs = blocks.select("ids", "data").crossJoin(queries.select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data")))
 
     def run(batches):
+        names, found, size = ["query_id", "vec_id", "score"], [], 0
         for batch in batches:
             for row in range(batch.num_rows):
-                query_ids, query_data, ids, data = (np.frombuffer(c[row].as_py(), t) for c, t in zip(batch.columns, ("i8", "f8", "i8", "f8")))
-                found = best(query_ids, query_data.reshape(len(query_ids), -1), ids, data.reshape(len(ids), -1))
-                sizes = [len(at) for at, _ in found]
-                at, scores = (np.concatenate(x) for x in zip(*found))
-                yield pa.record_batch([np.repeat(query_ids, sizes), ids[at], scores], names=["query_id", "vec_id", "score"])
+                ids, data, query_ids, query_data = (np.frombuffer(c[row].as_py(), t) for c, t in zip(batch.columns, ("i8", "f8", "i8", "f8")))
+                for query, (at, scores) in zip(query_ids, best(query_ids, query_data.reshape(len(query_ids), -1), ids, data.reshape(len(ids), -1))):
+                    found.append((np.full(len(at), query), ids[at], scores))
+                    size += len(at)
+            if size > HELD:
+                found = [best_of_each(found, k)]
+                size = len(found[0][0])
+                if 2 * size > HELD:
+                    yield pa.record_batch(found.pop(), names=names)
+                    size = 0
+        if found:
+            yield pa.record_batch(best_of_each(found, k), names=names)
 
     found = pairs.mapInArrow(run, f"query_id bigint, vec_id bigint, score {score}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def best_of_each(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> list[np.ndarray]:
+    """Query ids, ids and scores of each query's ``k`` highest scores, ties to the smaller id."""
+    queries, ids, scores = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((ids, -scores, queries))
+    queries = queries[order]
+    kept = np.arange(len(order)) - np.searchsorted(queries, queries) < k
+    return [queries[kept], ids[order][kept], scores[order][kept]]
+
+
 def top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` highest scores, ties to the smaller id."""
     if len(scores) > k:
