@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wordmill import table_jobs
 from wordmill.operators.bursts import word_bursts
 from wordmill.operators.languages import detect_languages
-from wordmill.operators.names import match_names
+from wordmill.operators.names import match_names, sharing_a_key
 
 
 def distance(a, b):
@@ -45,6 +45,13 @@ def test_names_worked_by_hand(spark):
     assert got == {(0, "A.txt", 0), (1, "A.txt", 0), (1, "a.TXT", 0), (2, "b.txt", 1), (3, "ne", 1), (4, "b.txt", 1), (4, "c.txt", 1), (8, "ne", 2)}
 
 
+def test_shortened_names_are_not_broadcast(spark):
+    typed, names = spark.createDataFrame([("ab.txt",)], "doc_name string"), spark.createDataFrame([("abc.txt",), ("xyz",)], "doc_id string")
+    found = sharing_a_key(typed, names, 2)
+    assert [tuple(r) for r in found.collect()] == [("ab.txt", "ab.txt", "abc.txt", "abc.txt")]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hidden_languages_are_found_again(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs = table_jobs.current_corpus(spark, folder)

@@ -24,6 +24,16 @@ def shortened(name: Column, mistakes: int) -> Column:
     return F.array_distinct(F.transform(found, lambda text: F.xxhash64(text)))
 
 
+def sharing_a_key(typed: DataFrame, names: DataFrame, mistakes: int) -> DataFrame:
+    """(doc_name, typed, doc_id, known): typed names and document names, also in lower case, that share a shortened form."""
+
+    def keyed(rows: DataFrame, column: str, lower: str) -> DataFrame:
+        return rows.select(column, F.lower(column).alias(lower)).select(column, lower, F.explode(shortened(F.col(lower), mistakes)).alias("key"))
+
+    # A name has hundreds of keys, which the size of its table doesn't show, so neither side is broadcast.
+    return keyed(typed, "doc_name", "typed").hint("merge").join(keyed(names, "doc_id", "known"), "key").drop("key").distinct()
+
+
 def match_names(requests: DataFrame, documents: DataFrame, mistakes: int = 2) -> DataFrame:
     """(request_id, doc_name, doc_id, distance): the documents that each request's name means.
 
@@ -39,10 +49,7 @@ def match_names(requests: DataFrame, documents: DataFrame, mistakes: int = 2) ->
     exact = saved(spark, exact, fresh_folder(spark, "exact-names"))
     typed = asked.select("doc_name").distinct().join(exact, "doc_name", "left_anti")
 
-    def keyed(rows: DataFrame, column: str, lower: str) -> DataFrame:
-        return rows.select(column, F.lower(column).alias(lower)).select(column, lower, F.explode(shortened(F.col(lower), mistakes)).alias("key"))
-
-    near = keyed(typed, "doc_name", "typed").join(keyed(names, "doc_id", "known"), "key").drop("key").distinct()
+    near = sharing_a_key(typed, names, mistakes)
     near = near.withColumn("distance", F.levenshtein("typed", "known")).where(F.col("distance") <= mistakes)
     near = saved(spark, near.select("doc_name", "doc_id", "distance"), fresh_folder(spark, "near-names"))
     least = near.groupBy("doc_name").agg(F.min("distance").alias("distance"))
