@@ -6,6 +6,7 @@ from pyspark.sql.utils import AnalysisException
 
 from wordmill.operators import counts as C
 from wordmill.operators.tokens import tokens
+from wordmill.session import checkpoint_root
 from wordmill.sinks import text as S
 from wordmill.sources.counts import read_count_files
 from wordmill.sources.skip_lists import scan_skip_list_files
@@ -73,3 +74,18 @@ def test_report_line(spark, scratch):
     none = spark.createDataFrame([(None, 0)], "doc_id string, n_words bigint")
     S.write_word_count_report(none, os.path.join(scratch, "n"))
     assert _file_lines(os.path.join(scratch, "n")) == ["0 words in file \n"]
+
+
+def test_single_index_file_is_in_word_order_though_no_task_sorts_it_whole(spark, scratch):
+    index = spark.range(3000).selectExpr("id term_id", "concat('w', lpad(id * 7 % 3000, 4, '0')) word", "array(named_struct('doc_id', 'a', 'tf', id)) postings")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    # Every range stays on its own, as those of a large index do.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        S.write_frequency_index(index, os.path.join(scratch, "index"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    (text,) = _file_lines(os.path.join(scratch, "index"))
+    assert [line.split("\t")[0].split(" ")[1] for line in text.splitlines()] == [f"w{i:04}" for i in range(3000)]
+    ranges = max(glob.glob(os.path.join(checkpoint_root(spark).removeprefix("file:"), "sorted-lines-*")), key=os.path.getmtime)
+    assert len(glob.glob(os.path.join(ranges, "part-*.parquet"))) > 1

@@ -16,9 +16,13 @@ bounded by construction: the thresholded list, k rows, one line.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordmill.session import fresh_folder
+
 
 def _write_lines(
     lines: DataFrame, folder: str, mode: str = "errorifexists", compression: str | None = None
@@ -88,6 +92,28 @@ def frequency_index_line() -> Column:
     return F.format_string("%d %s\t%s", F.col("term_id"), F.col("word"), F.array_join(pairs, ","))
 
 
+def _write_long_lines(
+    numbered: DataFrame, line: Column, folder: str, num_shards: int | None, compression: str | None, mode: str
+) -> None:
+    """Write an index's lines by word, as ``_by_word`` orders them, without sorting a single large file in one task.
+
+    The lines of a single file are sorted range by range in many tasks and
+    saved; the task that writes the file then only passes the ranges on, one
+    after the other.
+    """
+    if num_shards != 1:
+        _write_lines(_by_word(numbered, num_shards).select(line.alias("value")), folder, mode, compression)
+        return
+    spark = numbered.sparkSession
+    ranges = fresh_folder(spark, "sorted-lines")
+    dealt = numbered.select("word", line.alias("value")).repartitionByRange("word")
+    dealt.sortWithinPartitions("word").write.option("maxRecordsPerFile", 0).parquet(ranges)
+    saved = spark.read.parquet(ranges)
+    # The names of the files follow the order of the ranges.
+    parts = [spark.read.schema(saved.schema).parquet(path) for path in sorted(saved.inputFiles())]
+    _write_lines(reduce(DataFrame.union, parts).select("value").coalesce(1), folder, mode, compression)
+
+
 def write_inverted_index(
     numbered: DataFrame, folder: str, num_shards: int | None = 1, compression: str | None = None, mode: str = "errorifexists"
 ) -> None:
@@ -98,8 +124,7 @@ def write_inverted_index(
 def write_frequency_index(
     numbered: DataFrame, folder: str, num_shards: int | None = 1, compression: str | None = None, mode: str = "errorifexists"
 ) -> None:
-    lines = _by_word(numbered, num_shards).select(frequency_index_line().alias("value"))
-    _write_lines(lines, folder, mode, compression)
+    _write_long_lines(numbered, frequency_index_line(), folder, num_shards, compression, mode)
 
 
 def report_line(n_words: str = "n_words", doc: str = "doc_id") -> Column:
