@@ -117,8 +117,7 @@ def _write_long_lines(
 def write_inverted_index(
     numbered: DataFrame, folder: str, num_shards: int | None = 1, compression: str | None = None, mode: str = "errorifexists"
 ) -> None:
-    lines = _by_word(numbered, num_shards).select(inverted_index_line().alias("value"))
-    _write_lines(lines, folder, mode, compression)
+    _write_long_lines(numbered, inverted_index_line(), folder, num_shards, compression, mode)
 
 
 def write_frequency_index(
