@@ -183,3 +183,15 @@ def test_files_read_per_batch_stay_bounded(spark, scratch):
     assert rows(CS.published(store, "word_counts")) == [("one", 1), ("word5", 1)]
     # The base keeps only the version that is live.
     assert store.changes("version_counts", 5, CS.VERSION_COUNTS, "bucket").count() == 2
+
+
+def test_lines_of_one_version_in_several_batches_count_once(spark, scratch):
+    root = os.path.join(scratch, "state")
+    no_events = spark.createDataFrame([], EVENTS_DDL)
+    # Made-up deliveries: the second batch brings the rest of the version that the first one began.
+    for i, line in enumerate([("a.txt", 0, "one two", ts(1)), ("a.txt", 8, "two", ts(1))]):
+        store = CS.apply_changes(spark, root, spark.createDataFrame([line], LINES_DDL), no_events, i, threshold=0)
+    assert rows(CS.published(store, "term_frequency")) == [("one", "a.txt", 1), ("two", "a.txt", 2)]
+    assert rows(CS.published(store, "document_counts")) == [("a.txt", 3)]
+    # Only what the second batch brought is moved, not the whole version again.
+    assert rows(store.read_slice("moved_counts", 1, CS.TF_DELTAS)) == [("two", "a.txt", 1)]

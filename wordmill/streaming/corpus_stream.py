@@ -11,7 +11,8 @@ Plan:
    lines and its versions and deletions to a per-path file state, and finds the
    paths it touched. For those paths only, the contribution of the previously
    live version is retracted and that of the now live version added; all other
-   paths are left alone.
+   paths are left alone. What moved is saved once, and every table takes its
+   changes from it.
 3. All tables are kept as changes: word counts, term frequencies after the skip
    list and per-document word counts as signed sums (+n for versions that
    became live, -n for those retracted, +1/-1 for a document appearing or
@@ -92,7 +93,7 @@ MAINTAINED = {
 STOP_WORDS = StructType(
     [StructField("rank", IntegerType()), StructField("word", StringType()), StructField("freq", LongType())]
 )
-# Partitions of the tables that a batch reads for the paths it touches only.
+# Buckets of paths, by which a batch reads what concerns the paths it touches.
 PATH_BUCKETS = 64
 
 
@@ -161,7 +162,7 @@ class CorpusMaintainer:
     def _apply(self, store: TableStore, batch: DataFrame, batch_id: int, prev: int | None) -> None:
         lines = batch.where(F.col("kind") == "line")
         deletions = batch.where(F.col("kind") == "event")
-        # At most PATH_BUCKETS small integers: the partitions this batch must read.
+        # At most PATH_BUCKETS small integers: the buckets this batch must read.
         buckets = [r[0] for r in batch.select(path_bucket()).distinct().collect()]
         touched = F.col("bucket").isin(buckets)
         if self.dedupe_stored:
@@ -188,45 +189,30 @@ class CorpusMaintainer:
 
         old_live = _live(affected_state(prev))
         new_live = _live(affected_state(batch_id))
-        history = store.changes("version_counts", prev, VERSION_COUNTS, "bucket", touched)
-        current = store.changes("version_counts", batch_id, VERSION_COUNTS, "bucket", touched)
-
-        def contribution(counts: DataFrame, live: DataFrame) -> DataFrame:
-            return (
-                counts.join(live, ["path", "modified_at"], "left_semi")
-                .groupBy("path", "word").agg(F.sum("n").alias("n"))
-            )
-
-        retracted = contribution(history, old_live)
-        added = contribution(current, new_live)
-
-        kept_added = remove_stop_words(added.withColumnRenamed("path", "doc_id"), self.skip)
-        kept_retracted = remove_stop_words(retracted.withColumnRenamed("path", "doc_id"), self.skip)
-
-        word_deltas = (
-            added.select("word", "n").unionByName(retracted.select("word", (-F.col("n")).alias("n")))
-            .groupBy("word").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
+        # Counts of earlier batches matter only for versions that became live (1) or no longer are (-1).
+        version = ["path", "modified_at"]
+        signed = new_live.withColumn("sign", F.lit(1)).unionByName(old_live.withColumn("sign", F.lit(-1)))
+        turned = signed.groupBy(*version).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+        earlier = store.changes("version_counts", prev, VERSION_COUNTS, "bucket", touched).join(turned, version)
+        new = store.read_slice("version_counts", batch_id, VERSION_COUNTS).join(new_live, version, "left_semi")
+        moved = (
+            earlier.select("path", "word", (F.col("n") * F.col("sign")).alias("n"))
+            .unionByName(new.select("path", "word", "n"))
+            .groupBy("word", F.col("path").alias("doc_id")).agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
         )
-        store.append("word_counts", word_deltas, batch_id)
-
-        tf_deltas = (
-            kept_added.select("word", "doc_id", "n")
-            .unionByName(kept_retracted.select("word", "doc_id", (-F.col("n")).alias("n")))
-            .groupBy("word", "doc_id").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
-        )
-        store.append("term_frequency", tf_deltas, batch_id)
+        # Saved, since all three tables are brought up to date from it.
+        store.append("moved_counts", moved, batch_id)
+        moved = store.read_slice("moved_counts", batch_id, TF_DELTAS)
+        kept = remove_stop_words(moved, self.skip)
 
-        def presence(live: DataFrame, counts: DataFrame, sign: int) -> DataFrame:
-            per_doc = counts.groupBy("doc_id").agg(F.sum("n").alias("n"))
-            docs = live.select(F.col("path").alias("doc_id")).join(per_doc, "doc_id", "left")
-            return docs.select(
-                "doc_id",
-                (F.lit(sign) * F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("n"),
-                F.lit(sign).cast("long").alias("present"),
-            )
+        word_deltas = moved.groupBy("word").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
+        store.append("word_counts", word_deltas, batch_id)
+        store.append("term_frequency", kept.select(*TF_DELTAS.names), batch_id)
 
+        none = F.lit(0).cast("long")
         doc_deltas = (
-            presence(new_live, kept_added, 1).unionByName(presence(old_live, kept_retracted, -1))
+            signed.select(F.col("path").alias("doc_id"), none.alias("n"), F.col("sign").cast("long").alias("present"))
+            .unionByName(kept.select("doc_id", "n", none.alias("present")))
             .groupBy("doc_id").agg(F.sum("n").cast("long").alias("n"), F.sum("present").cast("long").alias("present"))
             .where((F.col("n") != 0) | (F.col("present") != 0))
         )
@@ -250,11 +236,11 @@ class CorpusMaintainer:
         state = _file_state(store.changes("file_state", batch_id, FILE_STATE))
         store.write_base("file_state", state, batch_id)
         # A version that is deleted or followed by a later one never becomes live again.
-        counts = store.changes("version_counts", batch_id, VERSION_COUNTS, "bucket").join(_live(state), ["path", "modified_at"], "left_semi")
+        counts = store.changes("version_counts", batch_id, VERSION_COUNTS).join(_live(state), ["path", "modified_at"], "left_semi")
         merged = counts.groupBy("path", "modified_at", "word").agg(F.sum("n").alias("n"))
         store.write_base("version_counts", merged.select("*", path_bucket()), batch_id, "bucket")
         if self.dedupe_stored:
-            seen = store.changes("line_keys", batch_id, LINE_KEYS, "bucket")
+            seen = store.changes("line_keys", batch_id, LINE_KEYS)
             store.write_base("line_keys", seen.select("*", path_bucket()), batch_id, "bucket")
 
 
