@@ -195,3 +195,29 @@ def test_lines_of_one_version_in_several_batches_count_once(spark, scratch):
     assert rows(CS.published(store, "document_counts")) == [("a.txt", 3)]
     # Only what the second batch brought is moved, not the whole version again.
     assert rows(store.read_slice("moved_counts", 1, CS.TF_DELTAS)) == [("two", "a.txt", 1)]
+
+
+def test_lines_are_looked_up_in_one_state_store(spark, scratch):
+    _write_feeds(spark, scratch)
+    stream = CS.change_stream(spark, f"{scratch}/lines", f"{scratch}/events")
+    # Deletions may come again, so only lines need a memory of what came before.
+    assert stream._jdf.queryExecution().analyzed().toString().count("Deduplicate") == 1
+
+
+def test_text_is_not_shuffled_for_versions_that_come_whole(spark, scratch):
+    store = CS.TableStore(spark, os.path.join(scratch, "state"))
+    maintainer = CS.CorpusMaintainer(spark, store.root, dedupe_stored=True)
+
+    def new_lines(batch_id, prev, *rows):
+        # Made-up deliveries.
+        changes = CS.change_batch(spark.createDataFrame(list(rows), LINES_DDL), spark.createDataFrame([], EVENTS_DDL))
+        found = maintainer._new_lines(store, changes, batch_id, prev, F.lit(True))
+        store.commit(batch_id)
+        return found
+
+    a, b, more = ("a.txt", 0, "one", ts(1)), ("b.txt", 0, "two", ts(1)), ("a.txt", 4, "three", ts(1))
+    first = new_lines(0, None, a, b)
+    assert sorted(r.text for r in first.collect()) == ["one", "two"]
+    assert "Exchange hashpartitioning" not in first._jdf.queryExecution().executedPlan().toString()
+    # A version that comes again with one more line, twice in the same batch.
+    assert [r.text for r in new_lines(1, 0, a, more, more, b).collect()] == ["three"]

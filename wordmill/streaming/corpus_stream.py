@@ -5,21 +5,24 @@ streams, rows in any order and batching, versions possibly delivered twice.
 
 Plan:
 1. Spark's streaming ``dropDuplicates`` (state store, saved with the query's
-   checkpoint) drops re-delivered lines by (path, version, offset) and
-   re-delivered events by event_id, so every change reaches step 2 once.
+   checkpoint) drops re-delivered lines by (path, version, offset), so every
+   line reaches step 2 once. Deletions may come again: only a path's last one
+   counts.
 2. Each micro-batch (``foreachBatch``) adds per-version word counts of its new
    lines and its versions and deletions to a per-path file state, and finds the
    paths it touched. For those paths only, the contribution of the previously
    live version is retracted and that of the now live version added; all other
-   paths are left alone. What moved is saved once, and every table takes its
-   changes from it.
-3. All tables are kept as changes: word counts, term frequencies after the skip
-   list and per-document word counts as signed sums (+n for versions that
-   became live, -n for those retracted, +1/-1 for a document appearing or
-   leaving). A table is its last base plus the changes since (see
-   ``TableStore``). The counts of versions that can't become live again are
-   left out of the next base. The ranked stop words are re-derived from the
-   words whose counts changed and published with every batch.
+   paths are left alone. What moved is saved once, with a mark on the words of
+   the skip list, and every table takes its changes from it.
+3. All tables are kept as changes: term frequencies, word counts and
+   per-document word counts as signed sums (+n for versions that became live,
+   -n for those retracted, +1/-1 for a document appearing or leaving). A table
+   is its last base plus the changes since (see ``TableStore``). The counts of
+   versions that can't become live again are left out of the next base. The
+   stop words are published with every batch, and ranked when they are read.
+
+Text is shuffled only by the state store. Tables of one row per path are
+broadcast when they are small, so the counts of a batch are joined where they lie.
 """
 
 from __future__ import annotations
@@ -28,11 +31,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from wordmill.functions.text import is_readable_path
 from wordmill.operators.counts import rank_stop_words, stop_words
-from wordmill.operators.tokens import remove_stop_words, tokens
+from wordmill.operators.joins import join_small
+from wordmill.operators.tokens import flag_skipped, tokens
 from wordmill.streaming.store import COMPACT_EVERY, TableStore, file_stream, run_available
 
 LINES_SCHEMA = StructType(
@@ -81,18 +85,20 @@ WORD_DELTAS = StructType([StructField("word", StringType()), StructField("n", Lo
 TF_DELTAS = StructType(
     [StructField("word", StringType()), StructField("doc_id", StringType()), StructField("n", LongType())]
 )
+MOVED_COUNTS = StructType([*TF_DELTAS.fields, StructField("skipped", BooleanType())])
+# Per path touched by a batch: its live version before or after it, and whether that appears (1), stays (0) or goes (-1).
+LIVE_CHANGES = StructType(
+    [StructField("path", StringType()), StructField("modified_at", TimestampType()), StructField("sign", LongType())]
+)
 DOC_DELTAS = StructType(
     [StructField("doc_id", StringType()), StructField("n", LongType()), StructField("present", LongType())]
 )
-# Each maintained table: its delta schema, its key, and how the summed deltas read as the table.
+# Each table kept as changes: their schema and its key. Term frequencies are the moved counts that are not skipped.
 MAINTAINED = {
     "word_counts": (WORD_DELTAS, ["word"]),
-    "term_frequency": (TF_DELTAS, ["word", "doc_id"]),
+    "moved_counts": (MOVED_COUNTS, ["word", "doc_id", "skipped"]),
     "document_counts": (DOC_DELTAS, ["doc_id"]),
 }
-STOP_WORDS = StructType(
-    [StructField("rank", IntegerType()), StructField("word", StringType()), StructField("freq", LongType())]
-)
 # Buckets of paths, by which a batch reads what concerns the paths it touches.
 PATH_BUCKETS = 64
 
@@ -103,7 +109,7 @@ def path_bucket() -> Column:
 
 
 def change_stream(spark: SparkSession, lines_dir: str, events_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The two feeds as one stream of unique changes, tagged ``kind`` 'line' or 'event'."""
+    """The two feeds as one stream of unique lines and of deletions, tagged ``kind`` 'line' or 'event'."""
     lines = (
         file_stream(spark, lines_dir, LINES_SCHEMA, files_per_batch)
         .where(is_readable_path("path"))
@@ -113,7 +119,6 @@ def change_stream(spark: SparkSession, lines_dir: str, events_dir: str, files_pe
     events = (
         file_stream(spark, events_dir, EVENTS_SCHEMA, files_per_batch)
         .where(F.col("action") == "deleted")
-        .dropDuplicates(["event_id"])
         .select(F.lit("event").alias("kind"), "path", F.col("seen_at").alias("modified_at"))
     )
     return lines.unionByName(events, allowMissingColumns=True)
@@ -161,15 +166,16 @@ class CorpusMaintainer:
 
     def _apply(self, store: TableStore, batch: DataFrame, batch_id: int, prev: int | None) -> None:
         lines = batch.where(F.col("kind") == "line")
-        deletions = batch.where(F.col("kind") == "event")
+        never = F.lit(None).cast("timestamp")
+        is_line, at = F.col("kind") == "line", F.col("modified_at")
+        seen = batch.select("path", F.when(is_line, at).otherwise(never).alias("latest"), F.when(~is_line, at).alias("deleted_at"))
+        store.append("file_state", _file_state(seen), batch_id)
+        affected = store.read_slice("file_state", batch_id, FILE_STATE)
         # At most PATH_BUCKETS small integers: the buckets this batch must read.
-        buckets = [r[0] for r in batch.select(path_bucket()).distinct().collect()]
+        buckets = [r[0] for r in affected.select(path_bucket()).distinct().collect()]
         touched = F.col("bucket").isin(buckets)
         if self.dedupe_stored:
-            keys = LINE_KEYS.names
-            seen = store.changes("line_keys", prev, LINE_KEYS, "bucket", touched)
-            lines = lines.dropDuplicates(keys).join(seen, keys, "left_anti")
-            store.append("line_keys", lines.select(*keys, path_bucket()), batch_id, "bucket")
+            lines = self._new_lines(store, lines, batch_id, prev, touched)
 
         new_counts = (
             tokens(lines.select(F.col("path").alias("doc_id"), "modified_at", "text"), keep=("modified_at",))
@@ -178,58 +184,71 @@ class CorpusMaintainer:
         )
         store.append("version_counts", new_counts.select("*", path_bucket()), batch_id, "bucket")
 
-        never = F.lit(None).cast("timestamp")
-        versions = lines.select("path", F.col("modified_at").alias("latest"), never.alias("deleted_at"))
-        removals = deletions.select("path", never.alias("latest"), F.col("modified_at").alias("deleted_at"))
-        store.append("file_state", _file_state(versions.unionByName(removals)), batch_id)
-        affected = store.read_slice("file_state", batch_id, FILE_STATE).select("path")
-
-        def affected_state(upto: int | None) -> DataFrame:
-            return _file_state(store.changes("file_state", upto, FILE_STATE).join(affected, "path", "left_semi"))
-
-        old_live = _live(affected_state(prev))
-        new_live = _live(affected_state(batch_id))
-        # Counts of earlier batches matter only for versions that became live (1) or no longer are (-1).
         version = ["path", "modified_at"]
-        signed = new_live.withColumn("sign", F.lit(1)).unionByName(old_live.withColumn("sign", F.lit(-1)))
-        turned = signed.groupBy(*version).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
-        earlier = store.changes("version_counts", prev, VERSION_COUNTS, "bucket", touched).join(turned, version)
-        new = store.read_slice("version_counts", batch_id, VERSION_COUNTS).join(new_live, version, "left_semi")
-        moved = (
-            earlier.select("path", "word", (F.col("n") * F.col("sign")).alias("n"))
-            .unionByName(new.select("path", "word", "n"))
-            .groupBy("word", F.col("path").alias("doc_id")).agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
+        before = _file_state(store.changes("file_state", prev, FILE_STATE).join(affected.select("path"), "path", "left_semi"))
+        after = _file_state(before.unionByName(affected))
+        one = F.lit(1).cast("long")
+        signed = _live(after).select(*version, one.alias("sign"), one.alias("live")).union(_live(before).select(*version, -one, one - 1))
+        live = signed.groupBy(*version).agg(F.sum("sign").alias("sign"), F.max("live").alias("live"))
+        store.append("live_changes", live, batch_id)
+        live = store.read_slice("live_changes", batch_id, StructType([*LIVE_CHANGES.fields, StructField("live", LongType())]))
+        # Counts of earlier batches matter only for versions that became live (1) or no longer are (-1).
+        turned = live.where(F.col("sign") != 0).select(*version, "sign")
+        earlier = join_small(
+            store.changes("version_counts", prev, VERSION_COUNTS, "bucket", touched), turned, version, "inner", salt=F.col("word")
+        )
+        new = join_small(
+            store.read_slice("version_counts", batch_id, VERSION_COUNTS), live.where("live = 1").select(*version), version,
+            "left_semi", salt=F.col("word"),
+        )
+        moved = earlier.select("word", F.col("path").alias("doc_id"), (F.col("n") * F.col("sign")).alias("n")).unionByName(
+            new.select("word", F.col("path").alias("doc_id"), "n")
         )
-        # Saved, since all three tables are brought up to date from it.
-        store.append("moved_counts", moved, batch_id)
-        moved = store.read_slice("moved_counts", batch_id, TF_DELTAS)
-        kept = remove_stop_words(moved, self.skip)
+        # Saved, since all tables are brought up to date from it.
+        store.append("moved_counts", flag_skipped(moved, self.skip), batch_id)
+        moved = store.read_slice("moved_counts", batch_id, MOVED_COUNTS)
 
         word_deltas = moved.groupBy("word").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
         store.append("word_counts", word_deltas, batch_id)
-        store.append("term_frequency", kept.select(*TF_DELTAS.names), batch_id)
 
         none = F.lit(0).cast("long")
         doc_deltas = (
-            signed.select(F.col("path").alias("doc_id"), none.alias("n"), F.col("sign").cast("long").alias("present"))
-            .unionByName(kept.select("doc_id", "n", none.alias("present")))
+            live.select(F.col("path").alias("doc_id"), none.alias("n"), F.col("sign").alias("present"))
+            .unionByName(moved.where(~F.col("skipped")).select("doc_id", "n", none.alias("present")))
             .groupBy("doc_id").agg(F.sum("n").cast("long").alias("n"), F.sum("present").cast("long").alias("present"))
             .where((F.col("n") != 0) | (F.col("present") != 0))
         )
         store.append("document_counts", doc_deltas, batch_id)
-
-        # Only words whose count changed can enter or leave the stop-word list.
-        changed = store.read_slice("word_counts", batch_id, WORD_DELTAS).select("word")
-        totals = maintained(store, "word_counts", batch_id, only=changed)
-        old_stop = store.read_slice("stop_words", prev, STOP_WORDS).select("word", "freq")
-        stop = old_stop.join(changed, "word", "left_anti").unionByName(
-            totals.where(F.col("freq") > F.lit(self.threshold))
-        )
-        store.append("stop_words", rank_stop_words(stop), batch_id)
+        store.append("stop_words", stop_words(maintained(store, "word_counts", batch_id), self.threshold), batch_id)
 
         if store.base_due(batch_id):
             self._write_bases(store, batch_id)
 
+    def _new_lines(self, store: TableStore, lines: DataFrame, batch_id: int, prev: int | None, touched: Column) -> DataFrame:
+        """The lines that no earlier batch brought, each once.
+
+        Which lines are new shows in their keys. Text is shuffled only for
+        versions of which some lines are new and others are copies.
+        """
+        keys, version = LINE_KEYS.names, ["path", "modified_at"]
+        stored = store.changes("line_keys", prev, LINE_KEYS, "bucket", touched)
+        new = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).join(stored, keys, "left_anti")
+        store.append("line_keys", new.select("*", path_bucket()), batch_id, "bucket")
+        new = store.read_slice("line_keys", batch_id, StructType([*LINE_KEYS.fields, StructField("copies", LongType())]))
+        arrived = lines.groupBy(*version).agg(F.count(F.lit(1)).alias("arrived"))
+        fresh = new.groupBy(*version).agg(F.count(F.lit(1)).alias("fresh")).join(arrived, version)
+        store.append("new_versions", fresh.select(*version, (F.col("fresh") == F.col("arrived")).alias("whole")), batch_id)
+        versions = store.read_slice("new_versions", batch_id, StructType([*LINE_KEYS.fields[:2], StructField("whole", BooleanType())]))
+
+        def lines_of(chosen: DataFrame) -> DataFrame:
+            return join_small(lines, chosen.select(*version), version, "left_semi", salt=F.col("offset"))
+
+        mixed = versions.where(~F.col("whole"))
+        whole = lines_of(versions.where("whole"))
+        if mixed.isEmpty():
+            return whole
+        return whole.unionByName(lines_of(mixed).dropDuplicates(keys).join(new.select(*keys), keys, "left_semi").select(*lines.columns))
+
     def _write_bases(self, store: TableStore, batch_id: int) -> None:
         for name in MAINTAINED:
             store.write_base(name, _summed(store, name, batch_id), batch_id)
@@ -244,26 +263,24 @@ class CorpusMaintainer:
             store.write_base("line_keys", seen.select("*", path_bucket()), batch_id, "bucket")
 
 
-def _summed(store: TableStore, name: str, upto: int, only: DataFrame | None = None) -> DataFrame:
+def _summed(store: TableStore, name: str, upto: int) -> DataFrame:
     """A maintained table up to ``upto``, its changes summed by key."""
     schema, keys = MAINTAINED[name]
     rows = store.changes(name, upto, schema)
-    if only is not None:
-        rows = rows.join(only, keys[:1], "left_semi")
     values = [f.name for f in schema.fields if f.name not in keys]
     return rows.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
 
 
-def maintained(store: TableStore, name: str, upto: int | None, only: DataFrame | None = None) -> DataFrame:
+def maintained(store: TableStore, name: str, upto: int | None) -> DataFrame:
     """A maintained table as of batch ``upto``: (word, freq), (word, doc_id, tf) or (doc_id, n_words)."""
     if upto is None:
         return store.spark.createDataFrame([], {"word_counts": WORD_COUNTS, "term_frequency": TERM_FREQUENCY,
                                                 "document_counts": DOC_COUNTS}[name])
-    summed = _summed(store, name, upto, only)
+    summed = _summed(store, "moved_counts" if name == "term_frequency" else name, upto)
     if name == "word_counts":
         return summed.where(F.col("n") != 0).select("word", F.col("n").alias("freq"))
     if name == "term_frequency":
-        return summed.where(F.col("n") != 0).select("word", "doc_id", F.col("n").alias("tf"))
+        return summed.where((F.col("n") != 0) & ~F.col("skipped")).select("word", "doc_id", F.col("n").alias("tf"))
     return summed.where(F.col("present") > 0).select("doc_id", F.col("n").alias("n_words"))
 
 
@@ -290,9 +307,9 @@ def run_corpus_stream(
 def published(store: TableStore, name: str) -> DataFrame:
     """The latest committed state of a maintained table or of the ranked stop words."""
     last = store.last_committed()
-    if name in MAINTAINED:
-        return maintained(store, name, last)
-    return store.read_slice(name, last, STOP_WORDS)
+    if name == "stop_words":
+        return rank_stop_words(store.read_slice(name, last, WORD_COUNTS))
+    return maintained(store, name, last)
 
 
 def change_batch(lines: DataFrame, events: DataFrame) -> DataFrame:
