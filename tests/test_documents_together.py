@@ -5,12 +5,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wordmill import table_jobs
 from wordmill.functions.text import word_runs
 from wordmill.operators import phrases
-from wordmill.operators.related import related_documents
+from wordmill.operators.related import best_met, related_documents
 from wordmill.operators.topics import topic_model, topic_shares
 
 
@@ -52,6 +53,19 @@ def test_related_documents_worked_by_hand(spark):
     assert related_documents(spark.createDataFrame([], "word string, doc_id string, tf long"), 0).collect() == []
 
 
+def test_only_the_best_candidates_leave_a_task():
+    rng = np.random.default_rng(4)
+    weights = (rng.random((60, 40)) * (rng.random((60, 40)) < 0.3)).astype(np.float32)
+    weights /= np.sqrt((weights**2).sum(axis=1, keepdims=True))
+    docs = pa.table({"doc": np.arange(60), "words": [np.flatnonzero(w) for w in weights], "weights": [w[w > 0] for w in weights]})
+    lists = pa.table({"word": np.arange(40), "docs": [np.flatnonzero(w) for w in weights.T], "weights": [w[w > 0] for w in weights.T]})
+    got = best_met(5)(docs, lists).to_pylist()
+    likeness = weights.astype(float) @ weights.T.astype(float)
+    np.fill_diagonal(likeness, 0)
+    assert {(r["doc"], r["other"]) for r in got} == {(d, o) for d in range(60) for o in np.argsort(-likeness[d])[:5].tolist()}
+    assert len(got) == 300 and all(abs(r["low"] - likeness[r["doc"], r["other"]]) < 1e-6 and r["high"] >= r["low"] for r in got)
+
+
 def test_topics_explain_the_words_better_than_one_mix(spark, scratch):
     # Three made-up subjects with words of their own, and one document with words of two.
     rng = np.random.default_rng(2)
