@@ -91,6 +91,19 @@ def test_stream_with_restart_equals_batch_view(spark, scratch):
     assert rows(CS.published(store, "word_counts")) == rows(words)
 
 
+def test_stream_of_words_alone_with_restarts(spark, scratch):
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "stream")
+    for lines, events in BATCHES:
+        spark.createDataFrame(lines, LINES_DDL).coalesce(1).write.mode("append").parquet(f"{feed}/lines")
+        spark.createDataFrame(events, EVENTS_DDL).coalesce(1).write.mode("append").parquet(f"{feed}/events")
+        store = CS.run_corpus_stream(spark, f"{feed}/lines", f"{feed}/events", root, threshold=1, compact_every=2, words_only=True)
+    _, words, _, _ = _batch_view(spark)
+    assert rows(CS.published(store, "word_counts")) == rows(words)
+    assert rows(CS.published(store, "stop_words")) == rows(C.rank_stop_words(C.stop_words(words, 1)))
+    # Nothing is summed or stored by word and document.
+    assert {n for n in os.listdir(root) if n[0] not in "_."} == {"file_state", "live_changes", "stop_words", "version_lines", "word_counts"}
+
+
 def test_file_state_stream_and_daily_counts(spark, scratch):
     feed = os.path.join(scratch, "feed")
     _write_feeds(spark, feed)

@@ -21,6 +21,10 @@ Plan:
    versions that can't become live again are left out of the next base. The
    stop words are published with every batch, and ranked when they are read.
 
+If only word counts and stop words are wanted, the lines of the versions are
+stored instead of their counts, and each batch counts the words of the lines
+that moved: its sums are then by word alone, not by word and version.
+
 Text is shuffled only by the state store. Tables of one row per path are
 broadcast when they are small, so the counts of a batch are joined where they lie.
 """
@@ -66,6 +70,9 @@ VERSION_COUNTS = StructType(
         StructField("n", LongType()),
     ]
 )
+VERSION_LINES = StructType(
+    [StructField("path", StringType()), StructField("modified_at", TimestampType()), StructField("text", StringType())]
+)
 FILE_STATE = StructType(
     [
         StructField("path", StringType()),
@@ -151,6 +158,8 @@ class CorpusMaintainer:
     threshold: int = 4000
     # Batches between bases of the delta-maintained tables.
     compact_every: int = COMPACT_EVERY
+    # Keep only word counts and stop words current, not the tables with documents.
+    words_only: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = TableStore(self.spark, self.root, self.compact_every)
@@ -177,12 +186,15 @@ class CorpusMaintainer:
         if self.dedupe_stored:
             lines = self._new_lines(store, lines, batch_id, prev, touched)
 
-        new_counts = (
-            tokens(lines.select(F.col("path").alias("doc_id"), "modified_at", "text"), keep=("modified_at",))
-            .groupBy(F.col("doc_id").alias("path"), "modified_at", "word")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        store.append("version_counts", new_counts.select("*", path_bucket()), batch_id, "bucket")
+        if self.words_only:
+            store.append("version_lines", lines.select(*VERSION_LINES.names, path_bucket()), batch_id, "bucket")
+        else:
+            new_counts = (
+                tokens(lines.select(F.col("path").alias("doc_id"), "modified_at", "text"), keep=("modified_at",))
+                .groupBy(F.col("doc_id").alias("path"), "modified_at", "word")
+                .agg(F.count(F.lit(1)).alias("n"))
+            )
+            store.append("version_counts", new_counts.select("*", path_bucket()), batch_id, "bucket")
 
         version = ["path", "modified_at"]
         before = _file_state(store.changes("file_state", prev, FILE_STATE).join(affected.select("path"), "path", "left_semi"))
@@ -192,15 +204,29 @@ class CorpusMaintainer:
         live = signed.groupBy(*version).agg(F.sum("sign").alias("sign"), F.max("live").alias("live"))
         store.append("live_changes", live, batch_id)
         live = store.read_slice("live_changes", batch_id, StructType([*LIVE_CHANGES.fields, StructField("live", LongType())]))
-        # Counts of earlier batches matter only for versions that became live (1) or no longer are (-1).
+        name, schema, salt = ("version_lines", VERSION_LINES, "text") if self.words_only else ("version_counts", VERSION_COUNTS, "word")
+        # What earlier batches brought matters only for versions that became live (1) or no longer are (-1).
         turned = live.where(F.col("sign") != 0).select(*version, "sign")
-        earlier = join_small(
-            store.changes("version_counts", prev, VERSION_COUNTS, "bucket", touched), turned, version, "inner", salt=F.col("word")
-        )
+        earlier = join_small(store.changes(name, prev, schema, "bucket", touched), turned, version, "inner", salt=F.col(salt))
         new = join_small(
-            store.read_slice("version_counts", batch_id, VERSION_COUNTS), live.where("live = 1").select(*version), version,
-            "left_semi", salt=F.col("word"),
+            store.read_slice(name, batch_id, schema), live.where("live = 1").select(*version), version, "left_semi", salt=F.col(salt)
         )
+        if self.words_only:
+            lines = earlier.select("sign", "text").unionByName(new.select(one.alias("sign"), "text"))
+            self._publish_words(store, tokens(lines, "sign").withColumnRenamed("sign", "n"), batch_id)
+        else:
+            self._publish_all(store, live, earlier, new, batch_id)
+        if store.base_due(batch_id):
+            self._write_bases(store, batch_id)
+
+    def _publish_words(self, store: TableStore, moved: DataFrame, batch_id: int) -> None:
+        """Bring word counts and stop words up to date from (word, n)."""
+        word_deltas = moved.groupBy("word").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
+        store.append("word_counts", word_deltas, batch_id)
+        store.append("stop_words", stop_words(maintained(store, "word_counts", batch_id), self.threshold), batch_id)
+
+    def _publish_all(self, store: TableStore, live: DataFrame, earlier: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Bring all tables up to date from the earlier and new counts that moved."""
         moved = earlier.select("word", F.col("path").alias("doc_id"), (F.col("n") * F.col("sign")).alias("n")).unionByName(
             new.select("word", F.col("path").alias("doc_id"), "n")
         )
@@ -208,8 +234,7 @@ class CorpusMaintainer:
         store.append("moved_counts", flag_skipped(moved, self.skip), batch_id)
         moved = store.read_slice("moved_counts", batch_id, MOVED_COUNTS)
 
-        word_deltas = moved.groupBy("word").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
-        store.append("word_counts", word_deltas, batch_id)
+        self._publish_words(store, moved, batch_id)
 
         none = F.lit(0).cast("long")
         doc_deltas = (
@@ -219,10 +244,6 @@ class CorpusMaintainer:
             .where((F.col("n") != 0) | (F.col("present") != 0))
         )
         store.append("document_counts", doc_deltas, batch_id)
-        store.append("stop_words", stop_words(maintained(store, "word_counts", batch_id), self.threshold), batch_id)
-
-        if store.base_due(batch_id):
-            self._write_bases(store, batch_id)
 
     def _new_lines(self, store: TableStore, lines: DataFrame, batch_id: int, prev: int | None, touched: Column) -> DataFrame:
         """The lines that no earlier batch brought, each once.
@@ -250,14 +271,17 @@ class CorpusMaintainer:
         return whole.unionByName(lines_of(mixed).dropDuplicates(keys).join(new.select(*keys), keys, "left_semi").select(*lines.columns))
 
     def _write_bases(self, store: TableStore, batch_id: int) -> None:
-        for name in MAINTAINED:
+        for name in ["word_counts"] if self.words_only else MAINTAINED:
             store.write_base(name, _summed(store, name, batch_id), batch_id)
         state = _file_state(store.changes("file_state", batch_id, FILE_STATE))
         store.write_base("file_state", state, batch_id)
         # A version that is deleted or followed by a later one never becomes live again.
-        counts = store.changes("version_counts", batch_id, VERSION_COUNTS).join(_live(state), ["path", "modified_at"], "left_semi")
-        merged = counts.groupBy("path", "modified_at", "word").agg(F.sum("n").alias("n"))
-        store.write_base("version_counts", merged.select("*", path_bucket()), batch_id, "bucket")
+        name, schema = ("version_lines", VERSION_LINES) if self.words_only else ("version_counts", VERSION_COUNTS)
+        kept = store.changes(name, batch_id, schema)
+        kept = join_small(kept, _live(state), ["path", "modified_at"], "left_semi", salt=F.col(schema.names[2]))
+        if not self.words_only:
+            kept = kept.groupBy("path", "modified_at", "word").agg(F.sum("n").alias("n"))
+        store.write_base(name, kept.select("*", path_bucket()), batch_id, "bucket")
         if self.dedupe_stored:
             seen = store.changes("line_keys", batch_id, LINE_KEYS)
             store.write_base("line_keys", seen.select("*", path_bucket()), batch_id, "bucket")
@@ -293,13 +317,15 @@ def run_corpus_stream(
     files_per_batch: int | None = None,
     threshold: int = 4000,
     compact_every: int = COMPACT_EVERY,
+    words_only: bool = False,
 ) -> TableStore:
     """Process every change now in the feeds (``availableNow``), resuming from saved progress.
 
     ``root`` holds the query checkpoint and the maintained tables; running again
     with the same ``root`` after more files land continues where it stopped.
+    With ``words_only``, which must then stay the same, there are only word counts and stop words, in less time.
     """
-    maintainer = CorpusMaintainer(spark, root, skip, threshold=threshold, compact_every=compact_every)
+    maintainer = CorpusMaintainer(spark, root, skip, threshold=threshold, compact_every=compact_every, words_only=words_only)
     run_available(change_stream(spark, lines_dir, events_dir, files_per_batch), maintainer, root)
     return TableStore(spark, root, compact_every)
 
