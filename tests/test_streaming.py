@@ -210,6 +210,15 @@ def test_lines_of_one_version_in_several_batches_count_once(spark, scratch):
     assert rows(store.read_slice("moved_counts", 1, CS.TF_DELTAS)) == [("two", "a.txt", 1)]
 
 
+def test_sums_of_moved_counts_are_spread_over_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(CS, "ROWS_SUMMED", 10)
+    # A made-up file of a hundred words.
+    lines = spark.createDataFrame([("a.txt", 0, " ".join(f"word{i}" for i in range(100)), ts(1))], LINES_DDL)
+    store = CS.apply_changes(spark, os.path.join(scratch, "state"), lines, spark.createDataFrame([], EVENTS_DDL), 0)
+    found = CS.published(store, "term_frequency")
+    assert found.count() == 100 and found.rdd.getNumPartitions() == 10
+
+
 def test_lines_are_looked_up_in_one_state_store(spark, scratch):
     _write_feeds(spark, scratch)
     stream = CS.change_stream(spark, f"{scratch}/lines", f"{scratch}/events")

@@ -106,6 +106,8 @@ MAINTAINED = {
     "moved_counts": (MOVED_COUNTS, ["word", "doc_id", "skipped"]),
     "document_counts": (DOC_DELTAS, ["doc_id"]),
 }
+# Moved counts that one task sums.
+ROWS_SUMMED = 1_000_000
 # Buckets of paths, by which a batch reads what concerns the paths it touches.
 PATH_BUCKETS = 64
 
@@ -291,6 +293,9 @@ def _summed(store: TableStore, name: str, upto: int) -> DataFrame:
     """A maintained table up to ``upto``, its changes summed by key."""
     schema, keys = MAINTAINED[name]
     rows = store.changes(name, upto, schema)
+    if name == "moved_counts":
+        # Nearly every row has a key of its own, so a task's share of them is bounded, not left to the size of files.
+        rows = rows.repartition(max(1, -(-rows.count() // ROWS_SUMMED)), *keys)
     values = [f.name for f in schema.fields if f.name not in keys]
     return rows.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
 
