@@ -1,5 +1,6 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS
@@ -96,6 +97,20 @@ def test_repeated_runs():
     assert [c.sum() for c in repeated_words([run, run, run, run])] == [0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("together", [500, 4])
+def test_notices_inside_articles_are_dropped(spark, monkeypatch, together):
+    monkeypatch.setattr("wordmill.llm.main_text.HOST_PAGES", together)
+    # Made-up pages: a notice in most articles of a host, a passage that three of them quote, and copies of one article.
+    notice, quote = (" ".join(f"{w}{i}" for i in range(20)) for w in ("notice", "quote"))
+    own = [" ".join(f"own{n}x{i}" for i in range(60)) for n in range(12)]
+    blocks_of = [[own[n], *([quote] if n < 3 else []), *([notice] if n % 4 else [])] for n in range(12)]
+    rows = [(n, "http://a.example/", "<article>" + "".join(f"<div>{b}</div>" for b in found) + "</article>") for n, found in enumerate(blocks_of)]
+    rows += [(20 + n, "http://b.example/", f"<article><div>{own[0]}</div><div>copy {n}</div></article>") for n in range(6)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {n: "\n\n".join(b for b in found if b != notice) for n, found in enumerate(blocks_of)}
+    assert got == want | {20 + n: f"{own[0]}\n\ncopy {n}" for n in range(6)}
+
+
 def test_main_text_of_pages(spark):
     slogan = " ".join(f"slogan{i}" for i in range(20))
     bare = [f"<p>{slogan}</p><p>news{i} from{i} page{i}</p>" for i in range(4)]

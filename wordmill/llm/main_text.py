@@ -1,7 +1,8 @@
 """Main text of web pages, from markup and from what a host's pages repeat.
 
 Text inside an article element is main text, apart from menus, adverts, forms,
-comments and the like within it. What stands outside articles is compared
+comments and the like within it, and apart from notices: long runs of words
+that half of a host's articles share. What stands outside articles is compared
 across the pages of a host: their token streams are concatenated and sorted by
 suffix, and a long run of words that several different pages share is
 boilerplate. Hosts with too many pages to sort together have the pages of each
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,6 +62,8 @@ COMMENTS = frozenset("comment comments disqus replies respond".split())
 # A run of this many words that this many different pages share is boilerplate.
 RUN = 16
 PAGES = 3
+# A run inside articles is a notice if this share of the host's different articles has it.
+NOTICE_SHARE = 0.5
 # Pages of a host that are sorted together at most.
 HOST_PAGES = 500
 
@@ -158,8 +162,8 @@ def _blocks(page: str) -> Iterator[tuple[str, bool, bool, int]]:
     yield from flush()
 
 
-def repeated_words(streams: list[list[str]]) -> list[np.ndarray]:
-    """For each stream which of its words lie in a run of RUN words that PAGES different streams share.
+def shared_runs(streams: list[list[str]], share: float = 0, least: int = PAGES) -> list[np.ndarray]:
+    """For each stream at which of its words a run of RUN words begins that ``share`` of the different streams have, and ``least``.
 
     The concatenated streams' suffixes are sorted by their first RUN words, by
     doubling; equal ones are neighbours. Equal streams count as one.
@@ -185,13 +189,23 @@ def repeated_words(streams: list[list[str]]) -> list[np.ndarray]:
     _, page = np.unique([xxhash.xxh3_64_intdigest("\n".join(s)) for s in streams], return_inverse=True)
     of_page = np.repeat(page, [n + 1 for n in sizes])
     seen = np.unique(np.stack([order, of_page]), axis=1)[0]
-    shared = np.bincount(seen, minlength=order.max() + 1)[order] >= PAGES
-    change = np.zeros(len(text) + RUN + 1, np.int64)
-    at = np.flatnonzero(shared)
-    np.add.at(change, at, 1)
-    np.add.at(change, at + RUN, -1)
-    covered = np.cumsum(change)[: len(text)] > 0
-    return [covered[s : s + n] for s, n in zip(starts, sizes)]
+    shared = np.bincount(seen, minlength=order.max() + 1)[order] >= max(least, share * (page.max() + 1))
+    # With few pages the marks themselves could pass.
+    shared &= np.arange(len(text)) + RUN <= np.repeat(ends, [n + 1 for n in sizes])
+    return [shared[s : s + n] for s, n in zip(starts, sizes)]
+
+
+def covered(begins: np.ndarray) -> np.ndarray:
+    """Which words lie in a run of RUN words, from where these begin."""
+    change = np.zeros(len(begins) + RUN, np.int64)
+    change[: len(begins)] += begins
+    change[RUN:] -= begins
+    return np.cumsum(change)[: len(begins)] > 0
+
+
+def repeated_words(streams: list[list[str]]) -> list[np.ndarray]:
+    """For each stream which of its words lie in a run of RUN words that PAGES different streams share."""
+    return [covered(begins) for begins in shared_runs(streams)]
 
 
 def run_hashes(host: str, words: list[str]) -> np.ndarray:
@@ -256,6 +270,64 @@ def _unique_on_large_hosts(around: DataFrame, kind: str) -> DataFrame:
     return asking.select("id", "url", "others", "places").mapInArrow(cut, f"{kind}, text string")
 
 
+def unpacked(main: bytes) -> str:
+    """The text of an article, which is compressed while it is stored and compared."""
+    return zlib.decompress(main).decode()
+
+
+def without_notices(text: str, host: str, notices: np.ndarray) -> str:
+    """An article's text without the blocks of which half the words lie in runs that are ``notices`` of the host.
+
+    An article that would lose half its words is a copy of others and stays whole.
+    """
+    main = text.split("\n\n")
+    words = [b.split() for b in main]
+    runs = run_hashes(host, [w for b in words for w in b])
+    repeated = np.zeros(sum(map(len, words)), bool)
+    repeated[: len(runs)] = np.isin(runs, notices)
+    ends = np.cumsum([len(b) for b in words])
+    inside = np.diff(np.cumsum(covered(repeated))[ends - 1], prepend=0)
+    dropped = [2 * n >= len(b) for n, b in zip(inside, words)]
+    if 2 * sum(len(b) for b, d in zip(words, dropped) if d) >= len(repeated):
+        return text
+    return "\n\n".join(b for b, d in zip(main, dropped) if not d)
+
+
+def host_notices(articles: DataFrame) -> DataFrame:
+    """(host, notices): hashes of the runs of words that NOTICE_SHARE of a host's different articles share.
+
+    The articles of a large host are sorted in parts. What half of all have,
+    half of some part has, so only such runs are counted over the whole host.
+    """
+    sizes = saved(articles.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / HOST_PAGES).alias("parts"), F.count_distinct("page").alias("pages")), "host-sizes")
+    large = join_small(articles, sizes.where(F.col("pages") >= PAGES), ["host"], "inner", salt=F.col("page"))
+    dealt = large.select(F.xxhash64("host", F.pmod("page", "parts")).alias("key"), "host", "parts", "main").repartition("key").sortWithinPartitions("key")
+
+    def find(batches):
+        for table in keyed_runs(batches, 1):
+            keys = table["key"].to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+            for start, end in zip(bounds, bounds[1:]):
+                part = table.slice(start, end - start)
+                host = part["host"][0].as_py()
+                streams = [unpacked(main).split() for main in part["main"].to_pylist()]
+                begins = shared_runs(streams, NOTICE_SHARE, PAGES if part["parts"][0].as_py() == 1 else 1)
+                found = {run for words, at in zip(streams, begins) if at.any() for run in run_hashes(host, words)[np.flatnonzero(at)].tolist()}
+                yield pa.record_batch([pa.array([host] * len(found), pa.string()), pa.array(list(found), pa.int64())], names=["host", "run"])
+
+    def look_up(batches):
+        for batch in batches:
+            for host, page, main, runs in zip(*(c.to_pylist() for c in batch.columns)):
+                held = np.intersect1d(run_hashes(host, unpacked(main).split()), runs)
+                yield pa.record_batch([pa.array([host] * len(held), pa.string()), pa.array([page] * len(held), pa.int64()), pa.array(held, pa.int64())], names=["host", "page", "run"])
+
+    likely = saved(dealt.mapInArrow(find, "host string, run bigint").groupBy("host").agg(F.collect_set("run").alias("runs")), "likely-notices")
+    held = join_small(articles, likely, ["host"], "inner", salt=F.col("page")).select("host", "page", "main", "runs")
+    counts = held.mapInArrow(look_up, "host string, page bigint, run bigint").distinct().groupBy("host", "run").count()
+    notices = join_small(counts, sizes, ["host"], "inner").where((F.col("count") >= PAGES) & (F.col("count") >= NOTICE_SHARE * F.col("pages")))
+    return saved(notices.groupBy("host").agg(F.collect_list("run").alias("notices")), "notices")
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id, url, text, n_chars) for every page: its main text, blocks joined by an empty line.
 
@@ -272,13 +344,13 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             for page in batch["html"]:
                 found = blocks(page.as_py() or "")
                 main = [t for t, article, beside in found if article and not beside]
-                texts.append("\n\n".join(main) if main else None)
+                texts.append(zlib.compress("\n\n".join(main).encode(), 1) if main else None)
                 others.append([{"text": t, "beside": beside} for t, article, beside in found if not article])
             kinds = pa.list_(pa.struct([("text", pa.string()), ("beside", pa.bool_())]))
-            yield pa.record_batch([*batch.select(["id", "url", "host"]).columns, pa.array(texts, pa.string()), pa.array(others, kinds)], names=["id", "url", "host", "text", "others"])
+            yield pa.record_batch([*batch.select(["id", "url", "host"]).columns, pa.array(texts, pa.binary()), pa.array(others, kinds)], names=["id", "url", "host", "main", "others"])
 
-    parsed = source.mapInArrow(parse, f"{kind}, host string, text string, others array<struct<text:string,beside:boolean>>")
-    around = saved(parsed.select("id", "url", "host", F.col("text").isNull().alias("asks"), "others"), "around-articles")
+    parsed = source.mapInArrow(parse, f"{kind}, host string, main binary, others array<struct<text:string,beside:boolean>>")
+    around = saved(parsed.select("id", "url", "host", F.col("main").isNull().alias("asks"), "others"), "around-articles")
     large = saved(around.groupBy("host").count().where(F.col("count") > HOST_PAGES).select("host"), "large-hosts")
     small = join_small(around, large, ["host"], "left_anti", salt=F.col("others"))
 
@@ -289,8 +361,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             for start, end in zip(bounds, bounds[1:]):
                 part = table.slice(start, end - start).combine_chunks()
                 others = part["others"].to_pylist()
-                covered = repeated_words([_words(page) for page in others])
-                texts = [_unique_text(page, repeated) for page, repeated in zip(others, covered)]
+                texts = [_unique_text(page, repeated) for page, repeated in zip(others, repeated_words([_words(page) for page in others]))]
                 found = pa.table([part["id"], part["url"], pa.array(texts, pa.string())], names=["id", "url", "text"])
                 yield from found.filter(part["asks"]).to_batches()
 
@@ -300,5 +371,15 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     asked = saved(join_small(around.where("asks").select("host").distinct(), large, ["host"], "left_semi"), "asked-hosts")
     if not asked.isEmpty():
         unique = unique.union(_unique_on_large_hosts(join_small(around, asked, ["host"], "left_semi", salt=F.col("others")), kind))
-    both = parsed.where(F.col("text").isNotNull()).select("id", "url", "text").union(unique)
+
+    def cut(batches):
+        for batch in batches:
+            rows = zip(*(batch[c].to_pylist() for c in ("host", "main", "notices")))
+            texts = [without_notices(unpacked(main), host, np.array(found)) if found else unpacked(main) for host, main, found in rows]
+            yield pa.record_batch([batch["id"], batch["url"], pa.array(texts, pa.string())], names=["id", "url", "text"])
+
+    articles = parsed.where(F.col("main").isNotNull()).select("id", "url", "host", "main", F.xxhash64("main").alias("page"))
+    articles = saved(articles, "articles")
+    cleaned = join_small(articles, host_notices(articles), ["host"], "left", salt=F.col("page")).mapInArrow(cut, f"{kind}, text string")
+    both = cleaned.union(unique)
     return both.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("bigint").alias("n_chars"))
